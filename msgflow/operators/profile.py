@@ -175,14 +175,17 @@ def payload_size_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-_JSON_TYPE = (
-    F.when(F.col("_t").startswith("OBJECT"), "object")
-    .when(F.col("_t").startswith("ARRAY"), "array")
-    .when(F.col("_t") == "STRING", "string")
-    .when(F.col("_t") == "BOOLEAN", "boolean")
-    .when(F.col("_t") == "VOID", "null")
-    .otherwise("number")
-)
+def json_type(variant_type):
+    """JSON type name of a variant's ``schema_of_variant`` text."""
+    t = variant_type
+    return (
+        F.when(t.startswith("OBJECT"), "object")
+        .when(t.startswith("ARRAY"), "array")
+        .when(t == "STRING", "string")
+        .when(t == "BOOLEAN", "boolean")
+        .when(t == "VOID", "null")
+        .otherwise("number")
+    )
 
 
 def payload_fields(records: DataFrame) -> DataFrame:
@@ -198,8 +201,7 @@ def payload_fields(records: DataFrame) -> DataFrame:
     totals = objects.groupBy("topic").agg(F.count(F.lit(1)).alias("_objects"))
     fields = (
         objects.select("topic", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "value"))
-        .withColumn("_t", F.schema_of_variant("value"))
-        .groupBy("topic", "field", _JSON_TYPE.alias("json_type"))
+        .groupBy("topic", "field", json_type(F.schema_of_variant("value")).alias("json_type"))
         .agg(F.count(F.lit(1)).alias("records"))
     )
     return fields.join(totals, "topic").select(

@@ -71,3 +71,58 @@ def jdbc_create_table(spark: SparkSession, root: str) -> DataFrame:
     target.create(rows, not_null=("ID",))
     out = target.read(spark)
     return out.select(F.col("ID").cast("int"), F.col("name").cast("string"))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------------
+
+INDEX_DUPLICATE_DOCS_SQL = """
+SELECT doc, count(*) AS copies, min(doc_id) AS first_doc_id, min(indexed_at) AS first_indexed_at
+FROM index_docs GROUP BY doc HAVING count(*) > 1
+"""
+
+_LAST_RESPONSE = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY attempt DESC, responded_at DESC,
+                                        status DESC, error_type DESC NULLS LAST) AS rn
+           FROM bulk_results WHERE doc_id IS NOT NULL)
+"""
+
+BULK_RETRY_PLAN_SQL = _LAST_RESPONSE + """
+SELECT doc_id, attempt AS attempts, status AS last_status, error_type AS last_error_type,
+       CASE WHEN status IN (200, 201) THEN 'done'
+            WHEN status = 429 AND attempt < 3 THEN 'retry' ELSE 'failed' END AS action
+FROM l WHERE rn = 1
+"""
+
+BULK_FAILURE_REPORT_SQL = _LAST_RESPONSE + """
+SELECT status, error_type, count(*) AS documents
+FROM l WHERE rn = 1 AND status NOT IN (200, 201) GROUP BY status, error_type
+"""
+
+BATCH_DELIVERY_AUDIT_SQL = """
+WITH d AS (SELECT batch_id, doc_id, max(attempt) AS a, bool_or(status IN (200, 201)) AS ok
+           FROM bulk_results WHERE doc_id IS NOT NULL GROUP BY 1, 2),
+     b AS (SELECT batch_id, count(*) AS responses, max(took_ms) AS max_took_ms FROM bulk_results GROUP BY 1),
+     s AS (SELECT batch_id, count(*) AS items, count(*) FILTER (WHERE ok) AS indexed,
+                  count(*) FILTER (WHERE a > 1) AS retried FROM d GROUP BY 1)
+SELECT b.batch_id, coalesce(s.items, 0) AS items, coalesce(s.indexed, 0) AS indexed,
+       coalesce(s.retried, 0) AS retried, coalesce(s.items, 0) - coalesce(s.indexed, 0) AS failed,
+       b.responses, b.max_took_ms
+FROM b LEFT JOIN s USING (batch_id)
+"""
+
+NOTICES_DEDUP_SQL = """
+SELECT min(id) AS id, device_id, type, contents, is_readed, created_at, count(*) AS copies
+FROM notices GROUP BY device_id, type, contents, is_readed, created_at
+"""
+
+NOTICES_UNREAD_SUMMARY_SQL = """
+WITH n AS (SELECT device_id, count(*) FILTER (WHERE NOT coalesce(is_readed, false)) AS unread,
+                  count(*) AS total, max(created_at) AS latest_created_at
+           FROM notices GROUP BY device_id)
+SELECT n.device_id, d.device_key, n.unread, n.total, n.latest_created_at
+FROM n LEFT JOIN devices d ON d.device_id = n.device_id
+"""
+
+JDBC_CREATE_TABLE_SQL = """
+SELECT CAST(device_id AS INTEGER) AS ID, device_key AS name FROM devices
+"""

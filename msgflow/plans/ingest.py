@@ -237,3 +237,15 @@ def batch_stamp(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, inde
         F.regexp_extract("doc", r'^\{"timestamp":"([^"]*)"', 1).alias("stamp_text"),
         "doc",
     )
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------------
+
+EVENT_TIME_WINDOW_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts, key FROM topic_records),
+     w AS (SELECT topic, to_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600) AS window_start, key
+           FROM r)
+SELECT topic, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       count(*) AS records, count(DISTINCT key) AS distinct_keys
+FROM w GROUP BY topic, window_start
+"""

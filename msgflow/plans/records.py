@@ -206,3 +206,138 @@ def out_of_range_commits(spark: SparkSession, root: str) -> DataFrame:
 
 def commit_regressions(spark: SparkSession, root: str) -> DataFrame:
     return consumers.rewinds(table(spark, root, "consumer_offsets"))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------------
+
+KAFKA_SUBSCRIBE_SQL = """
+SELECT DISTINCT topic, "partition" AS partition_id, "offset" AS record_offset
+FROM topic_records WHERE topic = 'trap.readings'
+"""
+
+KAFKA_SUBSCRIBE_TOPICS_SQL = """
+SELECT DISTINCT topic, "partition" AS partition_id, "offset" AS record_offset
+FROM topic_records WHERE topic IN ('trap.readings', 'farm.alerts')
+"""
+
+KAFKA_START_OFFSETS_SQL = """
+WITH r AS (SELECT DISTINCT "partition" AS p, "offset" AS o, "timestamp" AS ts
+           FROM topic_records WHERE topic = 'trap.readings'),
+     e AS (SELECT p, coalesce(max(o) FILTER (WHERE ts <= TIMESTAMPTZ '2025-03-27 00:00:00+00') + 1, min(o)) AS end_o
+           FROM r GROUP BY p)
+SELECT 'trap.readings' AS topic, r.p AS partition_id, r.o AS record_offset, r.ts
+FROM r JOIN e USING (p) WHERE r.o >= e.end_o
+"""
+
+STABLE_DOC_ID_SQL = """
+SELECT DISTINCT topic, "partition" AS partition_id, "offset" AS record_offset,
+       topic || ':' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS doc_id
+FROM topic_records
+"""
+
+INGEST_STAMP_SQL = """
+SELECT DISTINCT "partition" AS partition_id, "offset" AS record_offset,
+       TIMESTAMPTZ '2021-01-26 09:59:42.313+00' AS stamp
+FROM topic_records WHERE topic = 'trap.readings'
+"""
+
+TOPIC_PARTITION_STATS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records),
+     p AS (SELECT topic, "partition" AS partition_id, count(*) AS records,
+                  min("offset") AS min_offset, max("offset") AS max_offset,
+                  min("timestamp") AS min_ts, max("timestamp") AS max_ts,
+                  count(*) FILTER (WHERE key IS NULL) AS null_keys,
+                  count(*) FILTER (WHERE value IS NULL) AS tombstones,
+                  coalesce(sum(octet_length(value)), 0) AS value_bytes
+           FROM r GROUP BY 1, 2)
+SELECT *, records / sum(records) OVER (PARTITION BY topic) AS share FROM p
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition" AS p, "offset" AS o FROM topic_records),
+     l AS (SELECT topic, p, o, lag(o) OVER (PARTITION BY topic, p ORDER BY o) AS prev FROM r)
+SELECT topic, p AS partition_id, prev + 1 AS gap_start, o - 1 AS gap_end, o - prev - 1 AS missing
+FROM l WHERE o - prev > 1
+"""
+
+LATE_RECORD_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition" AS p, "offset" AS o, "timestamp" AS ts FROM topic_records),
+     h AS (SELECT *, max(ts) OVER (PARTITION BY topic, p ORDER BY o
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hw FROM r)
+SELECT topic, p AS partition_id, o AS record_offset, ts, hw AS high_water,
+       (epoch_us(hw) - epoch_us(ts)) // 1000000 AS delay_seconds
+FROM h WHERE ts < hw - INTERVAL 5 MINUTE
+"""
+
+RATE_LIMITED_BATCHES_SQL = """
+WITH r AS (SELECT DISTINCT "partition" AS p, "offset" AS o FROM topic_records WHERE topic = 'trap.readings'),
+     k AS (SELECT p, (row_number() OVER (PARTITION BY p ORDER BY o) - 1) // 500 AS batch_id FROM r),
+     b AS (SELECT batch_id, count(*) AS records, count(DISTINCT p) AS partitions FROM k GROUP BY 1)
+SELECT *, batch_id = max(batch_id) OVER () AS last_batch FROM b
+"""
+
+DEVICE_LAST_SEEN_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition" AS p, "offset" AS o, "timestamp" AS ts, key
+           FROM topic_records WHERE key IS NOT NULL),
+     k AS (SELECT key, topic, ts, count(*) OVER (PARTITION BY key) AS messages,
+                  row_number() OVER (PARTITION BY key ORDER BY ts DESC, topic DESC, p DESC, o DESC) AS rn
+           FROM r)
+SELECT d.device_id, d.device_key, coalesce(k.messages, 0) AS messages, k.ts AS last_ts, k.topic AS last_topic
+FROM devices d LEFT JOIN (SELECT * FROM k WHERE rn = 1) k ON k.key = encode(d.device_key)
+"""
+
+SILENT_DEVICES_SQL = """
+WITH t AS (SELECT max("timestamp") AS t_end FROM topic_records),
+     k AS (SELECT key, max("timestamp") AS last_ts FROM topic_records WHERE key IS NOT NULL GROUP BY key)
+SELECT d.device_id, d.device_key, d.kind, k.last_ts
+FROM devices d CROSS JOIN t LEFT JOIN k ON k.key = encode(d.device_key)
+WHERE (d.retired_at IS NULL OR d.retired_at > t.t_end)
+  AND (k.last_ts IS NULL OR k.last_ts <= t.t_end - INTERVAL 24 HOUR)
+"""
+
+CONSUMER_LAG_SQL = """
+WITH c AS (SELECT DISTINCT * FROM consumer_offsets),
+     l AS (SELECT group_id, topic, "partition", committed_offset, commit_time,
+                  row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                     ORDER BY commit_time DESC, committed_offset DESC) AS rn FROM c),
+     e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM topic_records GROUP BY 1, 2)
+SELECT l.group_id, l.topic, l."partition" AS partition_id, e.end_offset, l.committed_offset,
+       e.end_offset - l.committed_offset AS lag, l.commit_time AS last_commit_time
+FROM l LEFT JOIN e USING (topic, "partition") WHERE rn = 1
+"""
+
+OUT_OF_RANGE_COMMITS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", committed_offset, commit_time FROM consumer_offsets),
+     b AS (SELECT topic, "partition", min("offset") AS lo, max("offset") AS hi FROM topic_records GROUP BY 1, 2),
+     j AS (SELECT c.*, CASE WHEN b.lo IS NULL THEN 'unknown_partition'
+                            WHEN c.committed_offset > b.hi + 1 THEN 'ahead'
+                            WHEN c.committed_offset < b.lo THEN 'expired' END AS problem
+           FROM c LEFT JOIN b USING (topic, "partition"))
+SELECT group_id, topic, "partition" AS partition_id, committed_offset, commit_time, problem
+FROM j WHERE problem IS NOT NULL
+"""
+
+COMMIT_REGRESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM consumer_offsets),
+     l AS (SELECT group_id, topic, "partition", commit_time, committed_offset,
+                  lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                              ORDER BY commit_time, committed_offset) AS prev FROM c)
+SELECT group_id, topic, "partition" AS partition_id, commit_time, committed_offset,
+       prev AS previous_offset, prev - committed_offset AS rewound
+FROM l WHERE committed_offset < prev
+"""
+
+RESUME_FROM_COMMITTED_OFFSETS_SQL = """
+WITH r AS (SELECT DISTINCT "partition" AS p, "offset" AS o FROM topic_records WHERE topic = 'trap.readings'),
+     b AS (SELECT p, min(o) AS lo, max(o) AS hi FROM r GROUP BY p),
+     c AS (SELECT "partition" AS p, committed_offset,
+                  row_number() OVER (PARTITION BY "partition" ORDER BY commit_time DESC, committed_offset DESC) AS rn
+           FROM consumer_offsets WHERE group_id = 'es-ingest' AND topic = 'trap.readings'),
+     s AS (SELECT b.p,
+                  CASE WHEN c.committed_offset BETWEEN b.lo AND b.hi + 1 THEN c.committed_offset ELSE b.hi + 1 END
+                      AS start_offset,
+                  NOT coalesce(c.committed_offset BETWEEN b.lo AND b.hi + 1, false) AS reset_applied
+           FROM b LEFT JOIN (SELECT * FROM c WHERE rn = 1) c USING (p))
+SELECT 'trap.readings' AS topic, r.p AS partition_id, r.o AS record_offset, s.start_offset, s.reset_applied
+FROM r JOIN s USING (p) WHERE r.o >= s.start_offset
+"""
