@@ -3,6 +3,9 @@ topic, migration of generated ids, and the frozen-stamp drift."""
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,39 @@ def parse_stamp(text):
     return F.try_to_timestamp(text, F.lit(STAMP_PATTERN))
 
 
+def _first_json_values(texts: pd.Series) -> pd.Series:
+    """Text of the first JSON value at the start of each string (null when there is
+    none).  Used only for documents whose payload carried extra fields after its
+    value, so the value ends before the document's closing braces."""
+    decoder = json.JSONDecoder()
+
+    def one(text):
+        if text is None:
+            return None
+        s = text.lstrip(" \t\r\n")
+        try:
+            _, end = decoder.raw_decode(s)
+        except ValueError:
+            return None
+        return s[:end]
+
+    return texts.map(one)
+
+
+def first_json_value(text):
+    """Arrow-batched helper over :func:`_first_json_values`."""
+    return F.pandas_udf(_first_json_values, "string")(text)
+
+
+def data_value_text(doc):
+    """Exact text of a valid document's ``index.data`` value.  Normally that is the
+    whole spliced payload; when the payload is not one JSON value by itself (it added
+    sibling fields), the value is the payload's first JSON value."""
+    spliced = data_text(doc)
+    whole = F.coalesce(payload_accepted(spliced) & spliced.isNotNull(), F.lit(False))
+    return F.when(whole, spliced).otherwise(first_json_value(F.when(~whole, spliced)))
+
+
 def readback(index_docs: DataFrame) -> DataFrame:
     """doc_id, stamp_text, stamp and the minified ``index.data`` text of each document;
     documents that are not valid JSON give nulls."""
@@ -42,7 +78,7 @@ def readback(index_docs: DataFrame) -> DataFrame:
         "doc_id",
         stamp_text.alias("stamp_text"),
         parse_stamp(stamp_text).alias("stamp"),
-        F.when(ok, minify(data_text(doc))).alias("data_json"),
+        F.when(ok, minify(data_value_text(F.when(ok, doc)))).alias("data_json"),
     )
 
 

@@ -117,3 +117,24 @@ class ParquetTableTarget:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
+
+
+class AppendSink:
+    """``foreachBatch`` writer that appends projected rows to a relational target and
+    reports the inserted count per batch.  Appends are at-least-once: a batch replayed
+    after a failure between the write and the checkpoint commit is appended again."""
+
+    def __init__(self, target, project=None, on_count=None):
+        self.target = target
+        self.project = project
+        self.on_count = on_count
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.project(batch) if self.project is not None else batch
+        rows = rows.persist()
+        try:
+            n = self.target.append(rows)
+        finally:
+            rows.unpersist()
+        if self.on_count is not None:
+            self.on_count(batch_id, n)
