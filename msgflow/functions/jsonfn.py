@@ -54,12 +54,14 @@ def _single_value_ignoring_duplicates(p: Column) -> Column:
     return F.coalesce(F.size(arr) == 1, F.lit(False))
 
 
-def payload_reason(payload) -> Column:
+def payload_reason(payload, accepted=None) -> Column:
     """Null when accepted; else ``empty`` (no characters or white space only),
-    ``duplicate_key`` (well-formed apart from a repeated member name) or ``not_json``."""
+    ``duplicate_key`` (well-formed apart from a repeated member name) or ``not_json``.
+    Pass an already computed ``accepted`` column to avoid parsing twice."""
     p = _col(payload)
+    ok = payload_accepted(p) if accepted is None else _col(accepted)
     return (
-        F.when(payload_accepted(p), F.lit(None).cast("string"))
+        F.when(ok, F.lit(None).cast("string"))
         .when(F.btrim(p, F.lit(JSON_WHITESPACE)) == "", F.lit("empty"))
         .when(_single_value_ignoring_duplicates(p), F.lit("duplicate_key"))
         .otherwise(F.lit("not_json"))

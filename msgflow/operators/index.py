@@ -3,8 +3,6 @@ topic, migration of generated ids, and the frozen-stamp drift."""
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +23,12 @@ def minify(text):
     return F.regexp_replace(text, _STRING_OR_SPACE, "$1")
 
 
-def _valid_json(doc):
-    return F.coalesce(payload_accepted(doc) & doc.isNotNull(), F.lit(False))
+def _doc_variant(doc):
+    """The document parsed inside ``{"d":...}``; null unless the document is exactly
+    one JSON value (the ``[...]`` form rules out trailing values and junk)."""
+    wrapped = F.try_parse_json(F.concat(F.lit('{"d":'), doc, F.lit("}")))
+    single = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]"))).isNotNull()
+    return F.when(single, wrapped)
 
 
 def parse_stamp(text):
@@ -34,28 +36,30 @@ def parse_stamp(text):
     return F.try_to_timestamp(text, F.lit(STAMP_PATTERN))
 
 
-def _first_json_values(texts: pd.Series) -> pd.Series:
+def first_json_value(text):
     """Text of the first JSON value at the start of each string (null when there is
-    none).  Used only for documents whose payload carried extra fields after its
-    value, so the value ends before the document's closing braces."""
-    decoder = json.JSONDecoder()
+    none), computed in Arrow batches.  Used only for documents whose payload carried
+    extra fields after its value, so the value ends before the closing braces.  The
+    batch function is defined here so it ships to executors by value."""
 
-    def one(text):
-        if text is None:
-            return None
-        s = text.lstrip(" \t\r\n")
-        try:
-            _, end = decoder.raw_decode(s)
-        except ValueError:
-            return None
-        return s[:end]
+    def first_values(texts: pd.Series) -> pd.Series:
+        import json as _json
 
-    return texts.map(one)
+        decoder = _json.JSONDecoder()
 
+        def one(t):
+            if t is None:
+                return None
+            s = t.lstrip(" \t\r\n")
+            try:
+                _, end = decoder.raw_decode(s)
+            except ValueError:
+                return None
+            return s[:end]
 
-def first_json_value(text):
-    """Arrow-batched helper over :func:`_first_json_values`."""
-    return F.pandas_udf(_first_json_values, "string")(text)
+        return texts.map(one)
+
+    return F.pandas_udf(first_values, "string")(text)
 
 
 def data_value_text(doc):
@@ -69,16 +73,27 @@ def data_value_text(doc):
 
 def readback(index_docs: DataFrame) -> DataFrame:
     """doc_id, stamp_text, stamp and the minified ``index.data`` text of each document;
-    documents that are not valid JSON give nulls."""
-    doc = F.col("doc")
-    ok = _valid_json(doc)
-    v = F.try_parse_json(doc)
-    stamp_text = F.when(ok, F.try_variant_get(v, "$.timestamp", "string"))
-    return index_docs.select(
+    documents that are not valid JSON give nulls.  Each parse runs once per row: the
+    steps are separate projections, which the optimizer keeps apart instead of
+    inlining a costly expression into every use."""
+    staged = (
+        index_docs.select("doc_id", "doc")
+        .withColumn("_v", _doc_variant(F.col("doc")))
+        .withColumn("_spliced", F.when(F.col("_v").isNotNull(), data_text(F.col("doc"))))
+        .withColumn("_whole", F.coalesce(payload_accepted("_spliced") & F.col("_spliced").isNotNull(), F.lit(False)))
+        .withColumn(
+            "_value",
+            F.when(F.col("_whole"), F.col("_spliced")).otherwise(
+                first_json_value(F.when(~F.col("_whole"), F.col("_spliced")))
+            ),
+        )
+        .withColumn("stamp_text", F.try_variant_get("_v", "$.d.timestamp", "string"))
+    )
+    return staged.select(
         "doc_id",
-        stamp_text.alias("stamp_text"),
-        parse_stamp(stamp_text).alias("stamp"),
-        F.when(ok, minify(data_value_text(F.when(ok, doc)))).alias("data_json"),
+        "stamp_text",
+        parse_stamp(F.col("stamp_text")).alias("stamp"),
+        minify(F.col("_value")).alias("data_json"),
     )
 
 
@@ -146,12 +161,11 @@ def reindex_map(records: DataFrame, index_docs: DataFrame) -> DataFrame:
 def stamp_drift(index_docs: DataFrame) -> DataFrame:
     """Per distinct stamp text: documents, first and last indexing time and the largest
     gap between the stamp and the indexing time."""
-    parsed = index_docs.select(
-        "indexed_at",
-        F.when(_valid_json(F.col("doc")), F.try_variant_get(F.try_parse_json("doc"), "$.timestamp", "string")).alias(
-            "stamp_text"
-        ),
-    ).withColumn("stamp", parse_stamp(F.col("stamp_text")))
+    parsed = (
+        index_docs.select("indexed_at", _doc_variant(F.col("doc")).alias("_v"))
+        .withColumn("stamp_text", F.try_variant_get("_v", "$.d.timestamp", "string"))
+        .withColumn("stamp", parse_stamp(F.col("stamp_text")))
+    )
     return (
         parsed.filter(F.col("stamp").isNotNull())
         .groupBy("stamp_text", "stamp")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgflow.functions.jsonfn import payload_accepted
 from msgflow.functions.text import byte_length, decode_utf8
 from msgflow.operators.sequence import (
     DEFAULT_OFFSET_BUCKET,
@@ -190,22 +189,34 @@ def json_type(variant_type):
 
 def payload_fields(records: DataFrame) -> DataFrame:
     """Top-level fields of accepted JSON-object payloads per topic, with their JSON
-    types and the share of the topic's object payloads that carry them."""
-    payload = decode_utf8("value")
-    objects = (
-        records.select("topic", "partition", "offset", payload.alias("p"))
-        .filter(F.col("p").isNotNull() & payload_accepted("p"))
-        .withColumn("v", F.try_parse_json("p"))
-        .filter(F.schema_of_variant("v").startswith("OBJECT"))
+    types and the share of the topic's object payloads that carry them.
+
+    One pass: the payload is parsed once inside ``{"d":...}`` (the ``[...]`` form
+    confirms it is a single value), every object contributes one row per field and
+    marks its first row, and per-topic object counts come from those marks."""
+    p = decode_utf8("value")
+    wrapped = F.try_parse_json(F.concat(F.lit('{"d":'), p, F.lit("}")))
+    single = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))).isNotNull()
+    fields = records.select(
+        "topic", F.try_variant_get(F.when(single, wrapped), "$.d", "map<string,variant>").alias("_fields")
     )
-    totals = objects.groupBy("topic").agg(F.count(F.lit(1)).alias("_objects"))
-    fields = (
-        objects.select("topic", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "value"))
-        .groupBy("topic", "field", json_type(F.schema_of_variant("value")).alias("json_type"))
-        .agg(F.count(F.lit(1)).alias("records"))
+    empty = F.create_map().cast("map<string,variant>")
+    exploded = fields.select(
+        "topic",
+        F.col("_fields").isNotNull().alias("_object"),
+        F.posexplode_outer(F.coalesce("_fields", empty)).alias("_pos", "field", "value"),
+    )
+    per = exploded.groupBy(
+        "topic", "field", json_type(F.schema_of_variant("value")).alias("json_type")
+    ).agg(
+        F.count_if(F.col("_object")).alias("records"),
+        F.count_if(F.col("_object") & F.coalesce(F.col("_pos") == 0, F.lit(True))).alias("_starts"),
     )
-    return fields.join(totals, "topic").select(
-        "topic", "field", "json_type", "records", (F.col("records") / F.col("_objects")).alias("share")
+    objects = F.sum("_starts").over(Window.partitionBy("topic"))
+    return (
+        per.withColumn("_objects", objects)
+        .filter(F.col("field").isNotNull() & (F.col("records") > 0))
+        .select("topic", "field", "json_type", "records", (F.col("records") / F.col("_objects")).alias("share"))
     )
 
 

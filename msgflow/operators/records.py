@@ -143,7 +143,7 @@ def documents(
         )
         .withColumn("doc_id", stable_doc_id())
         .withColumn("accepted", payload_accepted("payload"))
-        .withColumn("reason", payload_reason("payload"))
+        .withColumn("reason", payload_reason("payload", "accepted"))
         .withColumn("doc", envelope("_stamp", "payload"))
         .drop("_stamp")
     )
@@ -161,13 +161,16 @@ def envelopes(records: DataFrame, t0_millis: int = DEFAULT_T0_MILLIS, zone: str
 def validation(records: DataFrame) -> DataFrame:
     """Per record: whether the payload is one JSON value that splices safely, and why
     not (``empty``, ``duplicate_key`` or ``not_json``)."""
-    payload = decode_utf8("value")
-    return records.select(
-        "topic",
-        F.col("partition").alias("partition_id"),
-        F.col("offset").alias("record_offset"),
-        payload_accepted(payload).alias("accepted"),
-        payload_reason(payload).alias("reason"),
+    return (
+        records.select(
+            "topic",
+            F.col("partition").alias("partition_id"),
+            F.col("offset").alias("record_offset"),
+            decode_utf8("value").alias("_p"),
+        )
+        .withColumn("accepted", payload_accepted("_p"))
+        .withColumn("reason", payload_reason("_p", "accepted"))
+        .drop("_p")
     )
 
 
