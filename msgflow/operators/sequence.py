@@ -74,7 +74,9 @@ def previous_in_sequence(
     )
     out = b.withColumn("_lag", F.lag(packed).over(in_bucket)).join(last, keys + [_B], "left")
     for c in carry:
-        out = out.withColumn(prefix + c, F.coalesce(F.col("_lag")[c], F.col("_carry")[c]))
+        out = out.withColumn(
+            prefix + c, F.when(F.col("_lag").isNotNull(), F.col("_lag")[c]).otherwise(F.col("_carry")[c])
+        )
     return out.drop(_B, "_lag", "_carry")
 
 
