@@ -300,5 +300,8 @@ def drain_batches(records: DataFrame, limit: int = 500, bucket_width: int = DEFA
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("partition").cast("int").alias("partitions"),
     )
-    last = per.agg(F.max("batch_id")).scalar()
+    # The last batch is fixed by the largest partition: a cheap partial-aggregated
+    # count, evaluated once as a scalar subquery instead of re-running the ranking.
+    largest = records.groupBy("partition").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).scalar()
+    last = F.floor((largest - 1) / F.lit(int(limit))).cast("long")
     return per.withColumn("last_batch", F.col("batch_id") == last)

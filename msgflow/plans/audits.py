@@ -65,10 +65,10 @@ def jdbc_create_table(spark: SparkSession, root: str) -> DataFrame:
     device registry, then read it back.  Creating it again fails."""
     rows = table(spark, root, "devices").select(
         F.col("device_id").cast("int").alias("ID"),
-        F.col("device_key").cast("varchar(200)").alias("name"),
+        F.col("device_key").alias("name"),
     )
     target = ParquetTableTarget(f"{run_dir(spark, 'jdbc_create_table')}/TESTING2", id_column=None)
-    target.create(rows, not_null=("ID",))
+    target.create(rows, not_null=("ID",), max_lengths={"name": 200})
     out = target.read(spark)
     return out.select(F.col("ID").cast("int"), F.col("name").cast("string"))
 

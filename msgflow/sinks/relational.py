@@ -86,12 +86,18 @@ class ParquetTableTarget:
         p = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
-    def create(self, df: DataFrame, not_null: tuple[str, ...] = ()) -> None:
-        """Create the table from ``df``; fails when it exists.  NOT NULL columns are
-        checked while writing."""
+    def create(self, df: DataFrame, not_null: tuple[str, ...] = (), max_lengths: dict[str, int] | None = None) -> None:
+        """Create the table from ``df``; fails when it exists.  NOT NULL columns and
+        VARCHAR lengths are checked while writing."""
         if self.exists(df.sparkSession):
             raise FileExistsError(f"table at {self.path} already exists")
         checked = df
+        for c, n in (max_lengths or {}).items():
+            checked = checked.withColumn(
+                c,
+                F.when(F.length(c) > n, F.raise_error(F.lit(f"value longer than {n} in column {c}")).cast("string"))
+                .otherwise(F.col(c)),
+            )
         for c in not_null:
             checked = checked.withColumn(
                 c, F.coalesce(F.col(c), F.raise_error(F.lit(f"NULL in NOT NULL column {c}")).cast(df.schema[c].dataType))

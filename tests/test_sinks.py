@@ -69,6 +69,30 @@ def test_bulk_sink_reports_responses(spark):
                            on_responses=lambda df, b: seen.append(df.filter("status >= 400 AND status != 429").count()))
     sink(_docs(spark), 0)
     assert seen == [2]
+    strict = SearchIndexSink(BulkHttpIndex(sender_factory=flaky_cluster(), backoff_seconds=0.0,
+                                           admin=lambda method, index: 200), fail_on_rejected=True)
+    with pytest.raises(RuntimeError, match="2 documents rejected"):
+        strict(_docs(spark), 1)
+
+
+def test_bulk_sink_sends_without_a_callback(spark, scratch):
+    import os
+
+    marker = f"{scratch}/sent"
+    os.makedirs(marker)
+
+    def factory():
+        def send(body):
+            lines = body.decode().strip().split("\n")
+            with open(f"{marker}/{os.getpid()}-{id(body)}", "w") as f:
+                f.write(str(len(lines) // 2))
+            return {"items": [{"index": {"status": 201}} for _ in lines[0::2]]}
+
+        return send
+
+    SearchIndexSink(BulkHttpIndex(sender_factory=factory, admin=lambda m, i: 200))(_docs(spark), 0)
+    total = sum(int(open(f"{marker}/{n}").read()) for n in os.listdir(marker))
+    assert total == 25
 
 
 def test_directory_index_overwrites_replayed_batch(spark, scratch):
