@@ -56,13 +56,14 @@ def run_ingest(
     preview: BatchPreview | None = None,
     trigger: str | None = "available_now",
     dedup_delay: str | None = None,
+    on_invalid: str = "skip",
 ):
     """Run the ingest job over ``stream`` with its checkpoint and index under ``work``.
     ``batch_records`` is the same log as a bounded DataFrame, used once to resolve
     ``latest`` start offsets.  Returns (query, index backend)."""
     backend = DirectoryIndex(f"{work}/index")
     starts = resolve_start_offsets(spark, batch_records, topic, start, _instant(instant), work)
-    sinks = [preview or BatchPreview(10), SearchIndexSink(backend, index), *extra_sinks]
+    sinks = [preview or BatchPreview(10), SearchIndexSink(backend, index, on_invalid=on_invalid), *extra_sinks]
     query = ingest_stream(
         stream, topic, sinks, f"{work}/checkpoint", starts, t0_millis, trigger=trigger, dedup_delay=dedup_delay
     )
@@ -80,6 +81,19 @@ def stream_ingest_to_index(spark: SparkSession, root: str, topic: str = DEFAULT_
     return backend.read(spark, index).select("doc_id", "doc")
 
 
+def ingest_pipeline(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, start: str = "latest",
+                    instant: str = DEFAULT_START_INSTANT, t0_millis: int = DEFAULT_T0_MILLIS,
+                    index: str = DEFAULT_INDEX) -> DataFrame:
+    """The ingest job in splice-everything mode: one source fanned out to the batch
+    preview and the index, every admitted record indexed as built, valid JSON or not.
+    Returns the index read back."""
+    work = run_dir(spark, "ingest_pipeline")
+    query, backend = run_ingest(spark, record_stream(spark, root), records(spark, root), work, topic, start,
+                                instant, t0_millis, index, on_invalid="pass")
+    run_to_end(query)
+    return backend.read(spark, index).select("doc_id", "doc")
+
+
 def backfill_topic_to_index(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC,
                             t0_millis: int = DEFAULT_T0_MILLIS, index: str = DEFAULT_INDEX) -> DataFrame:
     """Index a whole topic in one bounded run with the streaming job's transforms.

@@ -287,12 +287,11 @@ FROM devices d LEFT JOIN (SELECT * FROM k WHERE rn = 1) k ON k.key = encode(d.de
 """
 
 SILENT_DEVICES_SQL = """
-WITH t AS (SELECT max("timestamp") AS t_end FROM topic_records),
-     k AS (SELECT key, max("timestamp") AS last_ts FROM topic_records WHERE key IS NOT NULL GROUP BY key)
+WITH k AS (SELECT key, max("timestamp") AS last_ts FROM topic_records WHERE key IS NOT NULL GROUP BY key)
 SELECT d.device_id, d.device_key, d.kind, k.last_ts
-FROM devices d CROSS JOIN t LEFT JOIN k ON k.key = encode(d.device_key)
-WHERE (d.retired_at IS NULL OR d.retired_at > t.t_end)
-  AND (k.last_ts IS NULL OR k.last_ts <= t.t_end - INTERVAL 24 HOUR)
+FROM devices d LEFT JOIN k ON k.key = encode(d.device_key)
+WHERE (d.retired_at IS NULL OR d.retired_at > (SELECT max("timestamp") FROM topic_records))
+  AND (k.last_ts IS NULL OR k.last_ts <= (SELECT max("timestamp") FROM topic_records) - INTERVAL 24 HOUR)
 """
 
 CONSUMER_LAG_SQL = """

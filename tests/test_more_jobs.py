@@ -158,3 +158,23 @@ def test_kafka_options():
     assert kafka_options("b:9092", ["x", "y", "x"])["subscribe"] == "x,y"
     with pytest.raises(ValueError):
         kafka_options("", "t")
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_splice_everything_mode_indexes_invalid_payloads_too(spark, ds):
+    import datetime as dt
+
+    rows = brute.distinct_records(_root(ds), "trap.readings")
+    s = dt.datetime(2025, 3, 27, tzinfo=brute.UTC)
+    ends = {}
+    for r in rows:
+        p = r["partition"]
+        lo = ends.setdefault(p, [None, None])
+        if r["timestamp"] <= s:
+            lo[0] = r["offset"] if lo[0] is None else max(lo[0], r["offset"])
+        lo[1] = r["offset"] if lo[1] is None else min(lo[1], r["offset"])
+    start = {p: (a + 1 if a is not None else b) for p, (a, b) in ends.items()}
+    want = {brute.doc_id(r): brute.envelope(brute.dec(r["value"])).replace("\r", " ").replace("\n", " ")
+            for r in rows if r["offset"] >= start[r["partition"]]}
+    got = {r.doc_id: r.doc for r in ingest.ingest_pipeline(spark, _root(ds)).collect()}
+    assert got == want
