@@ -2,9 +2,10 @@
 
 Validation stays on the JVM.  ``try_parse_json`` is strict about syntax, duplicate
 member names, NaN/Infinity, single quotes, control characters and byte-order marks,
-but it ignores text after the first value.  Parsing the payload inside two wrappers,
-``[p]`` and ``{"d":p}``, closes that gap: trailing junk breaks the array form, and a
-payload that would add sibling fields (``1,"x":2``) breaks the object form.
+but it ignores text after the first value.  Parsing the payload once inside ``[p]``
+and requiring exactly one element closes that gap: trailing junk or a spliced sibling
+(``1,"x":2``) breaks the array, and a second value (``1,2``) shows up as a second
+element.
 """
 
 from pyspark.sql import Column
@@ -35,18 +36,19 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parses_strictly(text: Column) -> Column:
-    return F.try_parse_json(text).isNotNull()
+def single_json_value(text) -> Column:
+    """A variant array holding the text's value at ``$[0]`` when the text is exactly one
+    JSON value (white space around it allowed); null otherwise, and for null text."""
+    arr = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    one = F.try_variant_get(arr, "$[0]", "variant").isNotNull() & F.try_variant_get(arr, "$[1]", "variant").isNull()
+    return F.when(one, arr)
 
 
 def payload_accepted(payload) -> Column:
     """True when the payload is null (a tombstone) or exactly one JSON value that can be
     spliced safely into a document."""
     p = _col(payload)
-    return p.isNull() | (
-        _parses_strictly(F.concat(F.lit("["), p, F.lit("]")))
-        & _parses_strictly(F.concat(F.lit('{"d":'), p, F.lit("}")))
-    )
+    return p.isNull() | single_json_value(p).isNotNull()
 
 
 def _single_value_ignoring_duplicates(p: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.functions.ids import parse_doc_id, stable_doc_id
-from msgflow.functions.jsonfn import data_text, payload_accepted
+from msgflow.functions.jsonfn import data_text, payload_accepted, single_json_value
 from msgflow.functions.text import decode_utf8
 
 STAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
@@ -24,11 +24,9 @@ def minify(text):
 
 
 def _doc_variant(doc):
-    """The document parsed inside ``{"d":...}``; null unless the document is exactly
-    one JSON value (the ``[...]`` form rules out trailing values and junk)."""
-    wrapped = F.try_parse_json(F.concat(F.lit('{"d":'), doc, F.lit("}")))
-    single = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]"))).isNotNull()
-    return F.when(single, wrapped)
+    """The document as a one-element variant array (value at ``$[0]``); null unless
+    the document is exactly one JSON value."""
+    return single_json_value(doc)
 
 
 def parse_stamp(text):
@@ -87,7 +85,7 @@ def readback(index_docs: DataFrame) -> DataFrame:
                 first_json_value(F.when(~F.col("_whole"), F.col("_spliced")))
             ),
         )
-        .withColumn("stamp_text", F.try_variant_get("_v", "$.d.timestamp", "string"))
+        .withColumn("stamp_text", F.try_variant_get("_v", "$[0].timestamp", "string"))
     )
     return staged.select(
         "doc_id",
@@ -163,7 +161,7 @@ def stamp_drift(index_docs: DataFrame) -> DataFrame:
     gap between the stamp and the indexing time."""
     parsed = (
         index_docs.select("indexed_at", _doc_variant(F.col("doc")).alias("_v"))
-        .withColumn("stamp_text", F.try_variant_get("_v", "$.d.timestamp", "string"))
+        .withColumn("stamp_text", F.try_variant_get("_v", "$[0].timestamp", "string"))
         .withColumn("stamp", parse_stamp(F.col("stamp_text")))
     )
     return (

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from msgflow.functions.jsonfn import single_json_value
 from msgflow.functions.text import byte_length, decode_utf8
 from msgflow.operators.sequence import (
     DEFAULT_OFFSET_BUCKET,
@@ -191,14 +192,12 @@ def payload_fields(records: DataFrame) -> DataFrame:
     """Top-level fields of accepted JSON-object payloads per topic, with their JSON
     types and the share of the topic's object payloads that carry them.
 
-    One pass: the payload is parsed once inside ``{"d":...}`` (the ``[...]`` form
-    confirms it is a single value), every object contributes one row per field and
+    One pass: the payload is parsed once (as ``[payload]``, which also confirms it is
+    a single value), every object contributes one row per field and
     marks its first row, and per-topic object counts come from those marks."""
-    p = decode_utf8("value")
-    wrapped = F.try_parse_json(F.concat(F.lit('{"d":'), p, F.lit("}")))
-    single = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))).isNotNull()
     fields = records.select(
-        "topic", F.try_variant_get(F.when(single, wrapped), "$.d", "map<string,variant>").alias("_fields")
+        "topic",
+        F.try_variant_get(single_json_value(decode_utf8("value")), "$[0]", "map<string,variant>").alias("_fields"),
     )
     empty = F.create_map().cast("map<string,variant>")
     exploded = fields.select(

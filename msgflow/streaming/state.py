@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgflow.functions.jsonfn import payload_accepted
+from msgflow.functions.jsonfn import single_json_value
 from msgflow.functions.text import decode_utf8
 from msgflow.sinks.keyed import KeyedTable
 
@@ -16,7 +16,7 @@ def status_updates(records: DataFrame) -> DataFrame:
     """Status records with a key and an accepted JSON-object payload whose ``state``
     member is a string: record_key, state, ts, partition_id, record_offset."""
     payload = decode_utf8("value")
-    v = F.try_parse_json("payload")
+    v = F.try_variant_get(single_json_value("payload"), "$[0]", "variant")
     member = F.try_variant_get(v, "$.state", "variant")
     return (
         records.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
@@ -27,7 +27,6 @@ def status_updates(records: DataFrame) -> DataFrame:
             F.col("partition").alias("partition_id"),
             F.col("offset").alias("record_offset"),
         )
-        .filter(payload_accepted("payload"))
         .filter(F.schema_of_variant(v).startswith("OBJECT") & (F.schema_of_variant(member) == "STRING"))
         .select("record_key", F.variant_get(member, "$", "string").alias("state"), *STATE_ORDER)
     )
