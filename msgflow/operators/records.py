@@ -131,21 +131,20 @@ def documents(
     batch_start=None,
 ) -> DataFrame:
     """The indexed document of every record with its id and validation outcome:
-    topic, partition_id, record_offset, doc_id, payload, accepted, reason, doc."""
+    topic, partition_id, record_offset, doc_id, payload, accepted, reason, doc.
+    One projection: the payload is decoded and parsed once per row (shared by
+    ``accepted`` and ``reason`` through subexpression elimination)."""
     payload = decode_utf8("value")
-    return (
-        records.select(
-            "topic",
-            F.col("partition").alias("partition_id"),
-            F.col("offset").alias("record_offset"),
-            payload.alias("payload"),
-            stamp_text(mode, t0_millis, zone, batch_start).alias("_stamp"),
-        )
-        .withColumn("doc_id", stable_doc_id())
-        .withColumn("accepted", payload_accepted("payload"))
-        .withColumn("reason", payload_reason("payload", "accepted"))
-        .withColumn("doc", envelope("_stamp", "payload"))
-        .drop("_stamp")
+    accepted = payload_accepted(payload)
+    return records.select(
+        "topic",
+        F.col("partition").alias("partition_id"),
+        F.col("offset").alias("record_offset"),
+        payload.alias("payload"),
+        stable_doc_id("topic", "partition", "offset").alias("doc_id"),
+        accepted.alias("accepted"),
+        payload_reason(payload, accepted).alias("reason"),
+        envelope(stamp_text(mode, t0_millis, zone, batch_start), payload).alias("doc"),
     )
 
 

@@ -63,9 +63,10 @@ def run_ingest(
     ``latest`` start offsets.  Returns (query, index backend)."""
     backend = DirectoryIndex(f"{work}/index")
     starts = resolve_start_offsets(spark, batch_records, topic, start, _instant(instant), work)
-    sinks = [preview or BatchPreview(10), SearchIndexSink(backend, index, on_invalid=on_invalid), *extra_sinks]
+    sinks = [SearchIndexSink(backend, index, on_invalid=on_invalid), *extra_sinks]
     query = ingest_stream(
-        stream, topic, sinks, f"{work}/checkpoint", starts, t0_millis, trigger=trigger, dedup_delay=dedup_delay
+        stream, topic, sinks, f"{work}/checkpoint", starts, t0_millis, trigger=trigger, dedup_delay=dedup_delay,
+        preview=preview or BatchPreview(10),
     )
     return query, backend
 

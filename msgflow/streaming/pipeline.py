@@ -73,26 +73,37 @@ def dedup_replayed(stream: DataFrame, delay: str | None) -> DataFrame:
 
 
 class IngestBatch:
-    """The per-batch work of the ingest job: build documents and fan out to sinks."""
+    """The per-batch work of the ingest job: preview the raw values, build documents
+    and fan them out to the sinks in order.
+
+    The preview reads only the first values of the batch (``take``), straight from the
+    batch.  Documents are persisted only when several sinks read them, so a batch is
+    fetched from the source once per output at most once."""
 
     def __init__(self, sinks: Sequence[Sink], t0_millis: int = DEFAULT_T0_MILLIS, zone: str = DEFAULT_ZONE,
-                 mode: str = "job_start"):
+                 mode: str = "job_start", preview: Sink | None = None):
         self.sinks = list(sinks)
+        self.preview = preview
         self.t0_millis = t0_millis
         self.zone = zone
         self.mode = mode
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.preview is not None:
+            self.preview(batch.select(F.make_valid_utf8(F.col("value").cast("string")).alias("payload")), batch_id)
         batch_start = int(time.time() * 1000) if self.mode == "batch" else None
         docs = documents(batch, self.t0_millis, self.zone, self.mode, batch_start)
         if self.mode == "batch":
             docs = docs.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        docs.persist()
+        shared = len(self.sinks) > 1
+        if shared:
+            docs.persist()
         try:
             for sink in self.sinks:
                 sink(docs, batch_id)
         finally:
-            docs.unpersist()
+            if shared:
+                docs.unpersist()
 
 
 def start_stream(
@@ -135,7 +146,10 @@ def ingest_stream(
     mode: str = "job_start",
     trigger: str | None = "1 second",
     dedup_delay: str | None = None,
+    preview: Sink | None = None,
 ) -> StreamingQuery:
-    """Start the ingest job over a record stream (Kafka or a replay folder)."""
+    """Start the ingest job over a record stream (Kafka or a replay folder).  The
+    preview, when given, runs first in every batch, then the sinks in order."""
     records = dedup_replayed(admitted(subscribe(stream, topic), starts), dedup_delay)
-    return start_stream(records, IngestBatch(sinks, t0_millis, zone, mode), checkpoint, trigger, query_name=None)
+    batch_fn = IngestBatch(sinks, t0_millis, zone, mode, preview=preview)
+    return start_stream(records, batch_fn, checkpoint, trigger, query_name=None)
