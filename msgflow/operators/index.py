@@ -199,3 +199,23 @@ def latency_quantiles(records: DataFrame, index_docs: DataFrame, accuracy: int =
         .agg(F.count(F.lit(1)).alias("docs"), q.alias("_q"), F.max("_lat").alias("max_ms"))
         .select("day", "docs", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), "max_ms")
     )
+
+
+def _utc_day(ts):
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def coverage_by_day(records: DataFrame, index_docs: DataFrame) -> DataFrame:
+    """Per UTC day of the record time: records of the indexed topic, how many have a
+    document (by stable id or by payload text, as in :func:`missing`) and the share."""
+    totals = records.groupBy(_utc_day(F.col("timestamp")).alias("day")).agg(F.count(F.lit(1)).alias("records"))
+    lost = missing(records, index_docs).groupBy(_utc_day(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("_lost"))
+    return (
+        totals.join(lost, "day", "left")
+        .select(
+            "day",
+            "records",
+            (F.col("records") - F.coalesce("_lost", F.lit(0))).alias("indexed"),
+        )
+        .withColumn("coverage", F.col("indexed") / F.col("records"))
+    )

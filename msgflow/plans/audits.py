@@ -20,6 +20,10 @@ def index_missing_records(spark: SparkSession, root: str, topic: str = INDEXED_T
     return index.missing(distinct(spark, root, topic), table(spark, root, "index_docs"))
 
 
+def index_coverage_by_day(spark: SparkSession, root: str, topic: str = INDEXED_TOPIC) -> DataFrame:
+    return index.coverage_by_day(distinct(spark, root, topic), table(spark, root, "index_docs"))
+
+
 def index_duplicate_docs(spark: SparkSession, root: str) -> DataFrame:
     return index.duplicates(table(spark, root, "index_docs"))
 

@@ -172,6 +172,13 @@ def rate_limited_batches(spark: SparkSession, root: str, topic: str = DEFAULT_TO
     return profile.drain_batches(distinct(spark, root, topic), limit)
 
 
+def daily_trap_counts(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Pest counts per trap and UTC day from the readings topic."""
+    from msgflow.operators.readings import daily_counts
+
+    return daily_counts(distinct(spark, root, topic))
+
+
 # -- device registry -----------------------------------------------------------------
 
 

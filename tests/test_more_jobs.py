@@ -178,3 +178,37 @@ def test_splice_everything_mode_indexes_invalid_payloads_too(spark, ds):
             for r in rows if r["offset"] >= start[r["partition"]]}
     got = {r.doc_id: r.doc for r in ingest.ingest_pipeline(spark, _root(ds)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_daily_trap_counts(spark, ds):
+    agg = {}
+    for r in brute.distinct_records(_root(ds), "trap.readings"):
+        p = brute.dec(r["value"])
+        if r["key"] is None or p is None or not brute.strict_json(p)[0]:
+            continue
+        v = json.loads(p)
+        if not isinstance(v, dict) or type(v.get("count")) is not int:
+            continue
+        key = (brute.dec(r["key"]), _naive(r["timestamp"]).date())
+        a = agg.setdefault(key, [0, 0, None, set()])
+        a[0] += 1
+        a[1] += v["count"]
+        a[2] = v["count"] if a[2] is None else max(a[2], v["count"])
+        if isinstance(v.get("species"), list):
+            a[3] |= {s for s in v["species"] if isinstance(s, str)}
+    got = {(r.record_key, r.day): (r.readings, r.total_count, r.max_count, list(r.species))
+           for r in records.daily_trap_counts(spark, _root(ds)).collect()}
+    assert got == {k: (a[0], a[1], a[2], sorted(a[3], key=lambda x: x.encode())) for k, a in agg.items()}
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_index_coverage_by_day(spark, ds):
+    missing = {(r.partition_id, r.record_offset) for r in audits.index_missing_records(spark, _root(ds)).collect()}
+    per = collections.defaultdict(lambda: [0, 0])
+    for r in brute.distinct_records(_root(ds), "trap.readings"):
+        d = per[_naive(r["timestamp"]).date()]
+        d[0] += 1
+        d[1] += (r["partition"], r["offset"]) not in missing
+    got = {r.day: (r.records, r.indexed, r.coverage) for r in audits.index_coverage_by_day(spark, _root(ds)).collect()}
+    assert got == {d: (n, k, k / n) for d, (n, k) in per.items()}
