@@ -99,6 +99,6 @@ def data_text(doc) -> Column:
 
 
 def stamp_text_of(doc) -> Column:
-    """Top-level ``timestamp`` string of a document (null when absent or invalid)."""
-    v = F.try_parse_json(_col(doc))
-    return F.try_variant_get(v, "$.timestamp", "string")
+    """Top-level ``timestamp`` string of a document (null when the document is not
+    exactly one JSON value or has no such string)."""
+    return F.try_variant_get(single_json_value(doc), "$[0].timestamp", "string")

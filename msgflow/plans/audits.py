@@ -13,18 +13,22 @@ INDEXED_TOPIC = "trap.readings"
 
 
 def index_readback_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Each indexed document's stamp and ``index.data`` text, read back."""
     return index.readback(table(spark, root, "index_docs"))
 
 
 def index_missing_records(spark: SparkSession, root: str, topic: str = INDEXED_TOPIC) -> DataFrame:
+    """Records of the indexed topic with no document in the index."""
     return index.missing(distinct(spark, root, topic), table(spark, root, "index_docs"))
 
 
 def index_coverage_by_day(spark: SparkSession, root: str, topic: str = INDEXED_TOPIC) -> DataFrame:
+    """Per UTC day, records of the indexed topic and the share that has a document."""
     return index.coverage_by_day(distinct(spark, root, topic), table(spark, root, "index_docs"))
 
 
 def index_duplicate_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Document texts indexed under two or more ids."""
     return index.duplicates(table(spark, root, "index_docs"))
 
 
@@ -35,23 +39,28 @@ def index_reindex_with_stable_ids(spark: SparkSession, root: str, topic: str = I
 
 
 def frozen_stamp_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per stamp text, how far indexing trailed the stamp."""
     return index.stamp_drift(table(spark, root, "index_docs"))
 
 
 def ingest_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate delay from record time to indexing per UTC day."""
     return index.latency_quantiles(records(spark, root).dropDuplicates(["topic", "partition", "offset"]),
                                    table(spark, root, "index_docs"))
 
 
 def bulk_retry_plan(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
+    """Per document, whether to retry, or that it is done or failed."""
     return bulk.retry_plan(table(spark, root, "bulk_results"), max_attempts)
 
 
 def bulk_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that finally failed to index, by status and error type."""
     return bulk.failures(table(spark, root, "bulk_results"))
 
 
 def batch_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch, items indexed, retried and failed."""
     return bulk.delivery_audit(table(spark, root, "bulk_results"))
 
 
@@ -61,6 +70,7 @@ def notices_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notices_unread_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Unread and total notices per device id, with the device key."""
     return notices.unread_summary(table(spark, root, "notices"), table(spark, root, "devices"))
 
 

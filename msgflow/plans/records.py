@@ -55,14 +55,17 @@ def kafka_start_offsets(spark: SparkSession, root: str, topic: str = DEFAULT_TOP
 
 
 def record_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct record with its key and value decoded as UTF-8 (invalid sequences as U+FFFD)."""
     return rec.decoded(distinct(spark, root))
 
 
 def record_decode_headers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per header entry of every distinct record, value bytes decoded as UTF-8."""
     return rec.header_rows(distinct(spark, root))
 
 
 def invalid_utf8_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose key or value bytes are not well-formed UTF-8."""
     return rec.invalid_utf8(distinct(spark, root))
 
 
@@ -72,43 +75,53 @@ def replay_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def value_project(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The decoded message value of every distinct record of a topic."""
     return rec.values(distinct(spark, root, topic))
 
 
 def key_value_project(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Decoded key and value pairs of every distinct record of a topic."""
     return rec.key_values(distinct(spark, root, topic))
 
 
 def ingest_stamp(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, t0_millis: int = DEFAULT_T0_MILLIS) -> DataFrame:
+    """Every record of a topic with the job-start instant, one value for the run."""
     return rec.stamp_job_start(distinct(spark, root, topic), t0_millis)
 
 
 def iso8601_zoned(spark: SparkSession, root: str, zone: str = "CET") -> DataFrame:
+    """Every record's time as ISO-8601 text in a zone (default CET)."""
     return rec.zoned_text(distinct(spark, root), zone)
 
 
 def record_time_stamp(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Stamp text from each record's own time in CET."""
     return rec.record_time_stamps(distinct(spark, root, topic))
 
 
 def json_envelope(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, t0_millis: int = DEFAULT_T0_MILLIS) -> DataFrame:
+    """The indexed document of every record of a topic, payload spliced verbatim."""
     return rec.envelopes(distinct(spark, root, topic), t0_millis)
 
 
 def payload_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each payload is one JSON value that splices safely, and why not."""
     return rec.validation(distinct(spark, root))
 
 
 def stable_doc_id(spark: SparkSession, root: str) -> DataFrame:
+    """The ``topic:partition:offset`` document id of every record."""
     return rec.doc_ids(distinct(spark, root))
 
 
 def bulk_ndjson_lines(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, index: str = DEFAULT_INDEX,
                       t0_millis: int = DEFAULT_T0_MILLIS) -> DataFrame:
+    """Bulk request lines (action, document) for the accepted documents of a topic."""
     return rec.bulk_lines(rec.documents(distinct(spark, root, topic), t0_millis), index)
 
 
 def notice_project(spark: SparkSession, root: str, topic: str = "farm.alerts") -> DataFrame:
+    """Each message of a topic shaped as an unread Notices row."""
     return rec.notice_rows(distinct(spark, root, topic))
 
 
@@ -116,50 +129,62 @@ def notice_project(spark: SparkSession, root: str, topic: str = "farm.alerts") -
 
 
 def topic_partition_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, offset and time range, null keys, tombstones and bytes per partition."""
     return profile.partition_stats(distinct(spark, root))
 
 
 def offset_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Holes between consecutive offsets of each topic partition."""
     return profile.offset_gaps(distinct(spark, root))
 
 
 def hot_key_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Top keys by record count per topic."""
     return profile.hot_keys(distinct(spark, root), k)
 
 
 def approx_heavy_keys(spark: SparkSession, root: str, support: float = 0.02) -> DataFrame:
+    """Keys carrying at least 2% of their topic's keyed records."""
     return profile.heavy_keys(distinct(spark, root), support)
 
 
 def producer_retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The same key, value and time written at several offsets of a partition."""
     return profile.retry_duplicates(distinct(spark, root))
 
 
 def late_record_report(spark: SparkSession, root: str, lateness_seconds: int = 300) -> DataFrame:
+    """Records older than what their partition had already shown, beyond the lateness."""
     return profile.late_records(distinct(spark, root), lateness_seconds)
 
 
 def approx_distinct_keys_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct keys and exact records per topic and UTC hour."""
     return profile.distinct_keys_per_hour(distinct(spark, root))
 
 
 def payload_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate payload size quantiles per topic, with exact count and maximum."""
     return profile.payload_size_quantiles(distinct(spark, root))
 
 
 def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level fields and JSON types of object payloads per topic."""
     return profile.payload_fields(distinct(spark, root))
 
 
 def header_schema_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Declared schema versions per topic from record headers."""
     return profile.schema_versions(distinct(spark, root))
 
 
 def key_partition_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Keys seen in more than one partition of a topic."""
     return profile.split_keys(distinct(spark, root))
 
 
 def alert_frequency_windows(spark: SparkSession, root: str, topic: str = "farm.alerts", threshold: int = 3) -> DataFrame:
+    """Keys with at least ``threshold`` alerts in one UTC hour."""
     return profile.alert_bursts(distinct(spark, root, topic), threshold)
 
 
@@ -169,6 +194,7 @@ def topic_compaction(spark: SparkSession, root: str, topic: str = "trap.status")
 
 
 def rate_limited_batches(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, limit: int = 500) -> DataFrame:
+    """The batches a backlog drains in at ``limit`` records per partition per batch."""
     return profile.drain_batches(distinct(spark, root, topic), limit)
 
 
@@ -183,14 +209,17 @@ def daily_trap_counts(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC
 
 
 def device_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Every registered device with its message count and latest record."""
     return dev.last_seen(table(spark, root, "devices"), distinct(spark, root))
 
 
 def unknown_device_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Message keys that match no registered device."""
     return dev.unknown_keys(table(spark, root, "devices"), distinct(spark, root))
 
 
 def silent_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Active devices with no record in the last day of data."""
     return dev.silent(table(spark, root, "devices"), records(spark, root))
 
 
@@ -199,19 +228,23 @@ def silent_devices(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_from_committed_offsets(spark: SparkSession, root: str, group: str = "es-ingest", topic: str = DEFAULT_TOPIC,
                                   reset: str = "latest") -> DataFrame:
+    """Records a restarting consumer group reads, from its last valid commit."""
     commits = subscribe(table(spark, root, "consumer_offsets"), topic)
     return consumers.resume(commits, distinct(spark, root, topic), group, reset)
 
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each consumer group trails the log end per partition."""
     return consumers.lag(table(spark, root, "consumer_offsets").distinct(), records(spark, root))
 
 
 def out_of_range_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Commits that point outside their partition's log."""
     return consumers.out_of_range(table(spark, root, "consumer_offsets"), records(spark, root))
 
 
 def commit_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Commits that moved a consumer group backwards."""
     return consumers.rewinds(table(spark, root, "consumer_offsets"))
 
 
