@@ -2,10 +2,12 @@
 
 Validation stays on the JVM.  ``try_parse_json`` is strict about syntax, duplicate
 member names, NaN/Infinity, single quotes, control characters and byte-order marks,
-but it ignores text after the first value.  Parsing the payload once inside ``[p]``
-and requiring exactly one element closes that gap: trailing junk or a spliced sibling
-(``1,"x":2``) breaks the array, and a second value (``1,2``) shows up as a second
-element.
+but it ignores text after the first value.  The payload is parsed strictly once, as
+``{"d":p}``; text that closes that object early (``0}}``, ``{"k":1}},"x":{``) or adds
+a sibling (``1,"x":2``) would slip through, so a streaming token scan of ``[p]``
+(``json_array_length``, no value built) must also see exactly one element: there any
+early ``}`` is a mismatched bracket, and a sibling or second value is a syntax error or
+a second element.  Each check closes the other's escape.
 """
 
 from pyspark.sql import Column
@@ -23,6 +25,7 @@ _STRICT_JSON_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowComments": "false",
     "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
 }
 
 # Envelope text around the stamp and the payload.
@@ -37,11 +40,12 @@ def _col(c):
 
 
 def single_json_value(text) -> Column:
-    """A variant array holding the text's value at ``$[0]`` when the text is exactly one
+    """A variant object holding the text's value at ``$.d`` when the text is exactly one
     JSON value (white space around it allowed); null otherwise, and for null text."""
-    arr = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    one = F.try_variant_get(arr, "$[0]", "variant").isNotNull() & F.try_variant_get(arr, "$[1]", "variant").isNull()
-    return F.when(one, arr)
+    t = _col(text)
+    wrapped = F.try_parse_json(F.concat(F.lit('{"d":'), t, F.lit("}")))
+    one = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return F.when(one, wrapped)
 
 
 def payload_accepted(payload) -> Column:
@@ -52,8 +56,11 @@ def payload_accepted(payload) -> Column:
 
 
 def _single_value_ignoring_duplicates(p: Column) -> Column:
-    arr = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", _STRICT_JSON_OPTIONS)
-    return F.coalesce(F.size(arr) == 1, F.lit(False))
+    """Exactly one strictly well-formed JSON value, repeated member names allowed: the
+    object form parses without a corrupt record and the array form holds one element."""
+    wrapped = F.from_json(F.concat(F.lit('{"d":'), p, F.lit("}")), "d string, _corrupt string", _STRICT_JSON_OPTIONS)
+    one = F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1
+    return F.coalesce(wrapped["_corrupt"].isNull() & one, F.lit(False))
 
 
 def payload_reason(payload, accepted=None) -> Column:
@@ -101,4 +108,4 @@ def data_text(doc) -> Column:
 def stamp_text_of(doc) -> Column:
     """Top-level ``timestamp`` string of a document (null when the document is not
     exactly one JSON value or has no such string)."""
-    return F.try_variant_get(single_json_value(doc), "$[0].timestamp", "string")
+    return F.try_variant_get(single_json_value(doc), "$.d.timestamp", "string")

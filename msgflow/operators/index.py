@@ -24,8 +24,8 @@ def minify(text):
 
 
 def _doc_variant(doc):
-    """The document as a one-element variant array (value at ``$[0]``); null unless
-    the document is exactly one JSON value."""
+    """The document as a variant object with its value at ``$.d``; null unless the
+    document is exactly one JSON value."""
     return single_json_value(doc)
 
 
@@ -85,7 +85,7 @@ def readback(index_docs: DataFrame) -> DataFrame:
                 first_json_value(F.when(~F.col("_whole"), F.col("_spliced")))
             ),
         )
-        .withColumn("stamp_text", F.try_variant_get("_v", "$[0].timestamp", "string"))
+        .withColumn("stamp_text", F.try_variant_get("_v", "$.d.timestamp", "string"))
     )
     return staged.select(
         "doc_id",
@@ -161,7 +161,7 @@ def stamp_drift(index_docs: DataFrame) -> DataFrame:
     gap between the stamp and the indexing time."""
     parsed = (
         index_docs.select("indexed_at", _doc_variant(F.col("doc")).alias("_v"))
-        .withColumn("stamp_text", F.try_variant_get("_v", "$[0].timestamp", "string"))
+        .withColumn("stamp_text", F.try_variant_get("_v", "$.d.timestamp", "string"))
         .withColumn("stamp", parse_stamp(F.col("stamp_text")))
     )
     return (

@@ -192,12 +192,11 @@ def payload_fields(records: DataFrame) -> DataFrame:
     """Top-level fields of accepted JSON-object payloads per topic, with their JSON
     types and the share of the topic's object payloads that carry them.
 
-    One pass: the payload is parsed once (as ``[payload]``, which also confirms it is
-    a single value), every object contributes one row per field and
+    One pass: the payload is parsed once (see ``single_json_value``), every object contributes one row per field and
     marks its first row, and per-topic object counts come from those marks."""
     fields = records.select(
         "topic",
-        F.try_variant_get(single_json_value(decode_utf8("value")), "$[0]", "map<string,variant>").alias("_fields"),
+        F.try_variant_get(single_json_value(decode_utf8("value")), "$.d", "map<string,variant>").alias("_fields"),
     )
     empty = F.create_map().cast("map<string,variant>")
     exploded = fields.select(

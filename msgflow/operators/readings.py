@@ -21,7 +21,7 @@ def daily_counts(readings: DataFrame) -> DataFrame:
     ``count``, their total and maximum, and the distinct species names reported (from
     the ``species`` array's string elements).  Payloads that are not one JSON object
     are skipped; species sets are bounded by the species vocabulary."""
-    v = F.try_variant_get(single_json_value(decode_utf8("value")), "$[0]", "variant")
+    v = F.try_variant_get(single_json_value(decode_utf8("value")), "$.d", "variant")
     parsed = readings.filter(F.col("key").isNotNull()).select(
         decode_utf8("key").alias("record_key"),
         utc_day().alias("day"),

@@ -1,8 +1,14 @@
-"""An upsert table on plain Parquet: each micro-batch writes its rows into its own
-folder (a replay overwrites that folder), and reads resolve every key to its winning
-version.  The winner is the newest batch by default, or the greatest value of given
-order columns, so the result does not depend on how input was split into batches.
-Where a table format with MERGE is available it can replace this class unchanged.
+"""An upsert table on plain Parquet, for ``foreachBatch`` writers.
+
+Each micro-batch writes its rows into its own folder (a replayed batch overwrites that
+folder), and reads resolve every key to its winning version: the newest batch by
+default, or the greatest value of given order columns, so the result does not depend
+on how input was split into batches.
+
+Batches are grouped into epochs of ``compact_every`` batches.  When an epoch's last
+batch is written, the table as of that batch is written as a snapshot, so a read
+touches one snapshot plus the batches of the open epoch, however long the stream has
+run.  Where a table format with MERGE is available it can replace this class.
 """
 
 from __future__ import annotations
@@ -12,22 +18,82 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH = "_batch"
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def list_numbered(spark: SparkSession, folder: str, prefix: str, complete_only: bool = True) -> list[int]:
+    """Numbers N of sub-folders ``<prefix>N`` of ``folder`` (with a ``_SUCCESS`` marker
+    when ``complete_only``), ascending."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for st in fs.listStatus(jpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if complete_only and not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                continue
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
 
 class KeyedTable:
-    def __init__(self, root: str, keys: Sequence[str], order: Sequence[str] | None = None):
+    def __init__(self, root: str, keys: Sequence[str], order: Sequence[str] | None = None,
+                 compact_every: int = 500):
         self.root = root.rstrip("/")
         self.keys = list(keys)
-        self.order = list(order) if order else ["batch_id"]
+        self.order = list(order) if order else [BATCH]
+        self.compact_every = int(compact_every)
+
+    def _epoch(self, batch_id: int) -> int:
+        return int(batch_id) // self.compact_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/batch_id={int(batch_id)}")
+        spark = rows.sparkSession
+        epoch = self._epoch(batch_id)
+        rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
+            f"{self.root}/batches/e{epoch}/b{int(batch_id)}"
+        )
+        if (int(batch_id) + 1) % self.compact_every == 0:
+            self._resolve(self._raw(spark, upto_epoch=epoch)).write.mode("overwrite").parquet(
+                f"{self.root}/snapshots/e{epoch}"
+            )
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self.write(rows, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        raw = spark.read.parquet(self.root)
+    def _raw(self, spark: SparkSession, upto_epoch: int | None = None) -> DataFrame | None:
+        snaps = [e for e in list_numbered(spark, f"{self.root}/snapshots", "e")
+                 if upto_epoch is None or e < upto_epoch]
+        base = snaps[-1] if snaps else None
+        epochs = [e for e in list_numbered(spark, f"{self.root}/batches", "e", complete_only=False)
+                  if (base is None or e > base) and (upto_epoch is None or e <= upto_epoch)]
+        parts = []
+        if base is not None:
+            parts.append(spark.read.parquet(f"{self.root}/snapshots/e{base}"))
+        for e in epochs:
+            parts.append(spark.read.parquet(f"{self.root}/batches/e{e}/*"))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _resolve(self, raw: DataFrame) -> DataFrame:
         values = [c for c in raw.columns if c not in self.keys]
         order = self.order + [c for c in values if c not in self.order]
         best = raw.groupBy(*self.keys).agg(F.max(F.struct(*order)).alias("_w"))
         return best.select(*self.keys, *[F.col("_w")[c].alias(c) for c in values])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current rows: one per key, with the batch that wrote it as ``_batch``."""
+        raw = self._raw(spark)
+        if raw is None:
+            raise FileNotFoundError(f"no batches written under {self.root}")
+        return self._resolve(raw)

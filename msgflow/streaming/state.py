@@ -16,7 +16,7 @@ def status_updates(records: DataFrame) -> DataFrame:
     """Status records with a key and an accepted JSON-object payload whose ``state``
     member is a string: record_key, state, ts, partition_id, record_offset."""
     payload = decode_utf8("value")
-    v = F.try_variant_get(single_json_value("payload"), "$[0]", "variant")
+    v = F.try_variant_get(single_json_value("payload"), "$.d", "variant")
     member = F.try_variant_get(v, "$.state", "variant")
     return (
         records.filter(F.col("key").isNotNull() & F.col("value").isNotNull())

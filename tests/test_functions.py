@@ -105,6 +105,14 @@ PAYLOADS = [
     ('﻿{"k":1}', False, "not_json"),
     ('{"k":"a\x01b"}', False, "not_json"),
     ("1,2", False, "not_json"),
+    ("0]", False, "not_json"),
+    ("0}", False, "not_json"),
+    ("0}]", False, "not_json"),
+    ("[1]]", False, "not_json"),
+    ('{"a":1}}', False, "not_json"),
+    ('{"k":1,"k":2}]', False, "not_json"),
+    ('{"k":1,"k":2}}', False, "not_json"),
+    ("{'k':1,'k':2}", False, "not_json"),
     ("\x0b1", False, "not_json"),
 ]
 
@@ -154,7 +162,7 @@ def test_envelope_of_any_json_value_parses_back(spark, value, indent):
     assert parsed["timestamp"] == "S" and parsed["index"]["data"] == value
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=150, deadline=None)
 @given(text=st.text(alphabet=st.sampled_from(list('{}[]":,01 ab\n-.eE\\tn')), max_size=14))
 def test_validation_agrees_with_strict_parser(spark, text):
     got = spark.createDataFrame([(text,)], "p string").select(payload_accepted("p")).first()[0]

@@ -137,3 +137,22 @@ def test_dense_ids_are_unique_and_consecutive(spark):
     df = spark.range(1000).repartition(7).persist()
     ids = sorted(r.id for r in with_dense_ids(df.withColumnRenamed("id", "x"), 100).select("id").collect())
     assert ids == list(range(101, 1101))
+
+
+def test_keyed_table_snapshots_keep_reads_bounded(spark, scratch):
+    import os
+
+    from msgflow.sinks.keyed import KeyedTable
+
+    table = KeyedTable(f"{scratch}/kt", ["k"], compact_every=2)
+    for b in range(7):
+        rows = spark.createDataFrame([(f"k{b % 3}", b), (f"x{b}", b)], "k string, v long")
+        table.write(rows, b)
+    table.write(spark.createDataFrame([("k0", 99)], "k string, v long"), 6)
+    got = {r.k: (r.v, r._batch) for r in table.read(spark).collect()}
+    want = {f"x{b}": (b, b) for b in range(7)}
+    want.update({"k0": (99, 6), "k1": (4, 4), "k2": (5, 5)})
+    want.pop("x6")
+    assert got == want
+    assert sorted(os.listdir(f"{scratch}/kt/snapshots")) == ["e0", "e1", "e2"]
+    assert sorted(os.listdir(f"{scratch}/kt/batches/e3")) == ["b6"]
