@@ -148,25 +148,32 @@ json_values = st.recursive(
 )
 
 
-@settings(max_examples=60, deadline=None)
-@given(value=json_values, indent=st.sampled_from([None, 1]))
-def test_envelope_of_any_json_value_parses_back(spark, value, indent):
-    text = json.dumps(value, indent=indent, ensure_ascii=False)
-    row = (
-        spark.createDataFrame([(text,)], "p string")
-        .select(payload_accepted("p").alias("ok"), envelope(F.lit("S"), "p").alias("doc"))
-        .first()
+@settings(max_examples=20, deadline=None)
+@given(values=st.lists(json_values, min_size=10, max_size=30), indent=st.sampled_from([None, 1]))
+def test_envelope_of_any_json_value_parses_back(spark, values, indent):
+    texts = [json.dumps(v, indent=indent, ensure_ascii=False) for v in values]
+    rows = (
+        spark.createDataFrame(list(enumerate(texts)), "i int, p string")
+        .select("i", payload_accepted("p").alias("ok"), envelope(F.lit("S"), "p").alias("doc"))
+        .collect()
     )
-    assert row.ok
-    parsed = json.loads(row.doc)
-    assert parsed["timestamp"] == "S" and parsed["index"]["data"] == value
-
-
-@settings(max_examples=150, deadline=None)
-@given(text=st.text(alphabet=st.sampled_from(list('{}[]":,01 ab\n-.eE\\tn')), max_size=14))
-def test_validation_agrees_with_strict_parser(spark, text):
-    got = spark.createDataFrame([(text,)], "p string").select(payload_accepted("p")).first()[0]
-    assert got == _strict(text), repr(text)
+    for row in rows:
+        assert row.ok
+        parsed = json.loads(row.doc)
+        assert parsed["timestamp"] == "S" and parsed["index"]["data"] == values[row.i]
+
+
+@settings(max_examples=25, deadline=None)
+@given(texts=st.lists(st.text(alphabet=st.sampled_from(list('{}[]":,01 ab\n-.eE\\tn')), max_size=14),
+                      min_size=40, max_size=80))
+def test_validation_agrees_with_strict_parser(spark, texts):
+    from tests.brute import strict_json
+
+    rows = spark.createDataFrame([(t,) for t in texts], "p string").select(
+        "p", payload_accepted("p").alias("a"), payload_reason("p").alias("r")
+    ).collect()
+    for row in rows:
+        assert (row.a, row.r) == strict_json(row.p), repr(row.p)
 
 
 def test_envelope_splices_verbatim_and_nulls(spark):
