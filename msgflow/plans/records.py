@@ -228,9 +228,41 @@ def silent_devices(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_from_committed_offsets(spark: SparkSession, root: str, group: str = "es-ingest", topic: str = DEFAULT_TOPIC,
                                   reset: str = "latest") -> DataFrame:
-    """Records a restarting consumer group reads, from its last valid commit."""
-    commits = subscribe(table(spark, root, "consumer_offsets"), topic)
-    return consumers.resume(commits, distinct(spark, root, topic), group, reset)
+    """Restart consumer group ``group`` on the replayed log: start each partition at the
+    group's last commit when it points into the log, else at the reset position.  The
+    starts are resolved once and kept beside the checkpoint; every batch then publishes
+    its progress to a commit log, so a further restart continues from there."""
+    from msgflow.sinks.commits import CommitLog
+    from msgflow.sinks.keyed import KeyedTable
+    from msgflow.streaming.pipeline import run_to_end, start_stream
+
+    work = run_dir(spark, "resume_from_committed_offsets")
+    starts = resolve_resume_positions(spark, table(spark, root, "consumer_offsets"), distinct(spark, root, topic),
+                                      group, topic, reset, work)
+    out = KeyedTable(f"{work}/records", ["topic", "partition_id", "record_offset"])
+    commits = CommitLog(f"{work}/commits", group)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            out(batch.select("topic", F.col("partition").alias("partition_id"), F.col("offset").alias("record_offset"),
+                             "start_offset", "reset_applied"), batch_id)
+            commits(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = dedup_replayed(subscribe(record_stream(spark, root), topic), REPLAY_DEDUP_DELAY)
+    stream = stream.join(F.broadcast(starts), "partition").filter(F.col("offset") >= F.col("start_offset"))
+    run_to_end(start_stream(stream, deliver, f"{work}/checkpoint", "available_now"))
+    return out.read(spark).select("topic", "partition_id", "record_offset", "start_offset", "reset_applied")
+
+
+def resolve_resume_positions(spark: SparkSession, commits: DataFrame, records: DataFrame, group: str, topic: str,
+                             reset: str, work: str) -> DataFrame:
+    """Start offsets of a restarting group, resolved once and stored under ``work``."""
+    path = f"{work}/start_offsets"
+    consumers.resume_positions(subscribe(commits, topic), records, group, reset).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:

@@ -73,3 +73,13 @@ def kafka_batch(spark: SparkSession, options: Mapping[str, str], ending_offsets:
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.option("endingOffsets", ending_offsets).load()
+
+
+def starting_offsets_json(starts: DataFrame, topic: str) -> str:
+    """``startingOffsets`` JSON (``{"topic":{"0":123,...}}``) from a table of
+    (partition, start_offset).  The table has one row per partition of one topic, so
+    collecting it is bounded by the topic's partition count."""
+    import json
+
+    rows = starts.select("partition", "start_offset").collect()
+    return json.dumps({topic: {str(r.partition): int(r.start_offset) for r in rows}}, separators=(",", ":"))

@@ -174,3 +174,26 @@ def test_interval_trigger_runs_until_stopped(spark, scratch):
         q.stop()
     assert sum(n for _, n in seen) == 15
     assert [i for i, _ in seen] == list(range(len(seen)))
+
+
+def test_published_commits_resume_a_second_restart(spark, scratch):
+    from msgflow.operators.consumers import resume_positions
+    from msgflow.sinks.commits import CommitLog
+
+    log = made_up_log()
+    _land(spark, f"{scratch}/in", log[:2])
+    commits = CommitLog(f"{scratch}/commits", "g")
+    stream = _stream(spark, f"{scratch}/in").filter("topic = 'trap.readings'")
+    run_to_end(start_stream(stream, commits, f"{scratch}/ck", "available_now"))
+    first = {}
+    for rows in log[:2]:
+        for k, v, t, p, o, *_ in rows:
+            if t == "trap.readings":
+                first[p] = max(first.get(p, -1), o + 1)
+    written = commits.read(spark).groupBy("partition").agg(F.max("committed_offset").alias("c")).collect()
+    assert {r.partition: r.c for r in written} == first
+
+    all_records = spark.createDataFrame([r for rows in log for r in rows], RECORD_SCHEMA).filter("topic = 'trap.readings'")
+    starts = {r.partition: (r.start_offset, r.reset_applied)
+              for r in resume_positions(commits.read(spark), all_records, "g", "earliest").collect()}
+    assert starts == {p: (o, False) for p, o in first.items()}
