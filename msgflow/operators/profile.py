@@ -17,7 +17,6 @@ from msgflow.operators.sequence import (
     DEFAULT_OFFSET_BUCKET,
     offset_bucket,
     previous_in_sequence,
-    rank_in_sequence,
     running_max_before,
 )
 
@@ -283,23 +282,3 @@ def compacted(records: DataFrame) -> DataFrame:
         F.col("_l.timestamp").alias("ts"),
         decode_utf8(F.col("_l.value")).alias("payload"),
     )
-
-
-def drain_batches(records: DataFrame, limit: int = 500, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    """Batch plan for draining a backlog at most ``limit`` records per partition per
-    batch: a record of 0-based rank r in its partition goes to batch r div limit."""
-    ranked = rank_in_sequence(
-        records.select("partition", "offset"),
-        ["partition"],
-        "offset",
-        offset_bucket("offset", bucket_width),
-    )
-    per = ranked.groupBy(F.floor(F.col("rank") / F.lit(int(limit))).cast("long").alias("batch_id")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("partition").cast("int").alias("partitions"),
-    )
-    # The last batch is fixed by the largest partition: a cheap partial-aggregated
-    # count, evaluated once as a scalar subquery instead of re-running the ranking.
-    largest = records.groupBy("partition").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).scalar()
-    last = F.floor((largest - 1) / F.lit(int(limit))).cast("long")
-    return per.withColumn("last_batch", F.col("batch_id") == last)

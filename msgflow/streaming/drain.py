@@ -1,0 +1,46 @@
+"""Draining a backlog in rate-limited batches: at most ``limit`` records per partition
+per batch, in offset order.
+
+The plan is computed once, distributed: each record's rank inside its partition
+(bucketed, so a hot partition is never one task) gives its batch, ``rank div limit``.
+The planned records are written to shared storage partitioned by batch, which cuts
+the lineage and lets every batch be read by partition pruning.  The drain then hands
+batches to a sink in order; a marker per finished batch lets a restarted drain
+continue after the last finished batch, and a batch interrupted half-way is replayed
+with the same id, which idempotent sinks overwrite.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from msgflow.operators.sequence import DEFAULT_OFFSET_BUCKET, offset_bucket, rank_in_sequence
+from msgflow.sinks.keyed import list_numbered
+
+PLAN_COLUMN = "drain_batch"
+
+
+def plan_backlog(records: DataFrame, path: str, limit: int = 500, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> int:
+    """Write ``records`` (distinct, with ``partition`` and ``offset``) partitioned by
+    their drain batch under ``path``; returns the number of batches."""
+    ranked = rank_in_sequence(records, ["partition"], "offset", offset_bucket("offset", bucket_width), name="_rank")
+    planned = ranked.withColumn(PLAN_COLUMN, F.floor(F.col("_rank") / F.lit(int(limit))).cast("long")).drop("_rank")
+    planned.write.mode("errorifexists").partitionBy(PLAN_COLUMN).parquet(path)
+    last = records.groupBy("partition").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return 0 if not last else (int(last) - 1) // int(limit) + 1
+
+
+def drain(spark: SparkSession, plan_path: str, batches: int, sink: Callable[[DataFrame, int], None],
+          progress_path: str) -> None:
+    """Hand batches ``0..batches-1`` of a written plan to ``sink`` in order, skipping
+    batches already marked finished under ``progress_path``."""
+    done = set(list_numbered(spark, progress_path, "b", complete_only=True))
+    plan = spark.read.parquet(plan_path)
+    for b in range(batches):
+        if b in done:
+            continue
+        sink(plan.filter(F.col(PLAN_COLUMN) == b).drop(PLAN_COLUMN), b)
+        spark.createDataFrame([(b,)], "batch long").write.mode("overwrite").parquet(f"{progress_path}/b{b}")

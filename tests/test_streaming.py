@@ -197,3 +197,34 @@ def test_published_commits_resume_a_second_restart(spark, scratch):
     starts = {r.partition: (r.start_offset, r.reset_applied)
               for r in resume_positions(commits.read(spark), all_records, "g", "earliest").collect()}
     assert starts == {p: (o, False) for p, o in first.items()}
+
+
+def test_rate_limited_drain_caps_partitions_and_resumes(spark, scratch):
+    from msgflow.streaming.drain import drain, plan_backlog
+
+    rows = [_rec("t", p, o, o, "K", "{}") for p, n in ((0, 7), (1, 3), (2, 12)) for o in range(100, 100 + n)]
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
+    batches = plan_backlog(records, f"{scratch}/plan", limit=5)
+    assert batches == 3
+    seen = []
+
+    class Flaky:
+        fired = False
+
+        def __call__(self, batch, batch_id):
+            got = sorted((r.partition, r.offset) for r in batch.collect())
+            if batch_id == 1 and not self.fired:
+                self.fired = True
+                raise RuntimeError("lost during batch 1")
+            seen.append((batch_id, got))
+
+    sink = Flaky()
+    with pytest.raises(RuntimeError):
+        drain(spark, f"{scratch}/plan", batches, sink, f"{scratch}/progress")
+    drain(spark, f"{scratch}/plan", batches, sink, f"{scratch}/progress")
+    assert [b for b, _ in seen] == [0, 1, 2]
+    want = {0: [], 1: [], 2: []}
+    for p, n in ((0, 7), (1, 3), (2, 12)):
+        for i, o in enumerate(range(100, 100 + n)):
+            want[i // 5].append((p, o))
+    assert {b: got for b, got in seen} == {b: sorted(v) for b, v in want.items()}
