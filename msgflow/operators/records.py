@@ -11,6 +11,7 @@ from msgflow.functions.ids import bulk_action_line, stable_doc_id
 from msgflow.functions.jsonfn import envelope, payload_accepted, payload_reason, single_line
 from msgflow.functions.text import byte_length, decode_utf8, is_valid_utf8
 from msgflow.functions.timefmt import DEFAULT_ZONE, iso8601_zoned, millis_instant
+from msgflow.sources.records import decode_records
 
 DEFAULT_T0_MILLIS = 1611655182313
 DEFAULT_INDEX = "streaming"
@@ -25,14 +26,7 @@ def coordinates(records: DataFrame) -> DataFrame:
 
 def decoded(records: DataFrame) -> DataFrame:
     """Coordinates, time, and key and value as UTF-8 text."""
-    return records.select(
-        "topic",
-        F.col("partition").alias("partition_id"),
-        F.col("offset").alias("record_offset"),
-        F.col("timestamp").alias("ts"),
-        decode_utf8("key").alias("record_key"),
-        decode_utf8("value").alias("payload"),
-    )
+    return decode_records(records)
 
 
 def header_rows(records: DataFrame) -> DataFrame:

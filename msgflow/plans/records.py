@@ -30,8 +30,7 @@ def kafka_subscribe(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC)
     """Subscribe to one topic of the replayed log (as a stream) and list its records."""
     work = run_dir(spark, "kafka_subscribe")
     s = dedup_replayed(subscribe(record_stream(spark, root), topic), REPLAY_DEDUP_DELAY)
-    out = drain_stream(rec.coordinates(s), f"{work}/records", f"{work}/checkpoint")
-    return out.dropDuplicates(["partition_id", "record_offset"])
+    return drain_stream(rec.coordinates(s), f"{work}/records", f"{work}/checkpoint")
 
 
 def kafka_subscribe_topics(spark: SparkSession, root: str, topics=("trap.readings", "farm.alerts")) -> DataFrame:

@@ -40,13 +40,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and read it back: cuts lineage so later stages restart
-    from shared storage instead of recomputing after an executor loss."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` inside a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
