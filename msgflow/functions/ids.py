@@ -14,13 +14,15 @@ def stable_doc_id(topic="topic", partition="partition_id", offset="record_offset
     return F.concat_ws(":", _col(topic), _col(partition).cast("string"), _col(offset).cast("string"))
 
 
-def bulk_action_line(index: str, doc_id) -> Column:
-    """``{"index":{"_index":"<index>","_id":"<id>"}}`` for one bulk item.  Index names
-    and ids built by :func:`stable_doc_id` need no JSON escaping beyond what ``to_json``
-    applies."""
-    return F.to_json(
-        F.struct(F.struct(F.lit(index).alias("_index"), _col(doc_id).alias("_id")).alias("index"))
-    )
+def bulk_action_line(index: str, doc_id, doc_type: str | None = None) -> Column:
+    """``{"index":{"_index":"<index>","_id":"<id>"}}`` for one bulk item; ``doc_type``
+    adds a legacy mapping type (``"_type"``) for clusters that still use one.  Values
+    are JSON-escaped by ``to_json``."""
+    fields = [F.lit(index).alias("_index")]
+    if doc_type:
+        fields.append(F.lit(doc_type).alias("_type"))
+    fields.append(_col(doc_id).alias("_id"))
+    return F.to_json(F.struct(F.struct(*fields).alias("index")))
 
 
 def parse_doc_id(doc_id) -> Column:

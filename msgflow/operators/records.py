@@ -172,7 +172,7 @@ def doc_ids(records: DataFrame) -> DataFrame:
     return coordinates(records).withColumn("doc_id", stable_doc_id())
 
 
-def bulk_lines(docs: DataFrame, index: str = DEFAULT_INDEX) -> DataFrame:
+def bulk_lines(docs: DataFrame, index: str = DEFAULT_INDEX, doc_type: str | None = None) -> DataFrame:
     """Two bulk lines per accepted document: the action (line_no 0) and the document
     with CR and LF replaced by spaces (line_no 1)."""
     ok = docs.filter("accepted")
@@ -180,7 +180,7 @@ def bulk_lines(docs: DataFrame, index: str = DEFAULT_INDEX) -> DataFrame:
         "doc_id",
         F.explode(
             F.array(
-                F.struct(F.lit(0).alias("line_no"), bulk_action_line(index, "doc_id").alias("line")),
+                F.struct(F.lit(0).alias("line_no"), bulk_action_line(index, "doc_id", doc_type).alias("line")),
                 F.struct(F.lit(1).alias("line_no"), single_line("doc").alias("line")),
             )
         ).alias("l"),

@@ -204,3 +204,5 @@ def test_stable_ids_and_bulk_action(spark):
     assert row.id == "trap.readings:3:42"
     assert json.loads(row.a) == {"index": {"_index": "streaming", "_id": "trap.readings:3:42"}}
     assert (row.c.topic, row.c.partition_id, row.c.record_offset) == ("trap.readings", 3, 42)
+    typed = df.select(bulk_action_line("streaming", stable_doc_id(), "text")).first()[0]
+    assert typed == '{"index":{"_index":"streaming","_type":"text","_id":"trap.readings:3:42"}}'

@@ -112,7 +112,7 @@ def test_missing_index_without_auto_create_fails(spark, scratch):
         sink(_docs(spark), 0)
 
 
-def test_table_create_checks_and_refuses_existing(spark, scratch):
+def test_table_create_validates_and_refuses_existing(spark, scratch):
     target = ParquetTableTarget(f"{scratch}/t", id_column=None)
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "ID int, name string")
     target.create(rows, not_null=("ID",))
