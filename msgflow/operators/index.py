@@ -3,7 +3,6 @@ topic, migration of generated ids, and the frozen-stamp drift."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,29 +34,26 @@ def parse_stamp(text):
 
 
 def first_json_value(text):
-    """Text of the first JSON value at the start of each string (null when there is
-    none), computed in Arrow batches.  Used only for documents whose payload carried
-    extra fields after its value, so the value ends before the closing braces.  The
-    batch function is defined here so it ships to executors by value."""
-
-    def first_values(texts: pd.Series) -> pd.Series:
-        import json as _json
-
-        decoder = _json.JSONDecoder()
-
-        def one(t):
-            if t is None:
-                return None
-            s = t.lstrip(" \t\r\n")
-            try:
-                _, end = decoder.raw_decode(s)
-            except ValueError:
-                return None
-            return s[:end]
-
-        return texts.map(one)
-
-    return F.pandas_udf(first_values, "string")(text)
+    """Text of the first JSON value at the start of ``text`` (null when there is none).
+
+    A value can only end where the next character is ``,``, ``}``, white space or the
+    end of the text; the first such cut whose prefix is exactly one JSON value is the
+    value (a shorter prefix of an object, array or string never parses).  Used only
+    for documents whose payload carried extra fields after its value, so the work
+    stays on the JVM and touches only those rows."""
+    t = F.col(text) if isinstance(text, str) else text
+    n = F.length(t)
+
+    def is_end(i):
+        nxt = t.substr(i + 1, F.lit(1))
+        return (i == n) | nxt.isin(",", "}", " ", "\t", "\r", "\n")
+
+    def is_value(i):
+        return single_json_value(t.substr(F.lit(1), i)).isNotNull()
+
+    ends = F.filter(F.sequence(F.lit(1), n), lambda i: is_end(i) & is_value(i))
+    end = F.array_min(ends)
+    return F.when(end.isNotNull(), t.substr(F.lit(1), end))
 
 
 def data_value_text(doc):

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import datetime
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger("msgflow.preview")
+def _print(text: str) -> None:
+    print(text, flush=True)
 
 
 class BatchPreview:
-    """Print up to ``n`` values of each micro-batch, then ``...`` when more remain.
+    """Print up to ``n`` values of each micro-batch, then ``...`` when more remain, to
+    the driver's standard output (or to ``emit``, such as a logger method).
 
     Only ``n + 1`` rows ever reach the driver (``take``), never the whole batch.
     ``record`` receives (batch_id, batch_rows, shown_rows, has_more) for auditing;
@@ -24,7 +25,7 @@ class BatchPreview:
                  record: Callable[[int, int, int, bool], None] | None = None, count_rows: bool = True):
         self.n = n
         self.column = column
-        self.emit = emit or log.info
+        self.emit = emit or _print
         self.record = record
         self.count_rows = count_rows
 

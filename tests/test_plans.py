@@ -25,3 +25,10 @@ def test_topic_filter_and_pruning_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,trap.readings)]" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "headers" not in scan and "timestampType" not in scan and "key:" not in scan
+
+
+def test_index_readback_stays_on_the_jvm(spark):
+    from msgflow.plans.audits import index_readback_parse
+
+    plan = _plan(index_readback_parse(spark, f"{data_root()}/sf0.01"))
+    assert "EvalPython" not in plan and "Exchange" not in plan
