@@ -194,27 +194,21 @@ def topic_compaction(spark: SparkSession, root: str, topic: str = "trap.status")
 
 def rate_limited_batches(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, limit: int = 500) -> DataFrame:
     """Drain a topic's backlog at most ``limit`` records per partition per batch and
-    report each executed batch: records, contributing partitions, whether it was last."""
-    from msgflow.sinks.keyed import KeyedTable
+    report each executed batch: records, contributing partitions, whether it was last.
+    Each batch's figures come from one aggregation over that batch; the report holds
+    one small row per batch."""
     from msgflow.streaming.drain import drain, plan_backlog
 
     work = run_dir(spark, "rate_limited_batches")
-    records_ = distinct(spark, root, topic)
-    batches = plan_backlog(records_, f"{work}/plan", limit)
-    report = KeyedTable(f"{work}/report", ["batch_id"])
+    batches = plan_backlog(distinct(spark, root, topic), f"{work}/plan", limit)
+    report: list[tuple[int, int, int, bool]] = []
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        report.write(
-            batch.agg(
-                F.count(F.lit(1)).alias("records"), F.count_distinct("partition").cast("int").alias("partitions")
-            ).withColumn("batch_id", F.lit(int(batch_id)).cast("long")),
-            batch_id,
-        )
+        row = batch.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("partition").alias("p")).first()
+        report.append((int(batch_id), int(row.n), int(row.p), batch_id == batches - 1))
 
     drain(spark, f"{work}/plan", batches, count_batch, f"{work}/progress")
-    return report.read(spark).select(
-        "batch_id", "records", "partitions", (F.col("batch_id") == batches - 1).alias("last_batch")
-    )
+    return spark.createDataFrame(report, "batch_id bigint, records bigint, partitions int, last_batch boolean")
 
 
 def daily_trap_counts(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -6,7 +6,8 @@ The plan is computed once, distributed: each record's rank inside its partition
 The planned records are written to shared storage partitioned by batch, which cuts
 the lineage and lets every batch be read by partition pruning.  The drain then hands
 batches to a sink in order; a marker per finished batch lets a restarted drain
-continue after the last finished batch, and a batch interrupted half-way is replayed
+continue after the last finished batch (the marker is an empty folder, written
+after the sink returns), and a batch interrupted half-way is replayed
 with the same id, which idempotent sinks overwrite.
 """
 
@@ -37,10 +38,12 @@ def drain(spark: SparkSession, plan_path: str, batches: int, sink: Callable[[Dat
           progress_path: str) -> None:
     """Hand batches ``0..batches-1`` of a written plan to ``sink`` in order, skipping
     batches already marked finished under ``progress_path``."""
-    done = set(list_numbered(spark, progress_path, "b", complete_only=True))
+    done = set(list_numbered(spark, progress_path, "b", complete_only=False))
     plan = spark.read.parquet(plan_path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(progress_path).getFileSystem(spark._jsc.hadoopConfiguration())
     for b in range(batches):
         if b in done:
             continue
         sink(plan.filter(F.col(PLAN_COLUMN) == b).drop(PLAN_COLUMN), b)
-        spark.createDataFrame([(b,)], "batch long").write.mode("overwrite").parquet(f"{progress_path}/b{b}")
+        fs.mkdirs(hadoop_path(f"{progress_path}/b{b}"))
