@@ -142,9 +142,17 @@ def hot_key_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return profile.hot_keys(distinct(spark, root), k)
 
 
-def approx_heavy_keys(spark: SparkSession, root: str, support: float = 0.02) -> DataFrame:
-    """Keys carrying at least 2% of their topic's keyed records."""
-    return profile.heavy_keys(distinct(spark, root), support)
+def approx_heavy_keys(spark: SparkSession, root: str, support: float = 0.02, k: int = 1000) -> DataFrame:
+    """Keys carrying at least ``support`` of their topic's keyed records, found in one
+    pass over the replayed stream with a bounded Misra-Gries summary per topic."""
+    from msgflow.streaming.heavy import HeavyKeySummary
+    from msgflow.streaming.pipeline import run_to_end, start_stream
+
+    work = run_dir(spark, "approx_heavy_keys")
+    summary = HeavyKeySummary(f"{work}/summary", k)
+    stream = dedup_replayed(record_stream(spark, root), REPLAY_DEDUP_DELAY).select("topic", "partition", "offset", "key")
+    run_to_end(start_stream(stream, summary, f"{work}/checkpoint", "available_now"))
+    return summary.heavy(spark, support)
 
 
 def producer_retry_duplicates(spark: SparkSession, root: str) -> DataFrame:

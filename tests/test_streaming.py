@@ -228,3 +228,34 @@ def test_rate_limited_drain_caps_partitions_and_resumes(spark, scratch):
         for i, o in enumerate(range(100, 100 + n)):
             want[i // 5].append((p, o))
     assert {b: got for b, got in seen} == {b: sorted(v) for b, v in want.items()}
+
+
+def test_heavy_key_summary_bounds_over_batches(spark, scratch):
+    import random
+
+    from msgflow.streaming.heavy import HeavyKeySummary
+
+    rnd = random.Random(3)
+    keys = ["HOT"] * 30 + ["WARM"] * 12 + [f"K{i}" for i in range(60)]
+    slices, true, off = [], {}, 0
+    for s in range(4):
+        rows = []
+        for _ in range(120):
+            k = rnd.choice(keys)
+            rows.append(_rec("t", 0, off, off, k, "{}"))
+            true[k] = true.get(k, 0) + 1
+            off += 1
+        slices.append(rows)
+    _land(spark, f"{scratch}/in", slices)
+    k = 6
+    summary = HeavyKeySummary(f"{scratch}/hk", k=k, fan_out=4)
+    run_to_end(start_stream(_stream(spark, f"{scratch}/in"), summary, f"{scratch}/ck", "available_now"))
+    n = sum(true.values())
+    est = {r.record_key: r.est_records for r in summary.heavy(spark, support=0.0).collect()}
+    assert len(est) <= k
+    for key, e in est.items():
+        assert true[key] - n / (k + 1) <= e <= true[key]
+    got = {r.record_key: r for r in summary.heavy(spark, support=0.2).collect()}
+    assert all(true[key] >= 0.2 * n - n / (k + 1) for key in got)
+    assert {key for key, c in true.items() if c >= 0.2 * n} <= set(got)
+    assert all(r.topic_records == n for r in got.values())
