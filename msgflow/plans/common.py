@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from msgflow.sources.records import RECORD_SCHEMA, distinct_records, replay_stream, subscribe
 from msgflow.workspace import load, new_run_dir
@@ -57,3 +60,12 @@ def drain_stream(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     if q.exception() is not None:
         raise q.exception()
     return stream.sparkSession.read.parquet(path)
+
+
+def instant_literal(text: str):
+    """A timestamp literal for an ISO-8601 instant such as ``2025-03-27T00:00:00Z``."""
+    t = datetime.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=datetime.timezone.utc)
+    micros = (t - datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)) // datetime.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(int(micros)).cast("long"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.operators.records import DEFAULT_INDEX, DEFAULT_T0_MILLIS, documents
-from msgflow.plans.common import distinct, record_stream, records, run_dir
-from msgflow.plans.records import DEFAULT_START_INSTANT, DEFAULT_TOPIC, REPLAY_DEDUP_DELAY, _instant
+from msgflow.plans.common import distinct, instant_literal, record_stream, records, run_dir
+from msgflow.plans.records import DEFAULT_START_INSTANT, DEFAULT_TOPIC, REPLAY_DEDUP_DELAY
 from msgflow.sinks.files import DocumentFileSink
 from msgflow.sinks.keyed import KeyedTable
 from msgflow.sinks.preview import BatchPreview
@@ -62,7 +62,7 @@ def run_ingest(
     ``batch_records`` is the same log as a bounded DataFrame, used once to resolve
     ``latest`` start offsets.  Returns (query, index backend)."""
     backend = DirectoryIndex(f"{work}/index")
-    starts = resolve_start_offsets(spark, batch_records, topic, start, _instant(instant), work)
+    starts = resolve_start_offsets(spark, batch_records, topic, start, instant_literal(instant), work)
     sinks = [SearchIndexSink(backend, index, on_invalid=on_invalid), *extra_sinks]
     query = ingest_stream(
         stream, topic, sinks, f"{work}/checkpoint", starts, t0_millis, trigger=trigger, dedup_delay=dedup_delay,

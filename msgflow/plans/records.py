@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.operators import consumers, devices as dev, profile, records as rec
 from msgflow.operators.records import DEFAULT_INDEX, DEFAULT_T0_MILLIS
-from msgflow.plans.common import distinct, drain_stream, record_stream, records, run_dir, table, write_table
+from msgflow.plans.common import (
+    distinct,
+    drain_stream,
+    instant_literal,
+    record_stream,
+    records,
+    run_dir,
+    table,
+    write_table,
+)
 from msgflow.sources.records import subscribe
 from msgflow.streaming.pipeline import dedup_replayed
 
@@ -18,11 +25,6 @@ DEFAULT_START_INSTANT = "2025-03-27T00:00:00Z"
 REPLAY_DEDUP_DELAY = "4 days"
 
 
-def _instant(text: str):
-    t = datetime.datetime.fromisoformat(text.replace("Z", "+00:00"))
-    return F.timestamp_micros(F.lit(int(t.timestamp() * 1_000_000)).cast("long"))
-
-
 # -- sources ---------------------------------------------------------------------
 
 
@@ -42,7 +44,7 @@ def kafka_start_offsets(spark: SparkSession, root: str, topic: str = DEFAULT_TOP
                         instant: str = DEFAULT_START_INSTANT) -> DataFrame:
     """Records a reader starting at ``earliest`` or ``latest`` (at ``instant``) sees."""
     r = distinct(spark, root, topic)
-    return consumers.from_start(r, start, _instant(instant)).select(
+    return consumers.from_start(r, start, instant_literal(instant)).select(
         "topic",
         F.col("partition").alias("partition_id"),
         F.col("offset").alias("record_offset"),
