@@ -12,8 +12,10 @@ from msgflow.functions.text import decode_utf8
 
 STAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
-# A JSON string literal, or a run of JSON white space outside strings.
-_STRING_OR_SPACE = r'("(?:[^"\\]|\\.)*")|[ \t\r\n]+'
+# A JSON string literal, or a run of JSON white space outside strings.  Possessive
+# quantifiers keep the regex engine from recursing per character, so strings of any
+# length are safe.
+_STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|[ \t\r\n]++'
 
 
 def minify(text):

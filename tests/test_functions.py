@@ -206,3 +206,10 @@ def test_stable_ids_and_bulk_action(spark):
     assert (row.c.topic, row.c.partition_id, row.c.record_offset) == ("trap.readings", 3, 42)
     typed = df.select(bulk_action_line("streaming", stable_doc_id(), "text")).first()[0]
     assert typed == '{"index":{"_index":"streaming","_type":"text","_id":"trap.readings:3:42"}}'
+
+
+def test_minify_handles_very_long_strings(spark):
+    # A made-up payload with a 200 KB string, as a capture message can carry.
+    big = '{"img": "' + ('ab\\"c d' * 30000) + '", "k" : 1}'
+    out = spark.createDataFrame([(big,)], "t string").select(minify("t")).first()[0]
+    assert out == big.replace('", "k" : 1}', '","k":1}').replace('{"img": "', '{"img":"')
