@@ -121,25 +121,27 @@ class QuarantineSink:
 def validated_ingest_with_quarantine(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC,
                                      t0_millis: int = DEFAULT_T0_MILLIS, index: str = DEFAULT_INDEX) -> DataFrame:
     """Ingest with validation: accepted payloads to the index, rejected ones to a
-    quarantine table; returns both outcomes read back from where they were written."""
+    quarantine table with the reason.  Returns each distinct record's outcome, from
+    the same documents the two sinks received."""
     work = run_dir(spark, "validated_ingest_with_quarantine")
     backend = DirectoryIndex(f"{work}/index")
     quarantine = QuarantineSink(f"{work}/quarantine")
-    docs = documents(subscribe(records(spark, root), topic), t0_millis).persist()
+    docs = documents(subscribe(records(spark, root), topic), t0_millis)
+    outcomes = docs.select(
+        "doc_id",
+        F.when(F.col("accepted"), "indexed").otherwise("quarantined").alias("outcome"),
+        "reason",
+        "payload",
+    ).dropDuplicates(["doc_id"])
+    result = f"{work}/outcomes"
+    docs = docs.persist()
     try:
         SearchIndexSink(backend, index)(docs, 0)
         quarantine(docs, 0)
+        outcomes.write.parquet(result)
     finally:
         docs.unpersist()
-    payloads = distinct(spark, root, topic).select(
-        F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("doc_id"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
-    )
-    indexed = backend.read(spark, index).select("doc_id").join(payloads, "doc_id").select(
-        "doc_id", F.lit("indexed").alias("outcome"), F.lit(None).cast("string").alias("reason"), "payload"
-    )
-    held = quarantine.read(spark).select("doc_id", F.lit("quarantined").alias("outcome"), "reason", "payload")
-    return indexed.unionByName(held)
+    return spark.read.parquet(result)
 
 
 def search_index_sink(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, index: str = DEFAULT_INDEX,
