@@ -156,3 +156,15 @@ def test_keyed_table_snapshots_keep_reads_bounded(spark, scratch):
     assert got == want
     assert sorted(os.listdir(f"{scratch}/kt/snapshots")) == ["e0", "e1", "e2"]
     assert sorted(os.listdir(f"{scratch}/kt/batches/e3")) == ["b6"]
+
+
+def test_document_files_replayed_batch_overwrites_its_folder(spark, scratch):
+    from msgflow.sinks.files import DocumentFileSink
+
+    sink = DocumentFileSink(f"{scratch}/docs")
+    batch0 = spark.createDataFrame([("a\nb",), ("c",)], "doc string")
+    sink(batch0, 0)
+    sink(batch0, 0)
+    sink(spark.createDataFrame([("d\r\n",)], "doc string"), 1)
+    lines = sorted(r.line for r in sink.read(spark).collect())
+    assert lines == ["a b", "c", "d  "]
