@@ -20,6 +20,7 @@ from msgflow.streaming.pipeline import (
     dedup_replayed,
     ingest_stream,
     resolve_start_offsets,
+    run_for,
     run_to_end,
     start_stream,
 )
@@ -187,10 +188,11 @@ def batch_preview(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, n:
 
 
 def microbatch_trigger(spark: SparkSession, root: str, interval: str | None = "available_now",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process the replayed log in micro-batches and report records per batch.  With
-    an interval (``"1 second"``) the job runs until stopped; ``available_now`` drains
-    the backlog and ends."""
+                       max_files_per_trigger: int | None = None, run_seconds: float | None = None) -> DataFrame:
+    """Process the replayed log in micro-batches and report records per batch.
+    ``available_now`` drains the backlog and ends by itself; with an interval
+    (``"1 second"``) the job triggers on that schedule and is stopped cleanly after
+    ``run_seconds`` (without it, it runs until stopped from elsewhere)."""
     work = run_dir(spark, "microbatch_trigger")
     counts = KeyedTable(f"{work}/batches", ["batch_id"])
 
@@ -198,7 +200,11 @@ def microbatch_trigger(spark: SparkSession, root: str, interval: str | None = "a
         counts.write(batch.agg(F.count(F.lit(1)).alias("records")).withColumn("batch_id", F.lit(int(batch_id)).cast("long")), batch_id)
 
     stream = dedup_replayed(record_stream(spark, root, max_files_per_trigger), REPLAY_DEDUP_DELAY)
-    run_to_end(start_stream(stream.select("topic", "partition", "offset"), count_batch, f"{work}/checkpoint", interval))
+    query = start_stream(stream.select("topic", "partition", "offset"), count_batch, f"{work}/checkpoint", interval)
+    if interval not in (None, "available_now", "once") and run_seconds is not None:
+        run_for(query, run_seconds)
+    else:
+        run_to_end(query)
     return counts.read(spark).select("batch_id", "records")
 
 

@@ -135,6 +135,16 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> S
     return query
 
 
+def run_for(query: StreamingQuery, seconds: float) -> StreamingQuery:
+    """Let an interval-triggered query run for ``seconds``, then stop it cleanly;
+    re-raise its failure if it failed meanwhile."""
+    query.awaitTermination(seconds)
+    if query.exception() is not None:
+        raise query.exception()
+    query.stop()
+    return query
+
+
 def ingest_stream(
     stream: DataFrame,
     topic: str,

@@ -212,3 +212,10 @@ def test_index_coverage_by_day(spark, ds):
         d[1] += (r["partition"], r["offset"]) not in missing
     got = {r.day: (r.records, r.indexed, r.coverage) for r in audits.index_coverage_by_day(spark, _root(ds)).collect()}
     assert got == {d: (n, k, k / n) for d, (n, k) in per.items()}
+
+
+def test_interval_trigger_stops_cleanly(spark):
+    n_all = len(brute.distinct_records(_root("odd")))
+    out = ingest.microbatch_trigger(spark, _root("odd"), interval="1 second", run_seconds=20).collect()
+    assert sum(r.records for r in out) == n_all
+    assert sorted(r.batch_id for r in out) == list(range(len(out)))

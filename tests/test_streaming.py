@@ -259,3 +259,13 @@ def test_heavy_key_summary_bounds_over_batches(spark, scratch):
     assert all(true[key] >= 0.2 * n - n / (k + 1) for key in got)
     assert {key for key, c in true.items() if c >= 0.2 * n} <= set(got)
     assert all(r.topic_records == n for r in got.values())
+
+
+def test_record_time_stamp_mode(spark):
+    from tests.brute import envelope, iso_text
+
+    rows = made_up_log()[0]
+    docs = documents(spark.createDataFrame(rows, RECORD_SCHEMA), mode="record").collect()
+    want = {f"{t}:{p}:{o}": envelope(None if v is None else v.decode(), iso_text(ts))
+            for k, v, t, p, o, ts, *_ in rows}
+    assert {d.doc_id: d.doc for d in docs} == want
