@@ -435,3 +435,26 @@ WITH r AS (SELECT DISTINCT "partition" AS p, "offset" AS o FROM topic_records WH
 SELECT 'trap.readings' AS topic, r.p AS partition_id, r.o AS record_offset, s.start_offset, s.reset_applied
 FROM r JOIN s USING (p) WHERE r.o >= s.start_offset
 """
+
+_CET_TEXT = """
+       strftime(loc, '%Y-%m-%dT%H:%M:%S.%g')
+       || CASE WHEN m = 0 THEN 'Z'
+               ELSE (CASE WHEN m < 0 THEN '-' ELSE '+' END)
+                    || lpad(CAST(abs(m) // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(abs(m) % 60 AS VARCHAR), 2, '0')
+          END"""
+
+ISO8601_ZONED_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM topic_records),
+     z AS (SELECT *, timezone('CET', ts) AS loc, timezone('UTC', ts) AS utc FROM r),
+     o AS (SELECT *, CAST(date_diff('minute', utc, loc) AS INTEGER) AS m FROM z)
+SELECT topic, "partition" AS partition_id, "offset" AS record_offset, ts,""" + _CET_TEXT + """ AS text
+FROM o
+"""
+
+RECORD_TIME_STAMP_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp" AS ts FROM topic_records WHERE topic = 'trap.readings'),
+     z AS (SELECT *, timezone('CET', ts) AS loc, timezone('UTC', ts) AS utc FROM r),
+     o AS (SELECT *, CAST(date_diff('minute', utc, loc) AS INTEGER) AS m FROM z)
+SELECT "partition" AS partition_id, "offset" AS record_offset,""" + _CET_TEXT + """ AS stamp_text
+FROM o
+"""

@@ -13,6 +13,8 @@ CASES = {
     "kafka_start_offsets": (records.kafka_start_offsets, records.KAFKA_START_OFFSETS_SQL),
     "stable_doc_id": (records.stable_doc_id, records.STABLE_DOC_ID_SQL),
     "ingest_stamp": (records.ingest_stamp, records.INGEST_STAMP_SQL),
+    "iso8601_zoned": (records.iso8601_zoned, records.ISO8601_ZONED_SQL),
+    "record_time_stamp": (records.record_time_stamp, records.RECORD_TIME_STAMP_SQL),
     "topic_partition_stats": (records.topic_partition_stats, records.TOPIC_PARTITION_STATS_SQL),
     "offset_gap_report": (records.offset_gap_report, records.OFFSET_GAP_REPORT_SQL),
     "late_record_report": (records.late_record_report, records.LATE_RECORD_REPORT_SQL),
