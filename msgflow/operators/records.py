@@ -117,29 +117,43 @@ def stamp_text(mode: str = "job_start", t0_millis: int = DEFAULT_T0_MILLIS, zone
     raise ValueError(f"unknown stamp mode: {mode}")
 
 
-def documents(
-    records: DataFrame,
+def document_columns(
     t0_millis: int = DEFAULT_T0_MILLIS,
     zone: str = DEFAULT_ZONE,
     mode: str = "job_start",
     batch_start=None,
-) -> DataFrame:
-    """The indexed document of every record with its id and validation outcome:
-    topic, partition_id, record_offset, doc_id, payload, accepted, reason, doc.
-    One projection: the payload is decoded and parsed once per row (shared by
-    ``accepted`` and ``reason`` through subexpression elimination)."""
+    stamp=None,
+) -> list:
+    """The projection that turns records into documents, as a list of Columns that
+    can be built once and applied to every micro-batch.  ``stamp`` overrides the stamp
+    text column (for example a literal computed once for the run)."""
     payload = decode_utf8("value")
     accepted = payload_accepted(payload)
-    return records.select(
-        "topic",
+    stamp_col = stamp if stamp is not None else stamp_text(mode, t0_millis, zone, batch_start)
+    return [
+        F.col("topic"),
         F.col("partition").alias("partition_id"),
         F.col("offset").alias("record_offset"),
         payload.alias("payload"),
         stable_doc_id("topic", "partition", "offset").alias("doc_id"),
         accepted.alias("accepted"),
         payload_reason(payload, accepted).alias("reason"),
-        envelope(stamp_text(mode, t0_millis, zone, batch_start), payload).alias("doc"),
-    )
+        envelope(stamp_col, payload).alias("doc"),
+    ]
+
+
+def documents(
+    records: DataFrame,
+    t0_millis: int = DEFAULT_T0_MILLIS,
+    zone: str = DEFAULT_ZONE,
+    mode: str = "job_start",
+    batch_start=None,
+) -> DataFrame:
+    """The indexed document of every record with its id and validation outcome:
+    topic, partition_id, record_offset, doc_id, payload, accepted, reason, doc.
+    One projection: the payload is decoded and parsed once per row (shared by
+    ``accepted`` and ``reason`` through subexpression elimination)."""
+    return records.select(*document_columns(t0_millis, zone, mode, batch_start))
 
 
 def envelopes(records: DataFrame, t0_millis: int = DEFAULT_T0_MILLIS, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from msgflow.operators.records import DEFAULT_T0_MILLIS, documents
+from msgflow.operators.records import DEFAULT_T0_MILLIS, document_columns, stamp_text
 from msgflow.functions.timefmt import DEFAULT_ZONE
 from msgflow.sources.records import RECORD_KEY, subscribe
 
@@ -77,8 +77,9 @@ class IngestBatch:
     and fan them out to the sinks in order.
 
     The preview reads only the first values of the batch (``take``), straight from the
-    batch.  Documents are persisted only when several sinks read them, so a batch is
-    fetched from the source once per output at most once."""
+    batch.  Documents are persisted only when several sinks read them.  The document
+    projection is built once per job and reused for every batch; with the job-start
+    stamp its text is evaluated once and carried as a literal."""
 
     def __init__(self, sinks: Sequence[Sink], t0_millis: int = DEFAULT_T0_MILLIS, zone: str = DEFAULT_ZONE,
                  mode: str = "job_start", preview: Sink | None = None):
@@ -87,12 +88,27 @@ class IngestBatch:
         self.t0_millis = t0_millis
         self.zone = zone
         self.mode = mode
+        self._columns = None
+        self._preview_column = None
+
+    def _projection(self, spark, batch_start):
+        if self.mode == "batch":
+            return document_columns(self.t0_millis, self.zone, "batch", batch_start)
+        if self._columns is None:
+            stamp = None
+            if self.mode == "job_start":
+                text = spark.range(1).select(stamp_text("job_start", self.t0_millis, self.zone)).first()[0]
+                stamp = F.lit(text)
+            self._columns = document_columns(self.t0_millis, self.zone, self.mode, stamp=stamp)
+        return self._columns
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.preview is not None:
-            self.preview(batch.select(F.make_valid_utf8(F.col("value").cast("string")).alias("payload")), batch_id)
+            if self._preview_column is None:
+                self._preview_column = F.make_valid_utf8(F.col("value").cast("string")).alias("payload")
+            self.preview(batch.select(self._preview_column), batch_id)
         batch_start = int(time.time() * 1000) if self.mode == "batch" else None
-        docs = documents(batch, self.t0_millis, self.zone, self.mode, batch_start)
+        docs = batch.select(*self._projection(batch.sparkSession, batch_start))
         if self.mode == "batch":
             docs = docs.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         shared = len(self.sinks) > 1
