@@ -33,10 +33,12 @@ def record_stream(spark: SparkSession, root: str, max_files_per_trigger: int | N
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Input table ``name`` from the tables folder."""
     return load(spark, root, name)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of job ``name`` under the session's checkpoint folder."""
     return new_run_dir(spark, name)
 
 

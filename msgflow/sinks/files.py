@@ -8,6 +8,7 @@ from msgflow.functions.jsonfn import single_line
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's files."""
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 

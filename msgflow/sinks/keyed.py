@@ -43,6 +43,9 @@ def list_numbered(spark: SparkSession, folder: str, prefix: str, complete_only:
 
 
 class KeyedTable:
+    """Upsert table keyed by ``keys``; the winner per key has the greatest ``order``
+    (default: the newest batch).  Callable as a ``foreachBatch`` writer."""
+
     def __init__(self, root: str, keys: Sequence[str], order: Sequence[str] | None = None,
                  compact_every: int = 500):
         self.root = root.rstrip("/")
