@@ -13,6 +13,7 @@ from msgflow.plans.records import DEFAULT_START_INSTANT, DEFAULT_TOPIC, REPLAY_D
 from msgflow.sinks.files import DocumentFileSink
 from msgflow.sinks.keyed import KeyedTable
 from msgflow.sinks.preview import BatchPreview
+from msgflow.sinks.quarantine import QuarantineSink
 from msgflow.sinks.search import DirectoryIndex, SearchIndexSink
 from msgflow.sources.records import subscribe
 from msgflow.streaming.aggregations import hourly_topic_counts
@@ -106,19 +107,6 @@ def backfill_topic_to_index(spark: SparkSession, root: str, topic: str = DEFAULT
     return backend.read(spark, index).select("doc_id", "doc")
 
 
-class QuarantineSink:
-    """Rejected records with the reason, keyed by document id."""
-
-    def __init__(self, root: str):
-        self.table = KeyedTable(root, ["doc_id"])
-
-    def __call__(self, docs: DataFrame, batch_id: int) -> None:
-        self.table.write(docs.filter(~F.col("accepted")).select("doc_id", "reason", "payload"), batch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark).select("doc_id", "reason", "payload")
-
-
 def validated_ingest_with_quarantine(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC,
                                      t0_millis: int = DEFAULT_T0_MILLIS, index: str = DEFAULT_INDEX) -> DataFrame:
     """Ingest with validation: accepted payloads to the index, rejected ones to a

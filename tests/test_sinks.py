@@ -168,3 +168,16 @@ def test_document_files_replayed_batch_overwrites_its_folder(spark, scratch):
     sink(spark.createDataFrame([("d\r\n",)], "doc string"), 1)
     lines = sorted(r.line for r in sink.read(spark).collect())
     assert lines == ["a b", "c", "d  "]
+
+
+def test_rejected_items_are_kept_per_id(spark, scratch):
+    from msgflow.sinks.quarantine import RejectedItems
+
+    rejected = RejectedItems(f"{scratch}/rejected")
+    sink = SearchIndexSink(BulkHttpIndex(sender_factory=flaky_cluster(), backoff_seconds=0.0,
+                                         admin=lambda method, index: 200), on_responses=rejected)
+    sink(_docs(spark), 0)
+    sink(_docs(spark), 0)
+    rows = rejected.read(spark).collect()
+    assert sorted(r.doc_id for r in rows) == ["t:0:17", "t:0:7"]
+    assert {(r.status, r.error_type) for r in rows} == {(400, "mapper_parsing_exception")}
