@@ -28,3 +28,17 @@ def hourly_topic_counts(stream: DataFrame, lateness: str = "4 days", dedup: bool
             F.size("_keys").cast("long").alias("distinct_keys"),
         )
     )
+
+
+def hourly_distinct_keys(stream: DataFrame, lateness: str = "4 days", rsd: float = 0.02, dedup: bool = True) -> DataFrame:
+    """Per topic and UTC hour of event time: a HyperLogLog++ estimate of distinct keys
+    and the exact record count, kept current from the stream (run in update mode).
+    The sketch state per window has a fixed size, whatever the number of devices."""
+    s = stream.withWatermark("timestamp", lateness)
+    if dedup:
+        s = s.dropDuplicatesWithinWatermark(RECORD_KEY)
+    return (
+        s.groupBy("topic", F.window("timestamp", "1 hour"))
+        .agg(F.approx_count_distinct("key", rsd).alias("approx_keys"), F.count(F.lit(1)).alias("records"))
+        .select("topic", F.col("window.start").alias("hour_start"), "approx_keys", "records")
+    )

@@ -269,3 +269,24 @@ def test_record_time_stamp_mode(spark):
     want = {f"{t}:{p}:{o}": envelope(None if v is None else v.decode(), iso_text(ts))
             for k, v, t, p, o, ts, *_ in rows}
     assert {d.doc_id: d.doc for d in docs} == want
+
+
+def test_hourly_distinct_keys_over_batches(spark, scratch):
+    from msgflow.sinks.keyed import KeyedTable
+    from msgflow.streaming.aggregations import hourly_distinct_keys
+
+    log = made_up_log()
+    _land(spark, f"{scratch}/in", log)
+    out = KeyedTable(f"{scratch}/h", ["topic", "hour_start"])
+    run_to_end(start_stream(hourly_distinct_keys(_stream(spark, f"{scratch}/in")), out, f"{scratch}/ck",
+                            "available_now", output_mode="update"))
+    seen = {}
+    for rows in log:
+        for k, v, t, p, o, ts, *_ in rows:
+            seen[(t, p, o)] = (t, ts.hour, k)
+    want = {}
+    for t, h, k in seen.values():
+        n, keys = want.get((t, h), (0, set()))
+        want[(t, h)] = (n + 1, keys | ({k} if k is not None else set()))
+    got = {(r.topic, r.hour_start.hour): (r.records, r.approx_keys) for r in out.read(spark).collect()}
+    assert got == {key: (n, len(keys)) for key, (n, keys) in want.items()}
