@@ -38,6 +38,8 @@ def drain(spark: SparkSession, plan_path: str, batches: int, sink: Callable[[Dat
           progress_path: str) -> None:
     """Hand batches ``0..batches-1`` of a written plan to ``sink`` in order, skipping
     batches already marked finished under ``progress_path``."""
+    if batches <= 0:
+        return
     done = set(list_numbered(spark, progress_path, "b", complete_only=False))
     plan = spark.read.parquet(plan_path)
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path

@@ -219,3 +219,10 @@ def test_interval_trigger_stops_cleanly(spark):
     out = ingest.microbatch_trigger(spark, _root("odd"), interval="1 second", run_seconds=20).collect()
     assert sum(r.records for r in out) == n_all
     assert sorted(r.batch_id for r in out) == list(range(len(out)))
+
+
+def test_unknown_topic_gives_no_rows(spark):
+    root = _root("odd")
+    for job in (records.rate_limited_batches, records.kafka_subscribe, ingest.stream_ingest_to_index,
+                ingest.backfill_topic_to_index, ingest.device_status_upsert):
+        assert job(spark, root, topic="no.such.topic").count() == 0, job.__name__
