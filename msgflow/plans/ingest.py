@@ -182,7 +182,7 @@ def microbatch_trigger(spark: SparkSession, root: str, interval: str | None = "a
     (``"1 second"``) the job triggers on that schedule and is stopped cleanly after
     ``run_seconds`` (without it, it runs until stopped from elsewhere)."""
     work = run_dir(spark, "microbatch_trigger")
-    counts = KeyedTable(f"{work}/batches", ["batch_id"])
+    counts = KeyedTable(f"{work}/batches", ["batch_id"], schema="records bigint, batch_id bigint")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         counts.write(batch.agg(F.count(F.lit(1)).alias("records")).withColumn("batch_id", F.lit(int(batch_id)).cast("long")), batch_id)
@@ -215,7 +215,8 @@ def event_time_window_counts(spark: SparkSession, root: str, lateness: str = "4
     """Hourly event-time counts per topic from the stream, kept current in a keyed
     table as each batch updates them."""
     work = run_dir(spark, "event_time_window_counts")
-    out = KeyedTable(f"{work}/windows", ["topic", "window_start"])
+    out = KeyedTable(f"{work}/windows", ["topic", "window_start"],
+                     schema="topic string, window_start timestamp, window_end timestamp, records bigint, distinct_keys bigint")
     agg = hourly_topic_counts(record_stream(spark, root, max_files_per_trigger), lateness)
     run_to_end(start_stream(agg, out, f"{work}/checkpoint", "available_now", output_mode="update"))
     return out.read(spark).select("topic", "window_start", "window_end", "records", "distinct_keys")

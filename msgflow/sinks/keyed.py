@@ -44,10 +44,12 @@ def list_numbered(spark: SparkSession, folder: str, prefix: str, complete_only:
 
 class KeyedTable:
     """Upsert table keyed by ``keys``; the winner per key has the greatest ``order``
-    (default: the newest batch).  Callable as a ``foreachBatch`` writer."""
+    (default: the newest batch).  Callable as a ``foreachBatch`` writer.  ``schema``
+    (DDL of the written columns) lets a table that no batch wrote read as empty."""
 
     def __init__(self, root: str, keys: Sequence[str], order: Sequence[str] | None = None,
-                 compact_every: int = 500):
+                 compact_every: int = 500, schema: str | None = None):
+        self.schema = schema
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order) if order else [BATCH]
@@ -98,5 +100,7 @@ class KeyedTable:
         """Current rows: one per key, with the batch that wrote it as ``_batch``."""
         raw = self._raw(spark)
         if raw is None:
-            raise FileNotFoundError(f"no batches written under {self.root}")
+            if self.schema is None:
+                raise FileNotFoundError(f"no batches written under {self.root}")
+            return spark.createDataFrame([], f"{self.schema}, {BATCH} bigint")
         return self._resolve(raw)

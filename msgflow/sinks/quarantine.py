@@ -15,7 +15,7 @@ class QuarantineSink:
     a repeated record leaves one row."""
 
     def __init__(self, root: str):
-        self.table = KeyedTable(root, ["doc_id"])
+        self.table = KeyedTable(root, ["doc_id"], schema="doc_id string, reason string, payload string")
 
     def __call__(self, docs: DataFrame, batch_id: int) -> None:
         self.table.write(docs.filter(~F.col("accepted")).select("doc_id", "reason", "payload"), batch_id)
@@ -29,7 +29,8 @@ class RejectedItems:
     attempt failed (status, error type and reason) per batch, keyed by id."""
 
     def __init__(self, root: str):
-        self.table = KeyedTable(root, ["doc_id"])
+        self.table = KeyedTable(root, ["doc_id"],
+                                schema="doc_id string, status int, error_type string, error_reason string")
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
         from msgflow.sinks.search import rejected_items

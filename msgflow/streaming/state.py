@@ -43,7 +43,8 @@ class DeviceStateMerge:
     the state table, where an older update never replaces a newer one."""
 
     def __init__(self, table_root: str):
-        self.table = KeyedTable(table_root, ["record_key"], STATE_ORDER)
+        self.table = KeyedTable(table_root, ["record_key"], STATE_ORDER,
+                                schema="record_key string, state string, ts timestamp, partition_id int, record_offset bigint")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(latest_per_key(status_updates(batch)), batch_id)

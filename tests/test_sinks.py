@@ -181,3 +181,11 @@ def test_rejected_items_are_kept_per_id(spark, scratch):
     rows = rejected.read(spark).collect()
     assert sorted(r.doc_id for r in rows) == ["t:0:17", "t:0:7"]
     assert {(r.status, r.error_type) for r in rows} == {(400, "mapper_parsing_exception")}
+
+
+def test_unwritten_tables_read_empty(spark, scratch):
+    from msgflow.sinks.keyed import KeyedTable
+
+    assert DirectoryIndex(f"{scratch}/none").read(spark, "streaming").count() == 0
+    with pytest.raises(FileNotFoundError):
+        KeyedTable(f"{scratch}/bare", ["k"]).read(spark)
