@@ -1,10 +1,12 @@
 """The ingest job: records -> decode -> stamp -> envelope -> sinks, one micro-batch at a
 time.
 
-The record stream is declared once; each micro-batch is handed to ``foreachBatch``,
-persisted so every sink reads it once, written to the sinks in order (preview first,
-then the index and any others), and released.  The same batch function runs on a
-bounded DataFrame for backfills, so live streams and backfills share every transform.
+The record stream is declared once; each micro-batch is handed to ``foreachBatch``:
+the preview takes the first values straight from the batch, then the documents are
+built with a projection prepared once per job and written to the sinks in order (the
+index and any others; persisted only when several sinks read them).  The same
+projection runs on a bounded DataFrame for backfills, so live streams and backfills
+share every transform.
 
 Progress lives in the checkpoint: a restarted query continues after the last
 committed batch, and a batch that failed half-way is replayed with the same batch id,
@@ -55,7 +57,9 @@ def resolve_start_offsets(spark: SparkSession, records: DataFrame, topic: str, s
 
 
 def admitted(stream: DataFrame, starts: DataFrame | None) -> DataFrame:
-    """Records at or after their partition's start offset."""
+    """Records at or after their partition's start offset.  The start table has one
+    row per partition of the topic, so broadcasting it is bounded by the topic's
+    partition count, not by the data."""
     if starts is None:
         return stream
     return stream.join(F.broadcast(starts), "partition").filter(F.col("offset") >= F.col("start_offset")).drop(
