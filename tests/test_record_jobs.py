@@ -291,3 +291,23 @@ def test_index_audits(spark, ds):
     got = {r.doc_id: (r.candidates, r.new_doc_id, r.status)
            for r in audits.index_reindex_with_stable_ids(spark, _root(ds)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_exact_heavy_keys(spark, ds):
+    from msgflow.operators.profile import heavy_keys
+    from msgflow.plans.common import distinct
+
+    keyed = collections.defaultdict(collections.Counter)
+    for r in brute.distinct_records(_root(ds)):
+        if r["key"] is not None:
+            keyed[r["topic"]][bytes(r["key"])] += 1
+    want = {}
+    for topic, c in keyed.items():
+        n = sum(c.values())
+        for k, cnt in c.items():
+            if cnt >= 0.02 * n:
+                want[(topic, brute.dec(k))] = (cnt, n)
+    got = {(r.topic, r.record_key): (r.est_records, r.topic_records)
+           for r in heavy_keys(distinct(spark, _root(ds))).collect()}
+    assert got == want
