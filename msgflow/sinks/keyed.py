@@ -8,7 +8,10 @@ on how input was split into batches.
 Batches are grouped into epochs of ``compact_every`` batches.  When an epoch's last
 batch is written, the table as of that batch is written as a snapshot, so a read
 touches one snapshot plus the batches of the open epoch, however long the stream has
-run.  Where a table format with MERGE is available it can replace this class.
+run.  A snapshot rewrites the whole table, so its cost grows with the table: right
+for state tables bounded by the number of devices or windows, and for dry-run
+indexes; a production index lives in the search cluster, and large upsert tables
+belong in a table format with MERGE, which can replace this class.
 """
 
 from __future__ import annotations
