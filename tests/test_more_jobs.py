@@ -226,3 +226,14 @@ def test_unknown_topic_gives_no_rows(spark):
     for job in (records.rate_limited_batches, records.kafka_subscribe, ingest.stream_ingest_to_index,
                 ingest.backfill_topic_to_index, ingest.device_status_upsert):
         assert job(spark, root, topic="no.such.topic").count() == 0, job.__name__
+
+
+def test_kafka_reader_needs_only_the_connector(spark):
+    from pyspark.errors import AnalysisException
+
+    from msgflow.sources.kafka import kafka_batch, kafka_stream
+
+    opts = kafka_options("broker:9092", "trap.readings")
+    for read in (lambda: kafka_stream(spark, opts), lambda: kafka_batch(spark, opts)):
+        with pytest.raises(AnalysisException, match="(?i)kafka"):
+            read()
