@@ -1,7 +1,7 @@
 """Relational targets: the Notices table and scratch tables.
 
 :class:`JdbcTarget` writes through Spark's JDBC data source (the database assigns ids
-and enforces column types).  :class:`ParquetTableTarget` is the same contract on a
+and enforces column types).  :class:`ParquetTableTarget` is the same interface on a
 Spark table stored on shared storage, for environments without a database; it assigns
 ids itself, above the largest existing id, and checks NOT NULL columns on write.
 """
