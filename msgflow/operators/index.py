@@ -217,3 +217,26 @@ def coverage_by_day(records: DataFrame, index_docs: DataFrame) -> DataFrame:
         )
         .withColumn("coverage", F.col("indexed") / F.col("records"))
     )
+
+
+def commit_consistency(commits: DataFrame, index_docs: DataFrame, groups: list[str]) -> DataFrame:
+    """Per group and topic partition: the group's latest commit against the highest
+    offset the index holds under stable ids.  ``ahead`` marks commits more than one
+    past that offset, progress published before documents were written."""
+    from msgflow.operators.consumers import latest_commits
+
+    indexed = (
+        index_docs.select(parse_doc_id("doc_id").alias("_c"))
+        .filter(F.col("_c.topic").isNotNull())
+        .groupBy(F.col("_c.topic").alias("topic"), F.col("_c.partition_id").alias("partition"))
+        .agg(F.max("_c.record_offset").alias("max_indexed_offset"))
+    )
+    last = latest_commits(commits.filter(F.col("group_id").isin(list(groups))).distinct())
+    return last.join(indexed, ["topic", "partition"], "left").select(
+        "group_id",
+        "topic",
+        F.col("partition").alias("partition_id"),
+        "committed_offset",
+        "max_indexed_offset",
+        F.coalesce(F.col("committed_offset") > F.col("max_indexed_offset") + 1, F.lit(True)).alias("ahead"),
+    )

@@ -27,6 +27,11 @@ def index_coverage_by_day(spark: SparkSession, root: str, topic: str = INDEXED_T
     return index.coverage_by_day(distinct(spark, root, topic), table(spark, root, "index_docs"))
 
 
+def ingest_commit_consistency(spark: SparkSession, root: str, groups=("es-ingest", "es-ingest-v2")) -> DataFrame:
+    """Whether each indexing group's latest commit runs ahead of what the index holds."""
+    return index.commit_consistency(table(spark, root, "consumer_offsets"), table(spark, root, "index_docs"), list(groups))
+
+
 def index_duplicate_docs(spark: SparkSession, root: str) -> DataFrame:
     """Document texts indexed under two or more ids."""
     return index.duplicates(table(spark, root, "index_docs"))
@@ -140,3 +145,18 @@ FROM n LEFT JOIN devices d ON d.device_id = n.device_id
 JDBC_CREATE_TABLE_SQL = """
 SELECT CAST(device_id AS INTEGER) AS ID, device_key AS name FROM devices
 """
+
+INGEST_COMMIT_CONSISTENCY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM consumer_offsets WHERE group_id IN ('es-ingest', 'es-ingest-v2')),
+     l AS (SELECT group_id, topic, "partition", committed_offset,
+                  row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                     ORDER BY commit_time DESC, committed_offset DESC) AS rn FROM c),
+     d AS (SELECT regexp_extract(doc_id, '^(.+):([0-9]{1,10}):([0-9]{1,19})$', 1) AS topic,
+                  CAST(regexp_extract(doc_id, '^(.+):([0-9]{1,10}):([0-9]{1,19})$', 2) AS INTEGER) AS "partition",
+                  CAST(regexp_extract(doc_id, '^(.+):([0-9]{1,10}):([0-9]{1,19})$', 3) AS BIGINT) AS o
+           FROM index_docs WHERE regexp_matches(doc_id, '^(.+):([0-9]{1,10}):([0-9]{1,19})$')),
+     m AS (SELECT topic, "partition", max(o) AS max_indexed_offset FROM d GROUP BY 1, 2)
+SELECT l.group_id, l.topic, l."partition" AS partition_id, l.committed_offset, m.max_indexed_offset,
+       coalesce(l.committed_offset > m.max_indexed_offset + 1, true) AS ahead
+FROM l LEFT JOIN m USING (topic, "partition") WHERE rn = 1
+"""

@@ -26,6 +26,7 @@ CASES = {
     "commit_regressions": (records.commit_regressions, records.COMMIT_REGRESSIONS_SQL),
     "resume_from_committed_offsets": (records.resume_from_committed_offsets, records.RESUME_FROM_COMMITTED_OFFSETS_SQL),
     "index_duplicate_docs": (audits.index_duplicate_docs, audits.INDEX_DUPLICATE_DOCS_SQL),
+    "ingest_commit_consistency": (audits.ingest_commit_consistency, audits.INGEST_COMMIT_CONSISTENCY_SQL),
     "bulk_retry_plan": (audits.bulk_retry_plan, audits.BULK_RETRY_PLAN_SQL),
     "bulk_failure_report": (audits.bulk_failure_report, audits.BULK_FAILURE_REPORT_SQL),
     "batch_delivery_audit": (audits.batch_delivery_audit, audits.BATCH_DELIVERY_AUDIT_SQL),
