@@ -14,6 +14,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def require_not_null(df: DataFrame, columns) -> DataFrame:
+    """Make ``columns`` non-nullable in the schema (so a created table declares them
+    NOT NULL) and fail the write on a null value.  The trailing literal only fixes
+    the type's nullability; ``raise_error`` fires first for every null."""
+    out = df
+    for c in columns:
+        dtype = df.schema[c].dataType
+        out = out.withColumn(
+            c,
+            F.coalesce(
+                F.col(c),
+                F.raise_error(F.lit(f"NULL in NOT NULL column {c}")).cast(dtype),
+                F.lit(0).cast(dtype) if dtype.typeName() in ("integer", "long", "short", "byte") else F.lit("").cast(dtype),
+            ),
+        )
+    return out
+
+
 class JdbcTarget:
     """A table in a relational database reached over JDBC.  ``options`` carries the
     driver, user and password from the caller; ``num_partitions`` bounds concurrent
@@ -34,10 +52,12 @@ class JdbcTarget:
             w = w.option(k, v)
         return w
 
-    def create(self, df: DataFrame, column_types: str) -> None:
-        """Create the table with the declared column types and load ``df``; fails when
-        the table exists."""
-        self._writer(df).option("createTableColumnTypes", column_types).mode("errorifexists").save()
+    def create(self, df: DataFrame, column_types: str, not_null: tuple[str, ...] = ()) -> None:
+        """Create the table with the declared column types (such as ``ID INTEGER,
+        name VARCHAR(200)``) and load ``df``; columns in ``not_null`` are declared NOT
+        NULL.  Fails when the table exists."""
+        shaped = require_not_null(df, not_null)
+        self._writer(shaped).option("createTableColumnTypes", column_types).mode("errorifexists").save()
 
     def append(self, df: DataFrame) -> int:
         """Append rows (without ``id``: the database assigns it); returns the count."""
@@ -91,17 +111,13 @@ class ParquetTableTarget:
         VARCHAR lengths are checked while writing."""
         if self.exists(df.sparkSession):
             raise FileExistsError(f"table at {self.path} already exists")
-        checked = df
+        checked = require_not_null(df, not_null)
         for c, n in (max_lengths or {}).items():
             checked = checked.withColumn(
                 c,
                 F.when(F.length(c) > n, F.raise_error(F.lit(f"value longer than {n} in column {c}")).cast("string"))
                 .otherwise(F.col(c)),
             )
-        for c in not_null:
-            checked = checked.withColumn(
-                c, F.coalesce(F.col(c), F.raise_error(F.lit(f"NULL in NOT NULL column {c}")).cast(df.schema[c].dataType))
-            )
         checked.write.mode("errorifexists").parquet(self.path)
 
     def append(self, df: DataFrame, max_existing_id: int | None = None) -> int:

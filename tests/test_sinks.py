@@ -189,3 +189,14 @@ def test_unwritten_tables_read_empty(spark, scratch):
     assert DirectoryIndex(f"{scratch}/none").read(spark, "streaming").count() == 0
     with pytest.raises(FileNotFoundError):
         KeyedTable(f"{scratch}/bare", ["k"]).read(spark)
+
+
+def test_required_columns_become_non_nullable(spark):
+    from msgflow.sinks.relational import require_not_null
+
+    df = spark.createDataFrame([(1, "a")], "ID int, name string")
+    shaped = require_not_null(df, ("ID",))
+    assert shaped.schema["ID"].nullable is False and shaped.schema["name"].nullable is True
+    assert shaped.collect()[0].ID == 1
+    with pytest.raises(Exception, match="NOT NULL"):
+        require_not_null(spark.createDataFrame([(None, "a")], "ID int, name string"), ("ID",)).collect()
