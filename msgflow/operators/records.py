@@ -15,6 +15,7 @@ from msgflow.sources.records import decode_records
 
 DEFAULT_T0_MILLIS = 1611655182313
 DEFAULT_INDEX = "streaming"
+BATCH_TS = "batch_ts"
 
 
 def coordinates(records: DataFrame) -> DataFrame:
@@ -105,14 +106,15 @@ def stamp_text(mode: str = "job_start", t0_millis: int = DEFAULT_T0_MILLIS, zone
 
     ``job_start``: the job-start instant for every document (constant-folded to one
     literal).  ``record``: the record's own time.  ``batch``: the start of the
-    micro-batch (``batch_start``, an epoch-millisecond value fixed per batch)."""
+    micro-batch: ``batch_start`` (epoch milliseconds) when given, else the column
+    ``batch_ts`` that the streaming job fills with the batch's own timestamp."""
     if mode == "job_start":
         return iso8601_zoned(millis_instant(t0_millis), zone)
     if mode == "record":
         return iso8601_zoned(F.col("timestamp"), zone)
     if mode == "batch":
         if batch_start is None:
-            raise ValueError("batch mode needs the batch start instant")
+            return iso8601_zoned(F.col(BATCH_TS), zone)
         return iso8601_zoned(millis_instant(batch_start), zone)
     raise ValueError(f"unknown stamp mode: {mode}")
 

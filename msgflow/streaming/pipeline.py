@@ -15,14 +15,13 @@ which the sinks use to overwrite rather than duplicate.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from msgflow.operators.records import DEFAULT_T0_MILLIS, document_columns, stamp_text
+from msgflow.operators.records import BATCH_TS, DEFAULT_T0_MILLIS, document_columns, stamp_text
 from msgflow.functions.timefmt import DEFAULT_ZONE
 from msgflow.sources.records import RECORD_KEY, subscribe
 
@@ -95,9 +94,7 @@ class IngestBatch:
         self._columns = None
         self._preview_column = None
 
-    def _projection(self, spark, batch_start):
-        if self.mode == "batch":
-            return document_columns(self.t0_millis, self.zone, "batch", batch_start)
+    def _projection(self, spark):
         if self._columns is None:
             stamp = None
             if self.mode == "job_start":
@@ -111,8 +108,7 @@ class IngestBatch:
             if self._preview_column is None:
                 self._preview_column = F.make_valid_utf8(F.col("value").cast("string")).alias("payload")
             self.preview(batch.select(self._preview_column), batch_id)
-        batch_start = int(time.time() * 1000) if self.mode == "batch" else None
-        docs = batch.select(*self._projection(batch.sparkSession, batch_start))
+        docs = batch.select(*self._projection(batch.sparkSession))
         if self.mode == "batch":
             docs = docs.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         shared = len(self.sinks) > 1
@@ -181,5 +177,9 @@ def ingest_stream(
     """Start the ingest job over a record stream (Kafka or a replay folder).  The
     preview, when given, runs first in every batch, then the sinks in order."""
     records = dedup_replayed(admitted(subscribe(stream, topic), starts), dedup_delay)
+    if mode == "batch":
+        # In a streaming plan Spark evaluates current_timestamp() as the micro-batch's
+        # own timestamp, kept in the offset log, so a replayed batch gets the same one.
+        records = records.withColumn(BATCH_TS, F.current_timestamp())
     batch_fn = IngestBatch(sinks, t0_millis, zone, mode, preview=preview)
     return start_stream(records, batch_fn, checkpoint, trigger, query_name=None)

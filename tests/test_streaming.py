@@ -290,3 +290,23 @@ def test_hourly_distinct_keys_over_batches(spark, scratch):
         want[(t, h)] = (n + 1, keys | ({k} if k is not None else set()))
     got = {(r.topic, r.hour_start.hour): (r.records, r.approx_keys) for r in out.read(spark).collect()}
     assert got == {key: (n, len(keys)) for key, (n, keys) in want.items()}
+
+
+def test_batch_stamp_is_the_same_on_replay(spark, scratch):
+    log = made_up_log()
+    _land(spark, f"{scratch}/in", log[:2])
+    backend = DirectoryIndex(f"{scratch}/index")
+
+    def run(extra=()):
+        q = ingest_stream(_stream(spark, f"{scratch}/in"), "trap.readings", [SearchIndexSink(backend), *extra],
+                          f"{scratch}/ck", mode="batch", trigger="available_now")
+        run_to_end(q)
+
+    with pytest.raises(Exception, match="stop after the index write"):
+        run([_CrashOnce(1)])
+    first = {r.doc_id: r.doc for r in backend.read(spark, "streaming").collect()}
+    run()
+    again = {r.doc_id: r.doc for r in backend.read(spark, "streaming").collect()}
+    assert first == again and len(again) == len(_expected_docs(log[:2]))
+    stamps = {d[len('{"timestamp":"'):].split('"')[0] for d in again.values()}
+    assert len(stamps) == 2
