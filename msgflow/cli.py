@@ -40,7 +40,7 @@ def _value(text: str):
 
 def main(argv: list[str] | None = None, spark=None) -> int:
     parser = argparse.ArgumentParser(prog="msgflow", description="Run one msgflow job.")
-    parser.add_argument("job", choices=sorted(jobs()))
+    parser.add_argument("job", choices=sorted(jobs()), metavar="job", help="job name, such as topic_partition_stats")
     parser.add_argument("tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", help="where to write the result as Parquet (must not exist)")
     parser.add_argument("--param", action="append", default=[], help="job parameter name=value")
