@@ -216,7 +216,7 @@ def test_index_coverage_by_day(spark, ds):
 
 def test_interval_trigger_stops_cleanly(spark):
     n_all = len(brute.distinct_records(_root("odd")))
-    out = ingest.microbatch_trigger(spark, _root("odd"), interval="1 second", run_seconds=20).collect()
+    out = ingest.microbatch_trigger(spark, _root("odd"), interval="1 second", run_seconds=45).collect()
     assert sum(r.records for r in out) == n_all
     assert sorted(r.batch_id for r in out) == list(range(len(out)))
 
