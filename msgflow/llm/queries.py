@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from msgflow.llm.decontaminate import contained_items
 from msgflow.llm.language import learn_languages, predict_language
+from msgflow.llm.licenses import licence_statements
 from msgflow.llm.mixing import mix_sources
 from msgflow.llm.overlap_join import similar_components
 from msgflow.llm.passages import remove_repeated_passages
+from msgflow.llm.pseudonyms import pseudonymise
+from msgflow.llm.quality import MEASURES, choose_cutoffs, judge, measure
+from msgflow.llm.tables import Workspace
 from msgflow.llm.url_rules import judge_urls, url_rules
 from msgflow.workspace import load
 
@@ -57,3 +61,23 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = learn_languages(documents.where(~held_out).select("text", "lang"))
     predicted = predict_language(documents.select("doc_id", "text"), model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document, and whether the quality rules keep it."""
+    documents = load(spark, root, "documents")
+    work = Workspace(documents, "quality")
+    measured = work.save(measure(documents.select("doc_id", "lang", "text")).drop("text"), "measured")
+    labels = load(spark, root, "labels").select("doc_id", "quality")
+    cutoffs = work.save(choose_cutoffs(measured.join(labels, "doc_id"), "lang"), "cutoffs")
+    return judge(measured, cutoffs, "lang").select("doc_id", *MEASURES[:5], "base_failed", "kept")
+
+
+def pseudonymised_documents(spark: SparkSession, root: str, key: str = "trial key, pass your own") -> DataFrame:
+    """Every document with personal data replaced by pseudonyms under ``key``."""
+    return pseudonymise(load(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence statements in the documents, with their family."""
+    return licence_statements(load(spark, root, "documents"))
