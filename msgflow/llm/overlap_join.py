@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.llm.components import connected_components
+from msgflow.llm.packed import SCHEMA, pack_pairs, unpack_pairs
 from msgflow.llm.slices import slice_keys
 from msgflow.llm.tables import Workspace, map_arrow
 from msgflow.llm.words import distinct_per_text, hash_words, mix
@@ -41,6 +42,8 @@ WIDESPREAD_DOCUMENTS = 64
 #: Rows of the matrix in a block.
 BLOCK_ROWS = 256
 _BLOCK_COLUMNS = 4096
+#: Keys per bucket when rows of different tasks meet.
+BUCKET_KEYS = 3_000_000
 
 
 def similar_components(
@@ -60,8 +63,8 @@ def similar_components(
     sets = work.save(_sets(rows, words, percent, widespread), "sets")
     same = ["n", "digest", "digest2"]
     classes = work.save(sets.where("n > 0").groupBy(same).agg(F.min("id").alias("row")), "classes")
-    keyed = sets.join(classes.select(F.col("row").alias("id")), "id", "left_semi")
-    groups = connected_components(_neighbours(keyed), work, "groups")
+    groups = connected_components(_neighbours(sets, work), work, "groups").withColumnRenamed("node", "row")
+    groups = groups.join(classes.select("row"), "row", "left_semi")
     links = _products(rows, groups, work, words, percent)
     joined = connected_components(links, work, "joined")
     components = classes.join(joined, classes["row"] == joined["node"], "left").select(
@@ -115,12 +118,43 @@ def _sets(rows: DataFrame, words: int, percent: int, widespread: np.ndarray) ->
     return map_arrow(rows, build, "id long, n long, digest long, digest2 long, keys array<long>")
 
 
-def _neighbours(keyed: DataFrame) -> DataFrame:
-    """Each row with the smallest row that shares one of its keys: enough to group all
-    rows that share keys, and linear in the number of keys."""
-    postings = keyed.select("id", F.explode("keys").alias("key"))
-    first = postings.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    return postings.join(first.select("key", "a"), "key").where("a < id").select("a", F.col("id").alias("b"))
+def _neighbours(sets: DataFrame, work: Workspace) -> DataFrame:
+    """Each row with the smallest row that shares one of its keys: enough to group all rows
+    that share keys, and linear in the number of keys.
+
+    Rows that meet within a task are linked there, and only the smallest goes on to meet
+    those of other tasks, so a key that very many rows share does not fill one task."""
+    sets = sets.where("id IS NOT NULL")
+    buckets = max(16, (sets.agg(F.sum(F.size("keys"))).first()[0] or 0) // BUCKET_KEYS)
+
+    def first_holders(key: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        order = np.lexsort((row, key))
+        key, row = key[order], row[order]
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = key[1:] != key[:-1]
+        first = row[new][np.cumsum(new) - 1]
+        return key[new], row[new], *np.unique(np.stack((first, row))[:, row != first], axis=1)
+
+    def within(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        keys = batch.column("keys")
+        sizes = np.diff(keys.offsets.to_numpy())
+        key, row, a, b = first_holders(keys.flatten().to_numpy().view(_U), np.repeat(batch.column("id").to_numpy(), sizes))
+        linked = [pa.array([None], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (a, b))]
+        yield pa.record_batch(linked, ["bucket", "hashes", "ids"])
+        if len(key):
+            yield pack_pairs(key, row, buckets)
+
+    def across(table: pa.Table) -> pa.Table:
+        _, _, a, b = first_holders(*unpack_pairs(table))
+        return pa.table({"a": a, "b": b})
+
+    def stored(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for a, b in zip(batch.column("hashes"), batch.column("ids"), strict=True):
+            yield pa.record_batch([pa.array(np.frombuffer(x.as_py(), dtype=np.int64)) for x in (a, b)], ["a", "b"])
+
+    met = work.save(map_arrow(sets.select("id", "keys"), within, SCHEMA), "met")
+    links = map_arrow(met.where("bucket IS NULL"), stored, "a long, b long")
+    return links.union(met.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(across, "a long, b long"))
 
 
 def _block(seed: int, blocks: Column) -> Column:
@@ -129,8 +163,9 @@ def _block(seed: int, blocks: Column) -> Column:
 
 def _products(rows: DataFrame, groups: DataFrame, work: Workspace, words: int, percent: int) -> DataFrame:
     """Links that connect all similar rows of each group."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    members = groups.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("grp"), "blocks")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = sizes.select("component", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
+    members = groups.join(sizes, "component").select(F.col("row").alias("id"), F.col("component").alias("grp"), "blocks")
     members = work.save(members.join(rows.where("id is not null"), "id"), "members")
     divided = members.select(
         "*", F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("seed")

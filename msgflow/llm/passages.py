@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgflow.llm.packed import SCHEMA, pack_pairs, unpack_pairs
 from msgflow.llm.tables import Workspace, map_arrow
 from msgflow.llm.words import Words, hash_words
 
@@ -60,13 +61,13 @@ def remove_repeated_passages(
             held.append((window[local], ids[text[local] + part.first_row]))
             size += len(held[-1][0])
             if size >= _PACK_WINDOWS:
-                yield _packed(held, buckets)
+                yield pack_pairs(*map(np.concatenate, zip(*held)), buckets)
                 held, size = [], 0
         if size:
-            yield _packed(held, buckets)
+            yield pack_pairs(*map(np.concatenate, zip(*held)), buckets)
 
     def repeated(table: pa.Table) -> pa.Table:
-        window, holder = _unpacked(table)
+        window, holder = unpack_pairs(table)
         order = np.lexsort((holder, window))
         window, holder = window[order], holder[order]
         new = np.ones(len(window), dtype=bool)
@@ -79,7 +80,7 @@ def remove_repeated_passages(
         ends = np.append(starts, len(holder)).astype(np.int32)
         return pa.table({"id": ids, "windows": pa.ListArray.from_arrays(pa.array(ends), pa.array(window[order].view(np.int64)))})
 
-    packed = map_arrow(known, pack, "bucket int, windows binary, holders binary")
+    packed = map_arrow(known, pack, SCHEMA)
     found = packed.groupBy("bucket").applyInArrow(repeated, "id long, windows array<long>")
     found = work.save(found.groupBy("id").agg(F.flatten(F.collect_list("windows")).alias("repeated")), "repeated")
 
@@ -137,43 +138,6 @@ def _look_up(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found, place[right]
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Numbers as bytes of equal rank side by side, which compress best."""
-    raw = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + pa.compress(raw.tobytes(), codec="zstd", asbytes=True)
-
-
-def _from_planes(packed: bytes, dtype: type) -> np.ndarray:
-    n = int.from_bytes(packed[:8], "little")
-    raw = pa.decompress(packed[8:], decompressed_size=n * 8, codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(8, n).T).view(dtype).ravel()
-
-
-def _packed(held: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
-    window = np.concatenate([w for w, _ in held])
-    holder = np.concatenate([h for _, h in held])
-    bucket = ((window >> _U(32)) * _U(buckets)) >> _U(32)  # ascending with the window
-    order = np.lexsort((holder, window))
-    window, holder, bucket = window[order], holder[order], bucket[order]
-    new = np.ones(len(window), dtype=bool)
-    new[1:] = (window[1:] != window[:-1]) | (holder[1:] != holder[:-1])
-    window, holder, bucket = window[new], holder[new], bucket[new]
-    numbers, starts = np.unique(bucket, return_index=True)
-    parts = list(zip(starts, np.append(starts[1:], len(window))))
-    deltas = [_planes(np.diff(window[a:b], prepend=_U(0))) for a, b in parts]
-    holders = [_planes(holder[a:b]) for a, b in parts]
-    return pa.record_batch(
-        [pa.array(numbers.astype(np.int32)), pa.array(deltas, pa.binary()), pa.array(holders, pa.binary())],
-        ["bucket", "windows", "holders"],
-    )
-
-
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    windows = [np.cumsum(_from_planes(x.as_py(), np.uint64), dtype=_U) for x in table.column("windows")]
-    holders = [_from_planes(x.as_py(), np.int64) for x in table.column("holders")]
-    return np.concatenate(windows), np.concatenate(holders)
-
-
 def _cut_words(part: Words, texts: pa.Array, ids: pa.Array, repeats: pa.Array, words: int, shared: tuple) -> pa.RecordBatch:
     window, text = part.windows(words)
     n_texts = len(part.counts)
