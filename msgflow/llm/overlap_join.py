@@ -166,7 +166,8 @@ def _products(rows: DataFrame, groups: DataFrame, work: Workspace, words: int, p
     sizes = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
     sizes = sizes.select("component", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
     members = groups.join(sizes, "component").select(F.col("row").alias("id"), F.col("component").alias("grp"), "blocks")
-    members = work.save(members.join(rows.where("id is not null"), "id"), "members")
+    # Members grow with the corpus, so they are never broadcast, however few they are here.
+    members = work.save(rows.where("id is not null").join(members.hint("merge"), "id"), "members")
     divided = members.select(
         "*", F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("seed")
     )
