@@ -26,10 +26,13 @@ def _from_planes(packed: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(8, n).T).view(dtype).ravel()
 
 
-def pack_pairs(value: np.ndarray, owner: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Distinct pairs as one row per bucket, in the columns of SCHEMA."""
-    bucket = ((value >> _U(32)) * _U(buckets)) >> _U(32)  # ascending with the value
-    order = np.lexsort((owner, value))
+def pack_pairs(value: np.ndarray, owner: np.ndarray, buckets: int, spread: np.ndarray | None = None) -> pa.RecordBatch:
+    """Distinct pairs as one row per bucket, in the columns of SCHEMA.
+
+    The bucket follows from the value, which must be spread over all 64-bit numbers, or from
+    ``spread``, a hash of it."""
+    bucket = (((value if spread is None else spread) >> _U(32)) * _U(buckets)) >> _U(32)
+    order = np.lexsort((owner, value, bucket))
     value, owner, bucket = value[order], owner[order], bucket[order]
     new = np.ones(len(value), dtype=bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])

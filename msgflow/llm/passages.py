@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from msgflow.llm.packed import SCHEMA, pack_pairs, unpack_pairs
 from msgflow.llm.tables import Workspace, map_arrow
-from msgflow.llm.words import Words, hash_words
+from msgflow.llm.words import Words, hash_words, mix
 
 _U = np.uint64
 #: Most windows whose first document is broadcast: 4 MB, whatever the corpus.
@@ -74,15 +74,20 @@ def remove_repeated_passages(
         new[1:] = window[1:] != window[:-1]
         first = holder[np.flatnonzero(new)][np.cumsum(new) - 1]
         later = holder > first
-        window, holder = window[later], holder[later]
-        order = np.argsort(holder, kind="stable")
-        ids, starts = np.unique(holder[order], return_index=True)
+        # Back to their documents in as many parts as there are buckets, not a row for each.
+        return pa.Table.from_batches([pack_pairs(holder[later].view(_U), window[later].view(np.int64), buckets, mix(holder[later].view(_U)))])
+
+    def gathered(table: pa.Table) -> pa.Table:
+        holder, window = unpack_pairs(table)
+        order = np.argsort(holder.view(np.int64), kind="stable")
+        ids, starts = np.unique(holder.view(np.int64)[order], return_index=True)
         ends = np.append(starts, len(holder)).astype(np.int32)
-        return pa.table({"id": ids, "windows": pa.ListArray.from_arrays(pa.array(ends), pa.array(window[order].view(np.int64)))})
+        return pa.table({"id": ids, "repeated": pa.ListArray.from_arrays(pa.array(ends), pa.array(window[order]))})
 
     packed = map_arrow(known, pack, SCHEMA)
-    found = packed.groupBy("bucket").applyInArrow(repeated, "id long, windows array<long>")
-    found = work.save(found.groupBy("id").agg(F.flatten(F.collect_list("windows")).alias("repeated")), "repeated")
+    found = packed.groupBy("bucket").applyInArrow(repeated, SCHEMA)
+    found = found.groupBy("bucket").applyInArrow(gathered, "id long, repeated array<long>")
+    found = work.save(found, "repeated")
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts, ids, repeats = batch.column("text"), batch.column("id"), batch.column("repeated")
