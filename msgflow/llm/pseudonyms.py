@@ -23,7 +23,7 @@ _NOT_INSIDE = r"(?<![\w.+\-])"
 
 #: What is looked for, in this order.
 PATTERNS = {
-    "email": rf"{_NOT_INSIDE}[A-Za-z0-9][A-Za-z0-9._%+\-]*+@(?:[A-Za-z0-9\-]++\.)++[A-Za-z]{{2,}}",
+    "email": rf"{_NOT_INSIDE}[A-Za-z0-9][A-Za-z0-9._%+\-]*+@(?:[A-Za-z0-9\-]++\.)+[A-Za-z]{{2,}}",
     "credential": r"(?i:\b(?:token|secret|password|api[_\-]?key)\b['\"]?\s{0,3}[=:]\s{0,3}['\"]?)[A-Za-z0-9+/_\-]{16,}",
     "ip": rf"{_NOT_INSIDE}\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\w\-]|\.\d)",
     "date": rf"{_NOT_INSIDE}(?:19|20)\d\d-\d\d-\d\d(?![\w\-])",

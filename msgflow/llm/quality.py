@@ -23,11 +23,11 @@ _SYMBOL = r"[#*$%&|<>]"
 
 #: Rates, each from 0, and the cutoffs that are tried, strictest first.  A document is rejected above a cutoff.
 RULES = {
-    "symbols": (F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), [0.01, 0.02, 0.05, 0.1, 0.2]),
-    "repeated_lines": (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), [0.1, 0.2, 0.3, 0.5]),
-    "repeated_words": (F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)), [0.1, 0.2, 0.3, 0.4]),
-    "long_words": (F.col("word_chars") / F.greatest("n_words", F.lit(1)), [6.0, 7.0, 8.0, 10.0, 15.0]),
-    "short_words": (F.col("n_words") / F.greatest("word_chars", F.lit(1)), [0.25, 0.3, 0.4, 0.5]),
+    "symbols": ("n_symbols / greatest(word_chars, 1)", [0.01, 0.02, 0.05, 0.1, 0.2]),
+    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", [0.1, 0.2, 0.3, 0.5]),
+    "repeated_words": ("n_repeat_words / greatest(n_words, 1)", [0.1, 0.2, 0.3, 0.4]),
+    "long_words": ("word_chars / greatest(n_words, 1)", [6.0, 7.0, 8.0, 10.0, 15.0]),
+    "short_words": ("n_words / greatest(word_chars, 1)", [0.25, 0.3, 0.4, 0.5]),
 }
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
@@ -86,7 +86,7 @@ def choose_cutoffs(labelled: DataFrame, stratum: str, most_rejected: float = 0.0
     good = labelled.where((F.col("quality") == 1) & ~base_failed()).withColumn("stratum", F.col(stratum).cast("string"))
     share = most_rejected / len(RULES)
     tests = [(rule, cutoff) for rule, (_, cutoffs) in RULES.items() for cutoff in cutoffs]
-    above = [F.count_if(RULES[rule][0] > cutoff).alias(f"t{i}") for i, (rule, cutoff) in enumerate(tests)]
+    above = [F.count_if(F.expr(RULES[rule][0]) > cutoff).alias(f"t{i}") for i, (rule, cutoff) in enumerate(tests)]
     counted = good.groupBy("stratum").agg(F.count("*").alias("n"), *above)
     tested = F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"t{i}").alias("k")) for i, (r, c) in enumerate(tests)))
     rows = counted.select("stratum", "n", F.inline(tested))
@@ -126,6 +126,6 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     joined = measured.join(cutoffs, F.col(stratum).cast("string").eqNullSafe(F.col("_stratum")), "left")
     rejected = F.lit(False)
     for rule, (rate, _) in RULES.items():
-        rejected = rejected | F.coalesce(rate > F.col(f"_{rule}"), F.lit(False))
+        rejected = rejected | F.coalesce(F.expr(rate) > F.col(f"_{rule}"), F.lit(False))
     judged = joined.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~rejected})
     return judged.drop("_stratum", *(f"_{rule}" for rule in RULES))
