@@ -27,9 +27,10 @@ def distinct(spark: SparkSession, root: str, topic: str | list[str] | None = Non
 
 
 def record_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The record dump replayed as a stream: files named like the record table in the
-    folder, read in modification order."""
-    return replay_stream(spark, root, max_files_per_trigger=max_files_per_trigger, file_glob=f"{RECORDS}*.parquet")
+    """The record table replayed as a stream, be it one file or a folder of part files, read
+    in modification order.  The file source refuses the path of a single file, but takes a
+    pattern that only that path matches."""
+    return replay_stream(spark, f"{root.rstrip('/')}/{RECORDS}.parque[t]", max_files_per_trigger=max_files_per_trigger)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

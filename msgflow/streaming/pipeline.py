@@ -140,7 +140,12 @@ def start_stream(
 
 
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
-    """Wait for a bounded (available-now) query; re-raise its failure."""
+    """Wait for a bounded (available-now) query; re-raise its failure.
+
+    Also fails when Spark reports records that came too late for the watermark, which it
+    drops without an error: files of a replay must then be read in record-time order, or
+    with a longer delay.  Spark keeps the reports of the last batches only
+    (``spark.sql.streaming.numRecentProgressUpdates``)."""
     if timeout_seconds is None:
         query.awaitTermination()
     elif not query.awaitTermination(timeout_seconds):
@@ -148,6 +153,9 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> S
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_seconds}s")
     if query.exception() is not None:
         raise query.exception()
+    late = sum(op.numRowsDroppedByWatermark for progress in query.recentProgress for op in progress.stateOperators)
+    if late:
+        raise RuntimeError(f"stream {query.name or query.id} dropped {late} records behind its watermark")
     return query
 
 
