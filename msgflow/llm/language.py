@@ -42,7 +42,7 @@ class LanguageModel:
             parts = [self.ngrams.get(marked[i : i + size]) for i in range(len(marked) - size + 1)]
             parts = [p for p in parts if p is not None]
             if parts:
-                return np.mean(parts, axis=0)
+                return sum(parts) / len(parts)
         return None
 
 
@@ -103,7 +103,7 @@ def predict_language(documents: DataFrame, model: LanguageModel, text_column: st
 
     def predict(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        memory: dict[str, np.ndarray | None] = {}
+        memory: dict[str, np.ndarray] = {}
         languages, scores = [], []
         for text in batch.column(text_at):
             language, score = _predict(text.as_py(), model, memory)
@@ -120,15 +120,14 @@ def predict_language(documents: DataFrame, model: LanguageModel, text_column: st
     return predicted.toDF(*names, "lang_pred", "score")
 
 
-def _predict(text: str | None, model: LanguageModel, memory: dict[str, np.ndarray | None]) -> tuple[str, float]:
+def _predict(text: str | None, model: LanguageModel, memory: dict[str, np.ndarray]) -> tuple[str, float]:
     counts = Counter(_WORD.findall(text.lower())) if text else None
     if not counts or not model.languages:
         return "und", 0.0
-    total = np.zeros(len(model.languages))
-    for word, count in counts.items():
-        if word not in memory:
-            memory[word] = model.word_score(word)
-        if memory[word] is not None:
-            total += memory[word] * count
+    for word in counts.keys() - memory.keys():
+        score = model.word_score(word)
+        memory[word] = np.zeros(len(model.languages), dtype=np.float32) if score is None else score
+    scores = np.concatenate([memory[word] for word in counts]).reshape(len(counts), -1)
+    total = np.fromiter(counts.values(), dtype=np.float64) @ scores
     best = int(total.argmax())
     return model.languages[best], float(1 / np.exp(total - total[best]).sum())
