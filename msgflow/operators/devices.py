@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgflow.functions.jsonfn import single_json_value
 from msgflow.functions.text import decode_utf8
+from msgflow.operators.readings import utc_day
 
 DAY_MICROS = 86_400_000_000
 
@@ -74,3 +76,25 @@ def silent(devices: DataFrame, records: DataFrame, quiet_micros: int = DAY_MICRO
         .filter(F.col("last_ts").isNull() | (F.col("last_ts") <= cutoff))
         .select("device_id", "device_key", "kind", "last_ts")
     )
+
+
+def firmware_rollout(devices: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per firmware version that status messages report in ``fw`` and UTC day: how many
+    registered devices report it, and from how many sites and time zones.  A device that
+    reports several versions in a day counts under each; repeats change nothing.
+
+    Messages are reduced to one row per key, version and day before they meet the registry."""
+    firmware = F.try_variant_get(single_json_value(decode_utf8("value")), "$.d.fw", "variant")
+    reports = (
+        statuses.filter(F.col("key").isNotNull())
+        .select(decode_utf8("key").alias("device_key"), utc_day().alias("day"), firmware.alias("_fw"))
+        .filter(F.schema_of_variant("_fw") == "STRING")
+        .select("device_key", "day", F.variant_get("_fw", "$", "string").alias("firmware"))
+        .distinct()
+    )
+    places = devices.select("device_id", "device_key", F.lower(F.trim("site")).alias("site"), "zone")
+    return reports.join(places, "device_key").groupBy("firmware", "day").agg(
+        F.count_distinct("device_id").alias("devices"),
+        F.count_distinct("site").alias("sites"),
+        F.count_distinct("zone").alias("zones"),
+    )

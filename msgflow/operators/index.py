@@ -35,27 +35,32 @@ def parse_stamp(text):
     return F.try_to_timestamp(text, F.lit(STAMP_PATTERN))
 
 
+# The parts of an object or array that matter for finding its end: strings, brackets, and
+# everything between them.
+_NESTING = r'"(?:[^"\\]++|\\.)*+"|[\[{]|[\]}]|[^"\[\]{}]++|"'
+_OPENS = r"^[ \t\r\n]*+[\[{]"
+_SCALAR = r'^[ \t\r\n]*+(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{},\s]++)'
+
+
 def first_json_value(text):
     """Text of the first JSON value at the start of ``text`` (null when there is none).
 
-    A value can only end where the next character is ``,``, ``}``, white space or the
-    end of the text; the first such cut whose prefix is exactly one JSON value is the
-    value (a shorter prefix of an object, array or string never parses).  Used only
-    for documents whose payload carried extra fields after its value, so the work
-    stays on the JVM and touches only those rows."""
+    An object or array ends where its brackets balance, which one pass over its parts
+    finds; strings and other scalars end by themselves."""
     t = F.col(text) if isinstance(text, str) else text
-    n = F.length(t)
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("length"), F.lit(False).alias("done"))
 
-    def is_end(i):
-        nxt = t.substr(i + 1, F.lit(1))
-        return (i == n) | nxt.isin(",", "}", " ", "\t", "\r", "\n")
+    def follow(s, part):
+        closes = part.isin("]", "}")
+        depth = s["depth"] + F.when(part.isin("[", "{"), 1).when(closes, -1).otherwise(0)
+        longer = F.struct(depth.alias("depth"), (s["length"] + F.length(part)).alias("length"), (closes & (depth == 0)).alias("done"))
+        return F.when(s["done"], s).otherwise(longer)
 
-    def is_value(i):
-        return single_json_value(t.substr(F.lit(1), i)).isNotNull()
-
-    ends = F.filter(F.sequence(F.lit(1), n), lambda i: is_end(i) & is_value(i))
-    end = F.array_min(ends)
-    return F.when(end.isNotNull(), t.substr(F.lit(1), end))
+    nested = F.aggregate(
+        F.regexp_extract_all(t, F.lit(_NESTING), F.lit(0)), start, follow, lambda s: F.when(s["done"], F.substr(t, F.lit(1), s["length"]))
+    )
+    value = F.when(F.regexp_like(t, F.lit(_OPENS)), nested).otherwise(F.regexp_extract(t, _SCALAR, 0))
+    return F.get(F.filter(F.array(value), lambda v: single_json_value(v).isNotNull()), F.lit(0))
 
 
 def data_value_text(doc):

@@ -1,7 +1,9 @@
 """Audits of the record log: partition profiles, offset holes, key skew, retries,
 late records, payload shapes and header drift.
 
-Inputs are distinct records (see ``msgflow.sources.distinct_records``).  Group-bys run
+Inputs are distinct records (see ``msgflow.sources.distinct_records``), except where an
+operator says that it takes copies: those first reduce each record to what they need, so
+that removing copies moves no payloads.  Group-bys run
 with map-side partial aggregation, so a hot key or partition is reduced inside each
 task before the shuffle; order-dependent audits use the bucketed sequence operators.
 """
@@ -17,8 +19,10 @@ from msgflow.operators.sequence import (
     DEFAULT_OFFSET_BUCKET,
     offset_bucket,
     previous_in_sequence,
+    rank_in_sequence,
     running_max_before,
 )
+from msgflow.sources.records import RECORD_KEY, distinct_records
 
 HOUR_MICROS = 3_600_000_000
 
@@ -31,16 +35,23 @@ def utc_hour_start(ts: str = "timestamp"):
 
 def partition_stats(records: DataFrame) -> DataFrame:
     """Volume, offset and time range, null keys, tombstones and value bytes per topic
-    partition, with each partition's share of its topic."""
-    per = records.groupBy("topic", F.col("partition").alias("partition_id")).agg(
+    partition, with each partition's share of its topic.  Takes copies."""
+    sized = records.select(
+        *RECORD_KEY,
+        "timestamp",
+        F.col("key").isNull().alias("_no_key"),
+        F.col("value").isNull().alias("_tombstone"),
+        byte_length("value").alias("_len"),
+    )
+    per = distinct_records(sized).groupBy("topic", F.col("partition").alias("partition_id")).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("min_ts"),
         F.max("timestamp").alias("max_ts"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(F.col("value").isNull()).alias("tombstones"),
-        F.coalesce(F.sum(byte_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.count_if("_no_key").alias("null_keys"),
+        F.count_if("_tombstone").alias("tombstones"),
+        F.coalesce(F.sum("_len"), F.lit(0)).cast("long").alias("value_bytes"),
     )
     topic_total = F.sum("records").over(Window.partitionBy("topic"))
     return per.withColumn("share", F.col("records") / topic_total)
@@ -157,8 +168,9 @@ def distinct_keys_per_hour(records: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 def payload_size_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 of value byte length per topic (rank error about
-    1/accuracy of the count), exact max and count."""
-    sized = records.filter(F.col("value").isNotNull()).withColumn("_len", byte_length("value"))
+    1/accuracy of the count), exact max and count.  Takes copies."""
+    sized = records.filter(F.col("value").isNotNull()).select(*RECORD_KEY, byte_length("value").alias("_len"))
+    sized = distinct_records(sized)
     q = F.percentile_approx("_len", [0.5, 0.9, 0.99], accuracy)
     return (
         sized.groupBy("topic")
@@ -189,23 +201,22 @@ def json_type(variant_type):
 
 def payload_fields(records: DataFrame) -> DataFrame:
     """Top-level fields of accepted JSON-object payloads per topic, with their JSON
-    types and the share of the topic's object payloads that carry them.
+    types and the share of the topic's object payloads that carry them.  Takes copies.
 
-    One pass: the payload is parsed once (see ``single_json_value``), every object contributes one row per field and
-    marks its first row, and per-topic object counts come from those marks."""
-    fields = records.select(
-        "topic",
+    One pass: the payload is parsed once (see ``single_json_value``) and reduced to its
+    fields' names and types.  Every object contributes one row per field and marks its
+    first row, and per-topic object counts come from those marks."""
+    parsed = records.select(
+        *RECORD_KEY,
         F.try_variant_get(single_json_value(decode_utf8("value")), "$.d", "map<string,variant>").alias("_fields"),
     )
-    empty = F.create_map().cast("map<string,variant>")
-    exploded = fields.select(
-        "topic",
-        F.col("_fields").isNotNull().alias("_object"),
-        F.posexplode_outer(F.coalesce("_fields", empty)).alias("_pos", "field", "value"),
+    typed = F.transform(
+        F.map_entries("_fields"),
+        lambda e: F.struct(e["key"].alias("field"), json_type(F.schema_of_variant(e["value"])).alias("json_type")),
     )
-    per = exploded.groupBy(
-        "topic", "field", json_type(F.schema_of_variant("value")).alias("json_type")
-    ).agg(
+    objects = distinct_records(parsed.filter(F.col("_fields").isNotNull()).select(*RECORD_KEY, typed.alias("_fields")))
+    exploded = objects.select("topic", F.lit(True).alias("_object"), F.posexplode_outer("_fields").alias("_pos", "_field"))
+    per = exploded.groupBy("topic", "_field.field", "_field.json_type").agg(
         F.count_if(F.col("_object")).alias("records"),
         F.count_if(F.col("_object") & F.coalesce(F.col("_pos") == 0, F.lit(True))).alias("_starts"),
     )
@@ -218,19 +229,15 @@ def payload_fields(records: DataFrame) -> DataFrame:
 
 
 def schema_versions(records: DataFrame) -> DataFrame:
-    """Declared schema versions per topic, from ``schema`` headers (null: none)."""
+    """Declared schema versions per topic, from ``schema`` headers (null: none).  Takes copies."""
     versions = F.array_distinct(
         F.transform(F.filter(F.coalesce("headers", F.array()), lambda h: h["key"] == "schema"),
                     lambda h: decode_utf8(h["value"]))
     )
+    declared = F.when(F.size(versions) > 0, versions).otherwise(F.array(F.lit(None).cast("string")))
     return (
-        records.select(
-            "topic",
-            "timestamp",
-            F.explode(F.when(F.size(versions) > 0, versions).otherwise(F.array(F.lit(None).cast("string")))).alias(
-                "schema_version"
-            ),
-        )
+        distinct_records(records.select(*RECORD_KEY, "timestamp", declared.alias("_versions")))
+        .select("topic", "timestamp", F.explode("_versions").alias("schema_version"))
         .groupBy("topic", "schema_version")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -268,7 +275,7 @@ def alert_bursts(records: DataFrame, threshold: int = 3) -> DataFrame:
 
 def compacted(records: DataFrame) -> DataFrame:
     """Latest value per (partition, raw key) by offset; keys whose latest value is a
-    tombstone disappear, as log compaction keeps a topic."""
+    tombstone disappear, as log compaction keeps a topic.  Takes copies, which share an offset."""
     latest = (
         records.filter(F.col("key").isNotNull())
         .groupBy("partition", "key")
@@ -282,3 +289,23 @@ def compacted(records: DataFrame) -> DataFrame:
         F.col("_l.timestamp").alias("ts"),
         decode_utf8(F.col("_l.value")).alias("payload"),
     )
+
+
+def drain_schedule(records: DataFrame, limit: int = 500, bucket_width: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+    """How a backlog drains at most ``limit`` records per partition per batch: one row per
+    batch and topic partition, with the offsets it covers (first_offset to last_offset) and
+    its records.  A reader delivers a batch by reading those offset ranges, so no payload
+    is copied.  Takes copies."""
+    offsets = distinct_records(records.select(*RECORD_KEY))
+    ranked = rank_in_sequence(offsets, ["topic", "partition"], "offset", offset_bucket("offset", bucket_width))
+    return ranked.groupBy(F.floor(F.col("rank") / F.lit(int(limit))).alias("batch_id"), "topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("records")
+    )
+
+
+def drain_batches(schedule: DataFrame) -> DataFrame:
+    """Records and contributing partitions of each batch of a drain, and which is the last."""
+    last = schedule.agg(F.max("batch_id")).scalar()
+    return schedule.groupBy("batch_id").agg(
+        F.sum("records").alias("records"), F.count(F.lit(1)).cast("int").alias("partitions")
+    ).withColumn("last_batch", F.col("batch_id") == last)

@@ -11,10 +11,11 @@ from msgflow.functions.ids import bulk_action_line, stable_doc_id
 from msgflow.functions.jsonfn import envelope, payload_accepted, payload_reason, single_line
 from msgflow.functions.text import byte_length, decode_utf8, is_valid_utf8
 from msgflow.functions.timefmt import DEFAULT_ZONE, iso8601_zoned, millis_instant
-from msgflow.sources.records import decode_records
+from msgflow.sources.records import RECORD_KEY, decode_records, distinct_records
 
 DEFAULT_T0_MILLIS = 1611655182313
 DEFAULT_INDEX = "streaming"
+REJECTIONS = ["empty", "duplicate_key", "not_json"]
 BATCH_TS = "batch_ts"
 
 
@@ -48,7 +49,8 @@ def header_rows(records: DataFrame) -> DataFrame:
 
 
 def invalid_utf8(records: DataFrame) -> DataFrame:
-    """Records whose key or value bytes are not well-formed UTF-8."""
+    """Records whose key or value bytes are not well-formed UTF-8.  Takes copies of records,
+    which are removed from the few rows found."""
     bad_key = F.coalesce(~is_valid_utf8("key"), F.lit(False))
     bad_value = F.coalesce(~is_valid_utf8("value"), F.lit(False))
     return records.select(
@@ -58,7 +60,7 @@ def invalid_utf8(records: DataFrame) -> DataFrame:
         bad_key.alias("bad_key"),
         bad_value.alias("bad_value"),
         byte_length("value").cast("int").alias("value_bytes"),
-    ).filter(F.col("bad_key") | F.col("bad_value"))
+    ).filter(F.col("bad_key") | F.col("bad_value")).distinct()
 
 
 def values(records: DataFrame) -> DataFrame:
@@ -169,17 +171,21 @@ def envelopes(records: DataFrame, t0_millis: int = DEFAULT_T0_MILLIS, zone: str
 
 def validation(records: DataFrame) -> DataFrame:
     """Per record: whether the payload is one JSON value that splices safely, and why
-    not (``empty``, ``duplicate_key`` or ``not_json``)."""
-    return (
-        records.select(
-            "topic",
-            F.col("partition").alias("partition_id"),
-            F.col("offset").alias("record_offset"),
-            decode_utf8("value").alias("_p"),
-        )
-        .withColumn("accepted", payload_accepted("_p"))
-        .withColumn("reason", payload_reason("_p", "accepted"))
-        .drop("_p")
+    not (``empty``, ``duplicate_key`` or ``not_json``).  Takes copies of records; they are
+    removed once each payload is reduced to a number, its reason's place in REJECTIONS."""
+    reasons = F.array(*map(F.lit, REJECTIONS))
+    judged = (
+        records.select(*RECORD_KEY, decode_utf8("value").alias("_p"))
+        .withColumn("_accepted", payload_accepted("_p"))
+        .withColumn("_reason", payload_reason("_p", "_accepted"))
+        .select(*RECORD_KEY, F.coalesce(F.array_position(reasons, F.col("_reason")), F.lit(0)).cast("int").alias("_code"))
+    )
+    return distinct_records(judged).select(
+        "topic",
+        F.col("partition").alias("partition_id"),
+        F.col("offset").alias("record_offset"),
+        (F.col("_code") == 0).alias("accepted"),
+        F.get(reasons, F.col("_code") - 1).alias("reason"),
     )
 
 

@@ -67,7 +67,7 @@ def record_decode_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_utf8_records(spark: SparkSession, root: str) -> DataFrame:
     """Records whose key or value bytes are not well-formed UTF-8."""
-    return rec.invalid_utf8(distinct(spark, root))
+    return rec.invalid_utf8(records(spark, root))
 
 
 def replay_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +107,7 @@ def json_envelope(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, t0
 
 def payload_validate(spark: SparkSession, root: str) -> DataFrame:
     """Whether each payload is one JSON value that splices safely, and why not."""
-    return rec.validation(distinct(spark, root))
+    return rec.validation(records(spark, root))
 
 
 def stable_doc_id(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +131,7 @@ def notice_project(spark: SparkSession, root: str, topic: str = "farm.alerts") -
 
 def topic_partition_stats(spark: SparkSession, root: str) -> DataFrame:
     """Volume, offset and time range, null keys, tombstones and bytes per partition."""
-    return profile.partition_stats(distinct(spark, root))
+    return profile.partition_stats(records(spark, root))
 
 
 def offset_gap_report(spark: SparkSession, root: str) -> DataFrame:
@@ -174,17 +174,17 @@ def approx_distinct_keys_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate payload size quantiles per topic, with exact count and maximum."""
-    return profile.payload_size_quantiles(distinct(spark, root))
+    return profile.payload_size_quantiles(records(spark, root))
 
 
 def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Top-level fields and JSON types of object payloads per topic."""
-    return profile.payload_fields(distinct(spark, root))
+    return profile.payload_fields(records(spark, root))
 
 
 def header_schema_versions(spark: SparkSession, root: str) -> DataFrame:
     """Declared schema versions per topic from record headers."""
-    return profile.schema_versions(distinct(spark, root))
+    return profile.schema_versions(records(spark, root))
 
 
 def key_partition_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -199,33 +199,27 @@ def alert_frequency_windows(spark: SparkSession, root: str, topic: str = "farm.a
 
 def topic_compaction(spark: SparkSession, root: str, topic: str = "trap.status") -> DataFrame:
     """Write the compacted view of a topic as a table and return it."""
-    return write_table(profile.compacted(distinct(spark, root, topic)), f"{run_dir(spark, 'topic_compaction')}/compacted")
+    return write_table(profile.compacted(subscribe(records(spark, root), topic)), f"{run_dir(spark, 'topic_compaction')}/compacted")
 
 
 def rate_limited_batches(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, limit: int = 500) -> DataFrame:
-    """Drain a topic's backlog at most ``limit`` records per partition per batch and
-    report each executed batch: records, contributing partitions, whether it was last.
-    Each batch's figures come from one aggregation over that batch; the report holds
-    one small row per batch."""
-    from msgflow.streaming.drain import drain, plan_backlog
-
-    work = run_dir(spark, "rate_limited_batches")
-    batches = plan_backlog(distinct(spark, root, topic), f"{work}/plan", limit)
-    report: list[tuple[int, int, int, bool]] = []
-
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        row = batch.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("partition").alias("p")).first()
-        report.append((int(batch_id), int(row.n), int(row.p), batch_id == batches - 1))
-
-    drain(spark, f"{work}/plan", batches, count_batch, f"{work}/progress")
-    return spark.createDataFrame(report, "batch_id bigint, records bigint, partitions int, last_batch boolean")
+    """The batches in which a topic's backlog drains at most ``limit`` records per partition
+    per batch: records, contributing partitions, whether it is the last."""
+    return profile.drain_batches(profile.drain_schedule(subscribe(records(spark, root), topic), limit))
 
 
 def daily_trap_counts(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Pest counts per trap and UTC day from the readings topic."""
     from msgflow.operators.readings import daily_counts
 
-    return daily_counts(distinct(spark, root, topic))
+    return daily_counts(subscribe(records(spark, root), topic))
+
+
+def pest_pressure_by_site(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Daily pest pressure per site and species, in the site's own calendar days."""
+    from msgflow.operators.readings import pest_pressure
+
+    return pest_pressure(subscribe(records(spark, root), topic), table(spark, root, "devices"))
 
 
 # -- device registry -----------------------------------------------------------------
@@ -246,24 +240,46 @@ def silent_devices(spark: SparkSession, root: str) -> DataFrame:
     return dev.silent(table(spark, root, "devices"), records(spark, root))
 
 
+def firmware_rollout(spark: SparkSession, root: str, topic: str = "trap.status") -> DataFrame:
+    """Devices, sites and zones that report each firmware version, per UTC day."""
+    return dev.firmware_rollout(table(spark, root, "devices"), subscribe(records(spark, root), topic))
+
+
 # -- consumer groups -----------------------------------------------------------------
 
 
 def resume_from_committed_offsets(spark: SparkSession, root: str, group: str = "es-ingest", topic: str = DEFAULT_TOPIC,
-                                  reset: str = "latest") -> DataFrame:
+                                  reset: str = "latest", work: str | None = None) -> DataFrame:
     """Restart consumer group ``group`` on the replayed log: start each partition at the
-    group's last commit when it points into the log, else at the reset position.  The
-    starts are resolved once and kept beside the checkpoint; every batch then publishes
-    its progress to a commit log, so a further restart continues from there."""
+    group's last commit when it points into the log, else at the reset position, and return
+    the records delivered.
+
+    ``work`` is the group's own folder on shared storage; without it a new one is used.  Given
+    the same folder again, a restart continues after what earlier ones delivered, since every
+    batch publishes its progress there.  A restart that was interrupted is taken up with the
+    starts it had resolved."""
     from msgflow.sinks.commits import CommitLog
-    from msgflow.sinks.keyed import KeyedTable
+    from msgflow.sinks.keyed import KeyedTable, list_numbered, make_folder
     from msgflow.streaming.pipeline import run_to_end, start_stream
 
-    work = run_dir(spark, "resume_from_committed_offsets")
-    starts = resolve_resume_positions(spark, table(spark, root, "consumer_offsets"), distinct(spark, root, topic),
-                                      group, topic, reset, work)
-    out = KeyedTable(f"{work}/records", ["topic", "partition_id", "record_offset"])
-    commits = CommitLog(f"{work}/commits", group)
+    work = work or run_dir(spark, "resume_from_committed_offsets")
+    finished = list_numbered(spark, work, "finished_", complete_only=False)
+    known = table(spark, root, "consumer_offsets")
+    for n in finished:
+        before = f"{work}/restart_{n}"
+        # The starts count as commits too: a partition may have had nothing to deliver.
+        begun = spark.read.parquet(f"{before}/starts_{list_numbered(spark, before, 'starts_')[0]}")
+        known = known.unionByName(
+            begun.select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "partition",
+                         F.col("start_offset").alias("committed_offset"), F.col("resolved_at").alias("commit_time")),
+            allowMissingColumns=True,
+        )
+        if list_numbered(spark, f"{before}/commits", "b"):
+            known = known.unionByName(CommitLog(f"{before}/commits", group).read(spark))
+    here = f"{work}/restart_{len(finished)}"
+    starts = resolve_resume_positions(spark, known, records(spark, root), group, topic, reset, here)
+    out = KeyedTable(f"{here}/records", ["topic", "partition_id", "record_offset"])
+    commits = CommitLog(f"{here}/commits", group)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -276,16 +292,23 @@ def resume_from_committed_offsets(spark: SparkSession, root: str, group: str = "
 
     stream = dedup_replayed(subscribe(record_stream(spark, root), topic), REPLAY_DEDUP_DELAY)
     stream = stream.join(F.broadcast(starts), "partition").filter(F.col("offset") >= F.col("start_offset"))
-    run_to_end(start_stream(stream, deliver, f"{work}/checkpoint", "available_now"))
+    run_to_end(start_stream(stream, deliver, f"{here}/checkpoint", "available_now"))
+    make_folder(spark, f"{work}/finished_{len(finished)}")
     return out.read(spark).select("topic", "partition_id", "record_offset", "start_offset", "reset_applied")
 
 
-def resolve_resume_positions(spark: SparkSession, commits: DataFrame, records: DataFrame, group: str, topic: str,
+def resolve_resume_positions(spark: SparkSession, commits: DataFrame, log: DataFrame, group: str, topic: str,
                              reset: str, work: str) -> DataFrame:
-    """Start offsets of a restarting group, resolved once and stored under ``work``."""
-    path = f"{work}/start_offsets"
-    consumers.resume_positions(subscribe(commits, topic), records, group, reset).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Start offsets of a restarting group, resolved once and stored under ``work``.  A table
+    that an interrupted run left incomplete is passed over."""
+    from msgflow.sinks.keyed import list_numbered
+
+    complete = list_numbered(spark, work, "starts_")
+    if complete:
+        return spark.read.parquet(f"{work}/starts_{complete[0]}")
+    attempt = len(list_numbered(spark, work, "starts_", complete_only=False))
+    starts = consumers.resume_positions(subscribe(commits, topic), subscribe(log, topic), group, reset)
+    return write_table(starts.withColumn("resolved_at", F.current_timestamp()), f"{work}/starts_{attempt}")
 
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:

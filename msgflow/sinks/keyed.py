@@ -45,6 +45,12 @@ def list_numbered(spark: SparkSession, folder: str, prefix: str, complete_only:
     return sorted(out)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, as a marker; one that exists already stays."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 class KeyedTable:
     """Upsert table keyed by ``keys``; the winner per key has the greatest ``order``
     (default: the newest batch).  Callable as a ``foreachBatch`` writer.  ``schema``

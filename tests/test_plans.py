@@ -32,3 +32,14 @@ def test_index_readback_stays_on_the_jvm(spark):
 
     plan = _plan(index_readback_parse(spark, f"{data_root()}/sf0.01"))
     assert "EvalPython" not in plan and "Exchange" not in plan
+
+
+def test_copies_are_removed_without_moving_payloads(spark):
+    from msgflow.plans import records as jobs
+
+    root = f"{data_root()}/sf0.01"
+    for job in (jobs.topic_partition_stats, jobs.payload_size_quantiles, jobs.payload_validate, jobs.rate_limited_batches):
+        plan = _plan(job(spark, root))
+        assert "SortAggregate" not in plan, job.__name__
+        for line in plan.splitlines():
+            assert "Aggregate" not in line or "first(value" not in line, job.__name__

@@ -311,3 +311,61 @@ def test_exact_heavy_keys(spark, ds):
     got = {(r.topic, r.record_key): (r.est_records, r.topic_records)
            for r in heavy_keys(distinct(spark, _root(ds))).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_firmware_rollout_and_pest_pressure(spark, ds):
+    import json
+    import zoneinfo
+
+    devices = collections.defaultdict(list)
+    for d in brute.table(_root(ds), "devices"):
+        devices[d["device_key"]].append(d)
+    site = lambda d: None if d["site"] is None else d["site"].strip(" ").lower()
+
+    def objects(topic):
+        for r in brute.distinct_records(_root(ds), topic):
+            payload = brute.dec(r["value"])
+            if payload is not None and r["key"] is not None and brute.strict_json(payload)[0]:
+                value = json.loads(payload)
+                if isinstance(value, dict):
+                    yield r, value, devices.get(brute.dec(r["key"]), [])
+
+    rollout = collections.defaultdict(set)
+    for r, value, senders in objects("trap.status"):
+        if isinstance(value.get("fw"), str):
+            for d in senders:
+                rollout[value["fw"], r["timestamp"].astimezone(brute.UTC).date()].add((d["device_id"], site(d), d["zone"]))
+    want = {k: (len(v), len({s for _, s, _ in v} - {None}), len({z for _, _, z in v} - {None})) for k, v in rollout.items()}
+    assert {(r.firmware, r.day): (r.devices, r.sites, r.zones) for r in records.firmware_rollout(spark, _root(ds)).collect()} == want
+
+    first = {}
+    for r, value, senders in objects("trap.readings"):
+        if type(value.get("count")) is int and isinstance(value.get("species"), list):
+            known = first.get((r["key"], r["value"]))
+            if known is None or r["timestamp"] < known[0]:
+                first[r["key"], r["value"]] = (r["timestamp"], value, senders)
+    pressure = collections.defaultdict(list)
+    for ts, value, senders in first.values():
+        for d in senders:
+            day = ts.astimezone(zoneinfo.ZoneInfo(d["zone"] or "UTC")).date()
+            for species in {s for s in value["species"] if isinstance(s, str)}:
+                pressure[site(d), day, species].append((d["device_id"], value["count"]))
+    want = {k: (len({d for d, _ in v}), len(v), sum(n for _, n in v)) for k, v in pressure.items()}
+    got = {(r.site, r.day, r.species): (r.devices, r.readings, r.pests) for r in records.pest_pressure_by_site(spark, _root(ds)).collect()}
+    assert got == want and want
+
+
+def test_first_json_value_keeps_exact_text(spark):
+    """Made-up payloads that add fields after their value."""
+    import time
+
+    from msgflow.operators.index import first_json_value
+
+    long = '{"a":[' + ",".join(['{"b":"x]}\\\""}'] * 14_000) + "]}"
+    wanted = {'1.50,"x":2': "1.50", '"a\\"},b","x":1': '"a\\"},b"', ' {"k":[1.0,"]"] } ,"x":{}': ' {"k":[1.0,"]"] }',
+              'true}': "true", "[1": None, "": None, ",1": None, long + ',"x":1': long}
+    rows = spark.createDataFrame([(t,) for t in wanted], "text string")
+    begun = time.monotonic()
+    assert {r.text: r.value for r in rows.select("text", first_json_value("text").alias("value")).collect()} == wanted
+    assert time.monotonic() - begun < 20

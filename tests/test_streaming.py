@@ -199,35 +199,37 @@ def test_published_commits_resume_a_second_restart(spark, scratch):
     assert starts == {p: (o, False) for p, o in first.items()}
 
 
-def test_rate_limited_drain_caps_partitions_and_resumes(spark, scratch):
-    from msgflow.streaming.drain import drain, plan_backlog
+def test_drain_schedule_caps_partitions_per_batch(spark):
+    from msgflow.operators.profile import drain_batches, drain_schedule
 
     rows = [_rec("t", p, o, o, "K", "{}") for p, n in ((0, 7), (1, 3), (2, 12)) for o in range(100, 100 + n)]
-    records = spark.createDataFrame(rows, RECORD_SCHEMA)
-    batches = plan_backlog(records, f"{scratch}/plan", limit=5)
-    assert batches == 3
-    seen = []
-
-    class Flaky:
-        fired = False
-
-        def __call__(self, batch, batch_id):
-            got = sorted((r.partition, r.offset) for r in batch.collect())
-            if batch_id == 1 and not self.fired:
-                self.fired = True
-                raise RuntimeError("lost during batch 1")
-            seen.append((batch_id, got))
-
-    sink = Flaky()
-    with pytest.raises(RuntimeError):
-        drain(spark, f"{scratch}/plan", batches, sink, f"{scratch}/progress")
-    drain(spark, f"{scratch}/plan", batches, sink, f"{scratch}/progress")
-    assert [b for b, _ in seen] == [0, 1, 2]
-    want = {0: [], 1: [], 2: []}
-    for p, n in ((0, 7), (1, 3), (2, 12)):
-        for i, o in enumerate(range(100, 100 + n)):
-            want[i // 5].append((p, o))
-    assert {b: got for b, got in seen} == {b: sorted(v) for b, v in want.items()}
+    schedule = drain_schedule(spark.createDataFrame(rows + rows[:4], RECORD_SCHEMA), limit=5, bucket_width=4)
+    want = {(i // 5, p): (100 + i // 5 * 5, min(100 + n, 105 + i // 5 * 5) - 1) for p, n in ((0, 7), (1, 3), (2, 12)) for i in range(n)}
+    assert {(r.batch_id, r.partition): (r.first_offset, r.last_offset) for r in schedule.collect()} == want
+    batches = sorted(map(tuple, drain_batches(schedule).collect()))
+    assert batches == [(0, 13, 3, False), (1, 7, 2, False), (2, 2, 1, True)]
+
+
+@pytest.mark.parametrize("reset", ["latest", "earliest"])
+def test_second_restart_delivers_only_new_records(spark, scratch, reset):
+    from msgflow.plans.records import resume_from_committed_offsets
+
+    def arrive(rows):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic_records.parquet")
+
+    def restart():
+        got = resume_from_committed_offsets(spark, scratch, "g", "t", reset, work=f"{scratch}/group").collect()
+        return sorted((r.partition_id, r.record_offset) for r in got)
+
+    commits = [("g", "t", 0, 12, BASE, None)]
+    schema = "group_id string, topic string, partition int, committed_offset long, commit_time timestamp, metadata string"
+    spark.createDataFrame(commits, schema).write.parquet(f"{scratch}/consumer_offsets.parquet")
+    arrive([_rec("t", p, o, o, "K", "{}") for p in (0, 1) for o in range(10, 15)])
+    uncommitted = [(1, o) for o in range(10, 15)] if reset == "earliest" else []
+    assert restart() == [(0, 12), (0, 13), (0, 14)] + uncommitted
+    arrive([_rec("t", p, o, o, "K", "{}") for p in (0, 1) for o in range(15, 17)])
+    assert restart() == [(0, 15), (0, 16), (1, 15), (1, 16)]
+    assert restart() == []
 
 
 def test_heavy_key_summary_bounds_over_batches(spark, scratch):
