@@ -28,6 +28,12 @@ TURN, END = "<|turn|>", "<|end|>"
 CONTROL_STRINGS = ["<|", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "[INST]", "[/INST]"]
 REPLY_ROLE = "assistant"
 
+#: Formatted characters after which a task hands its examples on.
+_BATCH_CHARS = 4_000_000
+_EXAMPLES = pa.list_(
+    pa.struct([("example", pa.int64()), ("formatted", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64())])
+)
+
 _CONTROL = re.compile("(?=" + "|".join(map(re.escape, CONTROL_STRINGS)) + ")(.)", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(re.escape(TURN) + r"((?:\\.|[^\\\n])*)\n(.*?)" + re.escape(END) + "\n", re.DOTALL)
@@ -53,10 +59,11 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def reply_examples(conversations: DataFrame) -> DataFrame:
-    """Examples of all conversations, a table of conv_id, turn, role and text.
+def conversation_examples(conversations: DataFrame) -> DataFrame:
+    """One row per conversation: conv_id and its examples, an array of structs with example
+    (0, 1, ...), formatted, loss_start and loss_end, in characters.  ``conversations`` has the
+    columns conv_id, turn, role and text.
 
-    Returns conv_id, example (0, 1, ...), formatted, loss_start and loss_end, in characters.
     Turns are taken by turn number; equal numbers by role, then text, nulls first.  Null
     roles and texts are empty.  Rows without conv_id are conversations of a single turn, equal
     ones of as many turns as there are.  A conversation is built in one task, as each of its
@@ -66,44 +73,55 @@ def reply_examples(conversations: DataFrame) -> DataFrame:
     grouped = conversations.groupBy(key.alias("key")).agg(turns.alias("turns")).select("key.conv_id", "turns.role", "turns.text")
 
     def build(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, built, chars = [], [], 0
         for conv_id, roles, texts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            context, examples = "", []
-            for i, (role, text) in enumerate(zip(roles, texts, strict=True)):
-                turn, start, end = format_turn(role or "", text or "")
-                if role == REPLY_ROLE:
-                    examples.append((context + turn, len(context) + start, len(context) + end))
-                context += turn
-                if role != REPLY_ROLE and i == len(roles) - 1:
-                    examples.append((context, len(context), len(context)))
-            formatted, starts, ends = zip(*examples)
-            columns = [[conv_id] * len(examples), range(len(examples)), formatted, starts, ends]
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-            yield pa.record_batch(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["conv_id", "example", "formatted", "loss_start", "loss_end"]
-            )
-
-    return map_arrow(grouped, build, "conv_id long, example long, formatted string, loss_start long, loss_end long")
+            examples = _examples(roles, texts)
+            ids.append(conv_id)
+            built.append(examples)
+            chars += sum(len(e["formatted"]) for e in examples)
+            if chars > _BATCH_CHARS:
+                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(built, _EXAMPLES)], ["conv_id", "examples"])
+                ids, built, chars = [], [], 0
+        if ids:
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(built, _EXAMPLES)], ["conv_id", "examples"])
+
+    fields = "example: long, formatted: string, loss_start: long, loss_end: long"
+    return map_arrow(grouped, build, f"conv_id long, examples array<struct<{fields}>>")
+
+
+def _examples(roles: list[str | None], texts: list[str | None]) -> list[dict]:
+    context, spans = "", []
+    for i, (role, text) in enumerate(zip(roles, texts, strict=True)):
+        turn, start, end = format_turn(role or "", text or "")
+        whole = context + turn
+        if role == REPLY_ROLE:
+            spans.append((whole, len(context) + start, len(context) + end))
+        elif i == len(roles) - 1:
+            spans.append((whole, len(whole), len(whole)))
+        context = whole
+    return [{"example": n, "formatted": f, "loss_start": a, "loss_end": b} for n, (f, a, b) in enumerate(spans)]
+
+
+def reply_examples(conversations: DataFrame) -> DataFrame:
+    """The examples of ``conversation_examples`` as rows of their own: conv_id, example,
+    formatted, loss_start and loss_end."""
+    return conversation_examples(conversations).select("conv_id", F.inline("examples"))
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """What the examples of each conversation hold, read back from their text: conv_id,
     n_turns, turns_sha256 (over role and text of each turn, a line break after either),
-    loss_chars and loss_sha256 (over all trainable text, unescaped) and formatted_chars."""
-    trained = F.substring(F.col("formatted"), (F.col("loss_start") + 1).cast("int"), (F.col("loss_end") - F.col("loss_start")).cast("int"))
-    held = examples.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("example", trained.alias("trained"))))["trained"].alias("trained"),
-        F.max_by("formatted", "example").alias("last"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-    )
+    loss_chars and loss_sha256 (over all trainable text, unescaped) and formatted_chars.
+    ``examples`` is a table that ``conversation_examples`` returned."""
 
     def digest(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows = []
-        for conv_id, trained, last, chars in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            turns = read_turns(last)
+        for conv_id, examples in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            turns = read_turns(examples[-1]["formatted"])
             whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-            loss = "".join(map(unescape, trained))
+            loss = "".join(unescape(e["formatted"][e["loss_start"] : e["loss_end"]]) for e in examples)
             hashes = [hashlib.sha256(x.encode()).hexdigest() for x in (whole, loss)]
-            rows.append((conv_id, len(turns), hashes[0], len(loss), hashes[1], chars))
+            rows.append((conv_id, len(turns), hashes[0], len(loss), hashes[1], sum(len(e["formatted"]) for e in examples)))
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
         yield pa.record_batch(
             [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
@@ -111,4 +129,4 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
         )
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_arrow(held, digest, schema)
+    return map_arrow(examples.select("conv_id", "examples"), digest, schema)
