@@ -2,11 +2,13 @@
 
 Every document is measured by a few rates that are high in junk: signs per character,
 repeated lines, repeated word sequences, unusually short or long words.  How high is too high
-is decided by labelled documents: within each stratum and for each rule, the strictest cutoff
-is taken for which the exact binomial test shows that it rejects no more than a stated share
-of good documents.  The test's level is divided by the number of tests made, so all chosen
-cutoffs keep their promise together with the stated confidence.  A stratum with too few
-labels gets no cutoff, and its documents are judged by the base rule alone.
+is decided by labelled documents.  The cutoffs form one fixed order, loosest first, in which
+each step adds or tightens one.  For each stratum, as many steps are taken as the exact binomial
+test allows: all cutoffs together must reject no more than a stated share of good documents.
+Later steps never reject less, so the first step that fails ends the order, and the test's level
+is shared only among the strata.  A stratum with too few labels to pass even without a rejected
+document takes the cutoffs that hold for all labels together; the promise is then one about all
+strata as a whole.
 
 All of it is built-in column functions; texts never leave the JVM.
 """
@@ -77,24 +79,35 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def _steps() -> list[tuple[str, float]]:
+    """Rule and cutoff of each step: the loosest cutoff of every rule, then the next ones."""
+    longest = max(len(cutoffs) for _, cutoffs in RULES.values())
+    return [(rule, cutoffs[-i]) for i in range(1, longest + 1) for rule, (_, cutoffs) in RULES.items() if i <= len(cutoffs)]
+
+
 def choose_cutoffs(labelled: DataFrame, stratum: str, most_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
-    """Cutoffs per stratum: columns stratum and one for each rule, null where none is safe.
+    """Cutoffs per stratum: columns stratum, pooled and one for each rule, null where none is safe.
 
     ``labelled`` holds measured documents with a column quality, 1 for good ones.  With
-    confidence 1 - ``error`` in all of them together, the rules reject at most
-    ``most_rejected`` of each stratum's good documents."""
+    confidence 1 - ``error`` in all rows together, the rules reject at most ``most_rejected``
+    of each stratum's good documents.  The row with pooled set says the same of all labelled
+    documents as a whole; it is for strata that have no row, as their labels are too few."""
     good = labelled.where((F.col("quality") == 1) & ~base_failed()).withColumn("stratum", F.col(stratum).cast("string"))
-    share = most_rejected / len(RULES)
-    tests = [(rule, cutoff) for rule, (_, cutoffs) in RULES.items() for cutoff in cutoffs]
-    above = [F.count_if(F.expr(RULES[rule][0]) > cutoff).alias(f"t{i}") for i, (rule, cutoff) in enumerate(tests)]
-    counted = good.groupBy("stratum").agg(F.count("*").alias("n"), *above)
-    tested = F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"t{i}").alias("k")) for i, (r, c) in enumerate(tests)))
-    rows = counted.select("stratum", "n", F.inline(tested))
-    strata = counted.agg((F.count("*") * len(tests)).alias("tests"))
-    rows = rows.join(strata, F.lit(True))
-    safe = rows.where(binomial_tail(F.col("k"), F.col("n"), share) <= F.lit(error) / F.col("tests"))
-    chosen = [F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in RULES]
-    return safe.groupBy("stratum").agg(*chosen)
+    steps = _steps()
+    first = F.least(F.lit(len(steps)), *(F.when(F.expr(RULES[rule][0]) > cutoff, i) for i, (rule, cutoff) in enumerate(steps)))
+    rejected = F.array(*(F.count_if(F.col("first") <= i) for i in range(len(steps))))
+    each = good.select("stratum", first.alias("first")).groupBy("stratum").agg(F.count("*").alias("n"), rejected.alias("rejected"))
+    each = each.select("stratum", F.lit(False).alias("pooled"), "n", "rejected")
+    sums = F.array(*(F.coalesce(F.sum(F.get("rejected", F.lit(i))), F.lit(0)) for i in range(len(steps))))
+    pooled = each.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), sums.alias("rejected"))
+    rows = each.union(pooled.select(F.lit(None).cast("string"), F.lit(True), "n", "rejected"))
+    level = F.lit(error) / F.col("tests")
+    rows = rows.join(each.agg((F.count("*") + 1).alias("tests")), F.lit(True))
+    rows = rows.where(F.col("pooled") | (F.pow(F.lit(1 - most_rejected), F.col("n")) <= level))
+    safe = F.filter("rejected", lambda k: binomial_tail(k, F.col("n"), most_rejected) <= level)
+    rows = rows.withColumn("taken", F.size(safe))
+    strictest = lambda rule: F.least(F.lit(None).cast("double"), *(F.when(F.col("taken") > i, c) for i, (r, c) in enumerate(steps) if r == rule))
+    return rows.select("stratum", "pooled", *(strictest(rule).alias(rule) for rule in RULES))
 
 
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
@@ -119,13 +132,17 @@ def _log_factorial(x: Column) -> Column:
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
-    """``measured`` with base_failed and kept.  Documents of a stratum without cutoffs, a null
-    one included, are kept unless the base rule fails them.  ``cutoffs`` should be read from a
-    written table, so that Spark knows its size and joins it without moving the documents."""
-    cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), *(F.col(rule).alias(f"_{rule}") for rule in RULES))
-    joined = measured.join(cutoffs, F.col(stratum).cast("string").eqNullSafe(F.col("_stratum")), "left")
+    """``measured`` with base_failed and kept.  Documents of a stratum without a row in
+    ``cutoffs``, a null one included, are judged by the pooled cutoffs.  ``cutoffs`` should be
+    read from a written table, so that Spark knows its size and joins it without moving the
+    documents."""
+    limits = F.struct(*RULES)
+    own = cutoffs.where(~F.col("pooled")).select(F.col("stratum").alias("_stratum"), limits.alias("_own"))
+    joined = measured.join(own, F.col(stratum).cast("string").eqNullSafe(F.col("_stratum")), "left")
+    joined = joined.join(F.broadcast(cutoffs.where("pooled").select(limits.alias("_pooled"))), F.lit(True), "left")
+    joined = joined.withColumn("_limits", F.coalesce("_own", "_pooled"))
     rejected = F.lit(False)
     for rule, (rate, _) in RULES.items():
-        rejected = rejected | F.coalesce(F.expr(rate) > F.col(f"_{rule}"), F.lit(False))
+        rejected = rejected | F.coalesce(F.expr(rate) > F.col("_limits")[rule], F.lit(False))
     judged = joined.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~rejected})
-    return judged.drop("_stratum", *(f"_{rule}" for rule in RULES))
+    return judged.drop("_stratum", "_own", "_pooled", "_limits")

@@ -136,6 +136,20 @@ def test_measures_and_binomial_tail(spark, documents, rows):
     assert tail == pytest.approx(sum(__import__("math").comb(500, i) * 0.01**i * 0.99 ** (500 - i) for i in range(3)), rel=1e-8)
 
 
+def test_small_strata_get_cutoffs_that_reject_junk(spark):
+    """Made-up counts: four languages of 240 good documents, and one of 5 that only all labels together can judge."""
+    languages = ["a"] * 240 + ["b"] * 240 + ["c"] * 240 + ["d"] * 240 + ["e"] * 5
+    row = lambda lang, symbols, quality: (lang, 100, 500, symbols, 0, 0, 5, quality)
+    schema = "lang string, " + ", ".join(f"{name} long" for name in quality.MEASURES) + ", quality int"
+    labelled = spark.createDataFrame([row(lang, 0, 1) for lang in languages], schema)
+    cutoffs = quality.choose_cutoffs(labelled, "lang").cache()
+    assert {r.stratum for r in cutoffs.collect() if not r.pooled} == {"a", "b", "c", "d"}
+    asked = spark.createDataFrame([row(lang, n, 0) for lang in ["a", "e", "new", None] for n in (0, 200)], schema)
+    assert all(r.kept == (r.n_symbols == 0) for r in quality.judge(asked, cutoffs, "lang").collect())
+    unlabelled = quality.choose_cutoffs(labelled.limit(0), "lang")
+    assert quality.judge(asked, unlabelled, "lang").where("kept").count() == asked.count()
+
+
 def test_pseudonyms_keep_format_links_and_everything_else(spark):
     """Made-up personal data; the second number has a wrong check digit."""
     text = "Call +1 (212) 555-0951, card 4111111111111111 not 4111111111111112, 10.0.0.1 on 1999-02-28 ann.b@mail.example.com."
