@@ -42,6 +42,10 @@ TEMPLATES = {
         "licensed under cc by-sa 4.0",
         "this work is licensed under a creative commons attribution 4.0 international license",
     ],
+    "reserved": [
+        "all rights reserved",
+        "no part of this publication may be reproduced or transmitted in any form without the prior written permission of the publisher",
+    ],
 }
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *TEMPLATES]
@@ -50,6 +54,8 @@ _SPLIT = r"[^\p{L}\p{N}.\-]+"
 #: Share of a template's words that confirms a family.
 _CONFIRMED = 0.7
 _VARIANTS = 40
+#: Licence language: lines with one of these are reported even if no template resembles them.
+_CUE = r"licen[cs]|permission|redistribut|warrant|rights\s+reserved"
 
 
 def _words(text: Column) -> Column:
@@ -67,14 +73,28 @@ def _templates(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def paragraphs(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Lines of every text that hold a word of licence language, with their number."""
-    lines = documents.select(F.col(id_column), F.posexplode(F.split(text_column, "\n")).alias("line", "paragraph"))
-    return lines.where(F.regexp_like("paragraph", F.lit(_CUE)))
+def _telling_words() -> list[str]:
+    """Words of which every line has one that holds enough of a template to be confirmed.
 
+    A line that may lack m of a template's words has at least one of any m + 1 of them.  The
+    longest are taken, as they are the rarest in other texts, and only those of letters, as
+    these stand in the lower-case line just as they do among its words."""
+    telling = set()
+    for template in (t for texts in TEMPLATES.values() for t in texts):
+        words = list(dict.fromkeys(template.split()))
+        lacking = max(m for m in range(len(words)) if (len(words) - m) / len(words) >= _CONFIRMED)
+        telling.update(sorted(filter(str.isalpha, words), key=len, reverse=True)[: lacking + 1])
+    return sorted(telling)
 
-#: Every template has one of these words; a paragraph without any cannot be confirmed.
-_CUE = r"(?i)licen[cs]|permission|redistribut|warrant"
+
+def paragraphs(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Lines of every text that are in licence language or hold most of a template's words,
+    with their number and words."""
+    lines = documents.select(F.col(id_column), F.posexplode(F.split(text_column, "\n")).alias("line", "paragraph"))
+    lines = lines.where(F.regexp_like(F.lower("paragraph"), F.lit("|".join([_CUE, *_telling_words()]))))
+    lines = _compared(lines.withColumn("words", _words(F.col("paragraph"))))
+    cue = F.regexp_like(F.lower("paragraph"), F.lit(_CUE))
+    return lines.where(cue | (F.col("agreement") >= _CONFIRMED)).drop("agreement")
 
 
 def train(documents: DataFrame, text_column: str = "text", ordinary_paragraphs: int = 4000, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
@@ -133,8 +153,7 @@ def licence_statements(documents: DataFrame, id_column: str = "doc_id", text_col
     columns are ignored."""
     model, limits = train(documents.select(F.col(text_column)), text_column)
     least = {row["family"]: row["least"] for row in limits.toLocalIterator()}
-    lines = paragraphs(documents, id_column, text_column).withColumn("words", _words(F.col("paragraph")))
-    lines = lines.withColumn("terms", _terms(F.col("words")))
+    lines = paragraphs(documents, id_column, text_column).withColumn("terms", _terms(F.col("words")))
     scored = model.transform(lines).withColumn("p", vector_to_array("probability"))
     named = scored.withColumn("guess", F.element_at(F.array(*map(F.lit, FAMILIES)), (F.col("prediction") + 1).cast("int")))
     named = _compared(named.withColumn("probability", F.array_max("p")), "guess")

@@ -180,6 +180,21 @@ def test_licence_statements(spark, documents):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1000, 1, "mit"), (1001, 0, "apache"), (1002, 0, "unknown")]
 
 
+def test_lines_without_licence_words_are_classified_too(spark, documents):
+    notes = ["text\nAll rights reserved.", "Text under CC BY-SA 4.0", "they reserved all seats under the roof"]
+    more = spark.createDataFrame(list(enumerate(notes, 1000)), "doc_id long, text string")
+    found = licenses.licence_statements(documents.select("doc_id", "text").union(more)).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1000, 1, "reserved"), (1001, 0, "cc")]
+
+
+def test_every_line_near_a_template_has_a_telling_word():
+    draw = random.Random(4)
+    telling = set(licenses._telling_words())
+    for words in (list(dict.fromkeys(t.split())) for texts in licenses.TEMPLATES.values() for t in texts):
+        enough = next(n for n in range(len(words) + 1) if n / len(words) >= 0.7)
+        assert all(telling & set(draw.sample(words, enough)) for _ in range(2000))
+
+
 def test_empty_tables(documents):
     nothing = documents.limit(0)
     assert similar_components(nothing).isEmpty() and remove_repeated_passages(nothing).isEmpty()
