@@ -28,10 +28,24 @@ PATTERNS = {
     "ip": rf"{_NOT_INSIDE}\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\w\-]|\.\d)",
     "date": rf"{_NOT_INSIDE}(?:19|20)\d\d-\d\d-\d\d(?![\w\-])",
     "phone": r"(?<![\w.+\-])(?:(?:\+1[ .\-]?\(?|\()\d{3}\)?[ .\-]?\d{3}|[2-9]\d\d[ .\-][2-9]\d\d)[ .\-]\d{4}(?![\w\-])",
-    "card": rf"{_NOT_INSIDE}\d(?:[ \-]?\d){{12,18}}(?![\w\-])",
 }
+#: Card numbers may stand next to other numbers, so a whole row of numbers is taken, up to other personal data.
+_NUMBER = r"\d++(?:-\d++)*+(?![\w\-])"
+_OTHER = "|".join(PATTERNS.values())
+PATTERNS["card"] = rf"{_NOT_INSIDE}(?=\d(?:[ \-]?\d){{12}}){_NUMBER}(?: (?!{_OTHER}){_NUMBER})*+"
 _ANY = "|".join(PATTERNS.values())
 
+#: How the digits of card numbers are usually grouped, in the order in which they are tried.
+_CARD_GROUPS = [
+    r"\d{13,19}",
+    r"\d{4}(?:[ \-]\d{4}){3}",
+    r"\d{4}(?:[ \-]\d{4}){3}[ \-]\d{3}",
+    r"\d{4}[ \-]\d{6}[ \-]\d{5}",
+    r"\d{4}[ \-]\d{6}[ \-]\d{4}",
+    r"\d{4}(?:[ \-]\d{3}){3}",
+]
+_ANY_GROUPS = r"\d(?:[ \-]?\d){12,18}"
+
 
 def pseudonymise(documents: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``documents`` with personal data in ``text_column`` replaced, and n_replaced (long).
@@ -44,8 +58,8 @@ def pseudonymise(documents: DataFrame, key: str, text_column: str = "text") -> D
     prepared = documents.select(*names, found.alias("_found"))
     prepared = prepared.withColumn("_new", F.transform("_found", lambda m: _pseudonym(m, key)))
     between = F.split(text_column, _ANY, -1)
-    joined = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i), F.lit("")))), "")
-    changed = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda x: x["_found"] != x["_new"]))
+    joined = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i)["text"], F.lit("")))), "")
+    changed = F.aggregate("_new", F.lit(0), lambda total, new: total + new["n"])
     text = F.when(F.size("_found") > 0, joined).otherwise(F.col(text_column)).alias(text_column)
     count = F.coalesce(F.greatest(changed, F.lit(0)), F.lit(0)).cast("long").alias("n_replaced")
     return prepared.select(*(text if c == text_column else F.col(c) for c in names), count)
@@ -61,17 +75,60 @@ def _luhn_valid(digits: Column) -> Column:
 
 
 def _pseudonym(match: Column, key: str) -> Column:
+    """The new text of a match, and n, how many values in it were replaced."""
     is_a = lambda kind: F.regexp_like(match, F.lit(f"^(?:{PATTERNS[kind]})$"))
-    digits = F.regexp_replace(match, r"\D", "")
+    single = lambda new: _let(F.coalesce(new, match), lambda t: F.struct(t.alias("text"), (t != match).cast("int").alias("n")))
     new = (
         F.when(is_a("email"), _permute_text(match, F.regexp_extract(match, r"^(.*)\.[^.]*$", 1), key))
         .when(is_a("credential"), _permute_text(match, F.regexp_extract(match, r"([A-Za-z0-9+/_\-]*)$", 1), key))
         .when(is_a("ip"), _ip(match, key))
         .when(is_a("date"), _date(match, key))
-        .when(is_a("phone"), _let(digits, lambda d: _fill(match, _phone(d, key))))
-        .otherwise(_let(digits, lambda d: F.when(_luhn_valid(d), _fill(match, _card(d, key)))))
+        .when(is_a("phone"), _let(_digits(match), lambda d: _fill(match, _phone(d, key))))
     )
-    return F.coalesce(new, match)
+    other = F.regexp_like(match, F.lit(f"^(?:{_OTHER})$"))
+    return F.when(other, single(new)).otherwise(_cards(match, key))
+
+
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, r"\D", "")
+
+
+def _cards(match: Column, key: str) -> Column:
+    """A row of numbers with the card numbers in it replaced, and how many.
+
+    From left to right, a card number is whole numbers of the row in a usual grouping whose
+    check digit is right.  At the start of the row and after a card number, any grouping will
+    do, the longest one."""
+    numbers = F.regexp_extract_all(match, F.lit(r"\d+[ \-]?"), F.lit(0))
+    none = F.array().cast("array<struct<at: int, n: int>>")
+
+    def replaced(numbers: Column) -> Column:
+        def card_at(i: Column, free: Column) -> Column:
+            def valid(rest: Column) -> Column:
+                usual = [F.regexp_extract(rest, rf"^({groups})(?!\d)", 1) for groups in _CARD_GROUPS]
+                any_groups = F.when(i == free, F.regexp_extract(rest, rf"^({_ANY_GROUPS})(?!\d)", 1))
+                return F.get(F.filter(F.array(*usual, any_groups), lambda c: (c != "") & _luhn_valid(_digits(c))), F.lit(0))
+
+            return _let(F.array_join(F.slice(numbers, i + 1, F.lit(19)), ""), valid)
+
+        def step(s: Column, i: Column) -> Column:
+            taken = lambda n: F.struct((i + n).alias("free"), F.concat(s["cards"], F.array(F.struct(i.alias("at"), n.alias("n")))).alias("cards"))
+            found = lambda card: F.when(card.isNull(), s).otherwise(taken(F.regexp_count(card, F.lit(r"\d+"))))
+            return F.when(i < s["free"], s).otherwise(_let(card_at(i, s["free"]), found))
+
+        start = F.struct(F.lit(0).alias("free"), none.alias("cards"))
+        return _let(F.aggregate(F.sequence(F.lit(0), F.size(numbers) - 1), start, step), lambda s: put(numbers, s["cards"], s["free"]))
+
+    def put(numbers: Column, cards: Column, end: Column) -> Column:
+        text = lambda at, n: F.array_join(F.slice(numbers, at + 1, n), "")
+        before = lambda k: F.when(k > 0, F.get(cards, k - 1)["at"] + F.get(cards, k - 1)["n"]).otherwise(0)
+        new = lambda old: F.struct(old.alias("old"), _let(_digits(old), lambda d: _fill(old, _card(d, key))).alias("new"))
+        parts = F.transform(cards, lambda c, k: F.struct(text(before(k), c["at"] - before(k)).alias("gap"), _let(text(c["at"], c["n"]), new).alias("card")))
+        whole = lambda p: F.concat(F.array_join(F.transform(p, lambda x: F.concat(x["gap"], x["card"]["new"])), ""), text(end, F.size(numbers)))
+        n = lambda p: F.size(F.filter(p, lambda x: x["card"]["old"] != x["card"]["new"]))
+        return _let(parts, lambda p: F.struct(whole(p).alias("text"), n(p).alias("n")))
+
+    return _let(numbers, replaced)
 
 
 def _digest(key: str, *parts: Column) -> Column:

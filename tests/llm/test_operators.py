@@ -161,6 +161,21 @@ def test_pseudonyms_keep_format_links_and_everything_else(spark):
     assert null.text is None and clean.text == "clean 3.14 text"
 
 
+def test_card_numbers_are_found_among_other_numbers(spark):
+    """Made-up card numbers next to dates, codes and other numbers."""
+    plain, grouped, short = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005"
+    texts = [f"{plain} 12/27", f"{plain} 123", f"{grouped} 123", f"12 {grouped}", f"1234 {grouped} 12/27 123", f"{short} 1234", f"7 {plain} {plain} 9"]
+    texts += [f"{plain} 2nd", f"{plain} 12-3x", "41111111 11111111 41111111 11111111", f"{plain} 10.0.0.1", f"1234567 2024-01-02 {plain}", f"{plain} 212-555-0951"]
+    kept = ["4111111111111112 12/27", " ".join(["7"] * 20_000), f"{plain}-x"]
+    rows = spark.createDataFrame([(t,) for t in texts + kept], "text string").coalesce(1)
+    got = [(r.text, r.n_replaced) for r in pseudonyms.pseudonymise(rows, "key").collect()]
+    assert [n for _, n in got] == [1, 1, 1, 1, 1, 1, 2, 1, 1, 2, 2, 2, 2, 0, 0, 0]
+    assert [t for t, _ in got[len(texts) :]] == kept
+    new = got[0][0][:16]
+    assert got[1][0] == f"{new} 123" and got[6][0] == f"7 {new} {new} 9" and got[3][0].replace(" ", "") == f"12{new}"
+    assert not any(c in t for t, _ in got[: len(texts)] for c in (plain, grouped, short, "10.0.0.1", "2024-01-02", "555-0951"))
+
+
 def test_number_permutation_is_one_to_one(spark):
     pairs = spark.range(17 * 30).select(pseudonyms.permute_pair(F.floor(F.col("id") / 30), F.col("id") % 30, 17, 30, "k", "t").alias("p"))
     assert pairs.select("p.x", "p.y").distinct().where("x < 17 AND y < 30").count() == 17 * 30
