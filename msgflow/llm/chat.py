@@ -28,10 +28,14 @@ TURN, END = "<|turn|>", "<|end|>"
 CONTROL_STRINGS = ["<|", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "[INST]", "[/INST]"]
 REPLY_ROLE = "assistant"
 
-#: Formatted characters after which a task hands its examples on.
+#: Formatted characters that a batch of several examples may hold; a longer example is a batch of its own.
 _BATCH_CHARS = 4_000_000
-_EXAMPLES = pa.list_(
-    pa.struct([("example", pa.int64()), ("formatted", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64())])
+_EXAMPLE = pa.schema(
+    [("conv_id", pa.int64()), ("example", pa.int64()), ("formatted", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64())]
+)
+_DIGEST = pa.schema(
+    [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string())]
+    + [("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
 )
 
 _CONTROL = re.compile("(?=" + "|".join(map(re.escape, CONTROL_STRINGS)) + ")(.)", re.DOTALL)
@@ -59,74 +63,87 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def conversation_examples(conversations: DataFrame) -> DataFrame:
-    """One row per conversation: conv_id and its examples, an array of structs with example
-    (0, 1, ...), formatted, loss_start and loss_end, in characters.  ``conversations`` has the
-    columns conv_id, turn, role and text.
+def reply_examples(conversations: DataFrame) -> DataFrame:
+    """One row per example: conv_id, example (0, 1, ... in each conversation), formatted,
+    loss_start and loss_end, in characters.  ``conversations`` has the columns conv_id, turn,
+    role and text.
 
     Turns are taken by turn number; equal numbers by role, then text, nulls first.  Null
     roles and texts are empty.  Rows without conv_id are conversations of a single turn, equal
     ones of as many turns as there are.  A conversation is built in one task, as each of its
-    last examples holds all of it.  Other columns are ignored."""
+    last examples holds all of it; its examples follow each other.  Other columns are ignored."""
     key = F.struct("conv_id", F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).alias("alone"))
     turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     grouped = conversations.groupBy(key.alias("key")).agg(turns.alias("turns")).select("key.conv_id", "turns.role", "turns.text")
+    return map_arrow(grouped, _build, "conv_id long, example long, formatted string, loss_start long, loss_end long")
+
+
+def _build(conversations: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows, chars = [], 0
+    for conversation in zip(*conversations.columns, strict=True):
+        conv_id, roles, texts = (value.as_py() for value in conversation)
+        for number, (formatted, start, end) in enumerate(_examples(roles, texts)):
+            if rows and chars + len(formatted) > _BATCH_CHARS:
+                yield _batch(rows, _EXAMPLE)
+                rows, chars = [], 0
+            rows.append((conv_id, number, formatted, start, end))
+            chars += len(formatted)
+    if rows:
+        yield _batch(rows, _EXAMPLE)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
-    def build(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, built, chars = [], [], 0
-        for conv_id, roles, texts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            examples = _examples(roles, texts)
-            ids.append(conv_id)
-            built.append(examples)
-            chars += sum(len(e["formatted"]) for e in examples)
-            if chars > _BATCH_CHARS:
-                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(built, _EXAMPLES)], ["conv_id", "examples"])
-                ids, built, chars = [], [], 0
-        if ids:
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(built, _EXAMPLES)], ["conv_id", "examples"])
-
-    fields = "example: long, formatted: string, loss_start: long, loss_end: long"
-    return map_arrow(grouped, build, f"conv_id long, examples array<struct<{fields}>>")
-
-
-def _examples(roles: list[str | None], texts: list[str | None]) -> list[dict]:
-    context, spans = "", []
+
+def _examples(roles: list[str | None], texts: list[str | None]) -> Iterator[tuple[str, int, int]]:
+    context = ""
     for i, (role, text) in enumerate(zip(roles, texts, strict=True)):
         turn, start, end = format_turn(role or "", text or "")
-        whole = context + turn
+        before, context = len(context), context + turn
         if role == REPLY_ROLE:
-            spans.append((whole, len(context) + start, len(context) + end))
+            yield context, before + start, before + end
         elif i == len(roles) - 1:
-            spans.append((whole, len(whole), len(whole)))
-        context = whole
-    return [{"example": n, "formatted": f, "loss_start": a, "loss_end": b} for n, (f, a, b) in enumerate(spans)]
-
-
-def reply_examples(conversations: DataFrame) -> DataFrame:
-    """The examples of ``conversation_examples`` as rows of their own: conv_id, example,
-    formatted, loss_start and loss_end."""
-    return conversation_examples(conversations).select("conv_id", F.inline("examples"))
+            yield context, len(context), len(context)
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """What the examples of each conversation hold, read back from their text: conv_id,
     n_turns, turns_sha256 (over role and text of each turn, a line break after either),
     loss_chars and loss_sha256 (over all trainable text, unescaped) and formatted_chars.
-    ``examples`` is a table that ``conversation_examples`` returned."""
-
-    def digest(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for conv_id, examples in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            turns = read_turns(examples[-1]["formatted"])
-            whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-            loss = "".join(unescape(e["formatted"][e["loss_start"] : e["loss_end"]]) for e in examples)
-            hashes = [hashlib.sha256(x.encode()).hexdigest() for x in (whole, loss)]
-            rows.append((conv_id, len(turns), hashes[0], len(loss), hashes[1], sum(len(e["formatted"]) for e in examples)))
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-        yield pa.record_batch(
-            [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
-            ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"],
-        )
+
+    ``examples`` is what ``reply_examples`` returned, in that order: they are read one at a
+    time, and an example that does not follow its predecessor is an error."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conv_id, last, number = None, None, -1
+        loss, loss_chars, chars = hashlib.sha256(), 0, 0
+
+        def row() -> tuple:
+            turns = read_turns(last)
+            whole = hashlib.sha256()
+            for role, text in turns:
+                whole.update(f"{role}\n{text}\n".encode())
+            return conv_id, len(turns), whole.hexdigest(), loss_chars, loss.hexdigest(), chars
+
+        for batch in batches:
+            rows = []
+            for example in zip(*batch.columns, strict=True):
+                new_id, new_number, formatted, start, end = (value.as_py() for value in example)
+                if new_number == 0:
+                    if last is not None:
+                        rows.append(row())
+                    conv_id, loss, loss_chars, chars = new_id, hashlib.sha256(), 0, 0
+                elif (new_id, new_number) != (conv_id, number + 1):
+                    raise ValueError(f"example {new_number} of conversation {new_id} does not follow the one before it")
+                reply = unescape(formatted[start:end])
+                loss.update(reply.encode())
+                last, number = formatted, new_number
+                loss_chars, chars = loss_chars + len(reply), chars + len(formatted)
+            if rows:
+                yield _batch(rows, _DIGEST)
+        if last is not None:
+            yield _batch([row()], _DIGEST)
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_arrow(examples.select("conv_id", "examples"), digest, schema)
+    return examples.select("conv_id", "example", "formatted", "loss_start", "loss_end").mapInArrow(digest, schema)

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,20 @@ def test_chat_examples_round_trip(spark):
     assert chat.read_turns(last[2]) == [("a\\\nb", "x"), ("", "alone")]
 
 
+def test_long_conversations_are_handed_on_in_small_batches(spark):
+    """Made-up turns; all examples together are many times as long as a batch may be."""
+    turns = [(1, i, "assistant" if i % 2 else "user", f"{i} " * 500) for i in range(300)] + [(2, 0, "user", "hi")]
+    examples = chat.reply_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    batch = pa.record_batch({"conv_id": [1], "role": [[t[2] for t in turns[:-1]]], "text": [[t[3] for t in turns[:-1]]]})
+    got = [(b.num_rows, sum(map(len, b["formatted"].to_pylist()))) for b in chat._build(batch)]
+    assert sum(n for n, _ in got) == 150 and len(got) > 5 and all(n == 1 or chars <= 4_000_000 for n, chars in got)
+    digests = {r.conv_id: r for r in chat.conversation_digests(examples).collect()}
+    whole = "".join(f"{role}\n{text}\n" for _, _, role, text in turns[:-1])
+    loss = "".join(t[3] for t in turns[1:-1:2])
+    assert digests[1].turns_sha256 == hashlib.sha256(whole.encode()).hexdigest() and digests[1].n_turns == 300
+    assert digests[1].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest() and digests[2].n_turns == 1
+
+
 def test_url_rules_pick_the_longest_fit(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x", "block"), ("a.com", "/x/y/", "allow"), ("b+c.org", "/", "block")]
     urls = ["http://A.com/xyz", "http://w.a.com/x/y/1?q", "http://aa.com/x", "http://a.com", "http://b+c.org/", "no url", None, None]
