@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from msgflow.llm import chat, language, licenses, pseudonyms, quality
 from msgflow.llm.decontaminate import contained_items
 from msgflow.llm.mixing import mix_sources
@@ -68,6 +69,13 @@ def test_similar_components_match_all_pairs(documents, rows, size, percent):
     assert got == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_one_of_all_copies_is_kept_whatever_their_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (3, texts[2])]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.text for r in kept.collect()) == texts
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_always_share_a_key(percent):
     draw = np.random.default_rng(5)
