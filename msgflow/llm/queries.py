@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from msgflow.llm.passages import remove_repeated_passages
 from msgflow.llm.pseudonyms import pseudonymise
 from msgflow.llm.quality import MEASURES, choose_cutoffs, judge, measure
 from msgflow.llm.tables import Workspace
+from msgflow.llm.top_k import top_k
 from msgflow.llm.url_rules import judge_urls, url_rules
+from msgflow.llm.vector_codes import compress_vectors
 from msgflow.workspace import load
 
 #: Hosts, paths and verdicts of the crawl's site list.
@@ -81,3 +85,25 @@ def pseudonymised_documents(spark: SparkSession, root: str, key: str = "trial ke
 def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licence statements in the documents, with their family."""
     return licence_statements(load(spark, root, "documents"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as a code of 16 bytes, with its error and the sum of errors of its label.
+
+    Error sums are one row a label.  They are written first, so that Spark knows their size
+    when it chooses how to join them with the codes."""
+    vectors = load(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    codes, codebooks = compress_vectors(vectors)
+    work = Workspace(vectors, "vector_codes")
+    codes = work.save(codes, "codes")
+    errors = work.save(codes.groupBy(F.col("label").alias("of")).agg(F.sum("_error").alias("label_error")), "errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return codes.join(errors, codes["label"].eqNullSafe(errors["of"])).select(
+        "vec_id", F.lower(F.hex("_code")).alias("code"), F.col("_error").alias("error"), "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = load(spark, root, "embeddings").select("vec_id", "embedding")
+    return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
