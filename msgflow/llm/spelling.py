@@ -35,7 +35,7 @@ _LOOKED_UP = 256
 #: Bytes of A-Z, a-z and, after the byte C3, of the letters U+00C0 to U+00FF in UTF-8.
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 
 
 def letter_runs(texts: pa.Array) -> Iterator[tuple[pa.StringArray, np.ndarray, np.ndarray, np.ndarray]]:
