@@ -3,47 +3,93 @@
 A known word counts with the logarithm of its frequency in each language.  An unseen word is
 scored by its character n-grams, the longest length of which any is known; only where none
 is does the next shorter length count.  The language with the highest sum wins.
+
+All distinct words of some texts are scored at once, as arrays: n-grams are hashed to 64 bits
+and looked up in sorted tables.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgflow.llm.tables import map_arrow
+from msgflow.llm.tables import map_arrow, text_slices
+from msgflow.llm.words import mix
 
-#: Letters only: digits, underscores and all other signs separate words.
-_WORD = re.compile(r"[^\W\d_]+")
-_LETTERS = r"[^\p{L}\p{M}]+"
+_U = np.uint64
+#: A word is a letter and the letters and combining marks that follow; all else separates.
+_WORD = r"\p{L}[\p{L}\p{M}]*"
+_NO_WORD = r"(?:[^\pL\pM]+|^)\pM*"
 LONGEST_NGRAM = 5
+#: A model holds a column for each language.
+MOST_LANGUAGES = 4096
+_SLICE_BYTES = 1 << 23
+_WORDS_AT_ONCE = 1 << 15
+
+
+class _Characters:
+    """The characters of marked words in a row, and the n-grams in them."""
+
+    def __init__(self, words: list[str]):
+        text = "".join(f"^{word}$" for word in words)
+        self.code = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(_U)
+        length = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 2
+        self.word = np.repeat(np.arange(len(words)), length)
+        self.left = np.cumsum(length)[self.word] - np.arange(len(self.code))
+
+    def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all n-grams of ``size`` characters, and the word that each is in."""
+        at = np.flatnonzero(self.left >= size)
+        total = np.full(len(at), size, dtype=_U)
+        for k in range(size):
+            total = (total + self.code[at + k]) * _U(0xD1342543DE82EF95)
+        return mix(total), self.word[at]
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and of character n-grams, one value per language."""
+    """Log frequencies by language: of ``words``, and of n-grams of 1, 2, ... characters, each
+    a sorted table of hashes with a row of values for each."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    ngrams: dict[str, np.ndarray]
-
-    def word_score(self, word: str) -> np.ndarray | None:
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        marked = f"^{word[:64]}$"
-        for size in range(min(LONGEST_NGRAM, len(marked)), 0, -1):
-            parts = [self.ngrams.get(marked[i : i + size]) for i in range(len(marked) - size + 1)]
-            parts = [p for p in parts if p is not None]
-            if parts:
-                return sum(parts) / len(parts)
-        return None
+    words: pa.Array
+    word_scores: np.ndarray
+    ngrams: list[tuple[np.ndarray, np.ndarray]]
+
+    def score(self, words: pa.Array) -> np.ndarray:
+        """A row for each word, with a value for each language."""
+        place = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        scores = np.zeros((len(words), len(self.languages)))
+        scores[place >= 0] = self.word_scores[place[place >= 0]]
+        unseen = np.flatnonzero(place < 0)
+        for at in range(0, len(unseen), _WORDS_AT_ONCE):
+            some = unseen[at : at + _WORDS_AT_ONCE]
+            scores[some] = self._back_off(words.take(pa.array(some)).to_pylist())
+        return scores
+
+    def _back_off(self, words: list[str]) -> np.ndarray:
+        characters = _Characters(words)
+        scores = np.zeros((len(words), len(self.languages)))
+        open_ = np.ones(len(words), dtype=bool)
+        for size in range(LONGEST_NGRAM, 0, -1):
+            known, values = self.ngrams[size - 1]
+            ngram, word = characters.ngrams(size)
+            ngram, word = ngram[open_[word]], word[open_[word]]
+            place = np.minimum(np.searchsorted(known, ngram), len(known) - 1)
+            found = known[place] == ngram
+            place, word = place[found], word[found]
+            n = np.bincount(word, minlength=len(words))
+            for language in range(len(self.languages)):
+                total = np.bincount(word, weights=values[place, language], minlength=len(words))
+                scores[:, language] += np.divide(total, n, out=np.zeros(len(words)), where=n > 0)
+            open_ &= n == 0
+        return scores
 
 
 def learn_languages(
@@ -57,44 +103,48 @@ def learn_languages(
 
     At most about ``documents_per_language`` texts of each language are read, chosen by a
     hash of the text, and the most frequent ``words_per_language`` words of each are kept,
-    which bounds the model.  Rows without text or language teach nothing."""
+    which bounds the model.  Rows without text or language teach nothing, and an empty table
+    gives a model without languages.  Texts are read whole, and words may be of any length.
+    More than MOST_LANGUAGES languages are an error."""
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
-    chance = F.lit(float(documents_per_language)) / F.col("n")
-    counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    sample = rows.join(counts, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < chance * (1 << 30))
-    words = sample.select("lang", F.explode(F.split(F.lower("text"), _LETTERS)).alias("word")).where("word <> ''")
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n")).limit(MOST_LANGUAGES + 1).collect()
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"a model holds at most {MOST_LANGUAGES} languages")
+    chances = [(row.lang, min(1.0, documents_per_language / row.n)) for row in counts]
+    # One row a language, at most MOST_LANGUAGES, so the texts stay where they are.
+    chances = F.broadcast(rows.sparkSession.createDataFrame(chances, "lang string, chance double"))
+    sample = rows.join(chances, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("chance") * (1 << 30))
+    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))).alias("word"))
     words = words.groupBy("lang", "word").count()
     ranked = words.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
     table = ranked.where(F.col("rank") <= words_per_language).select("lang", "word", "count").toPandas()
     languages = sorted(table["lang"].unique())
-    position = {language: i for i, language in enumerate(languages)}
-    word_counts: dict[str, np.ndarray] = {}
-    ngram_counts: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_NGRAM + 1)]
-    for language, word, count in zip(table["lang"], table["word"], table["count"]):
-        at = position[language]
-        word_counts.setdefault(word, np.zeros(len(languages)))[at] += count
-        marked = f"^{word[:64]}$"
-        for size in range(1, LONGEST_NGRAM + 1):
-            for i in range(len(marked) - size + 1):
-                ngram_counts[size].setdefault(marked[i : i + size], np.zeros(len(languages)))[at] += count
-    ngrams = {k: v for counted in ngram_counts for k, v in _log_shares(counted, len(languages)).items()}
-    return LanguageModel(languages, _log_shares(word_counts, len(languages)), ngrams)
-
-
-def _log_shares(counts: dict[str, np.ndarray], n_languages: int) -> dict[str, np.ndarray]:
+    language = np.searchsorted(np.array(languages, dtype=object), table["lang"].to_numpy()) if languages else np.empty(0, np.int64)
+    count = table["count"].to_numpy(dtype=np.int64)
+    known = pa.array(table["word"], pa.string()).dictionary_encode()
+    characters = _Characters(table["word"].tolist())
+    ngrams = []
+    for size in range(1, LONGEST_NGRAM + 1):
+        ngram, word = characters.ngrams(size)
+        hashes, place = np.unique(ngram, return_inverse=True)
+        ngrams.append((hashes, _log_shares(place, language[word], count[word], len(hashes), len(languages))))
+    scores = _log_shares(known.indices.to_numpy(), language, count, len(known.dictionary), len(languages))
+    return LanguageModel(languages, known.dictionary, scores, ngrams)
+
+
+def _log_shares(row: np.ndarray, language: np.ndarray, count: np.ndarray, n_rows: int, n_languages: int) -> np.ndarray:
     """Counts as log frequencies within each language; half a count stands for none."""
-    if not counts:
-        return {}
-    table = np.array(list(counts.values())) + 0.5
-    table = np.log(table / table.sum(axis=0)).astype(np.float32)
-    return dict(zip(counts, table))
+    table = np.full((n_rows, n_languages), 0.5)
+    np.add.at(table, (row, language), count)
+    return np.log(table / table.sum(axis=0))
 
 
 def predict_language(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """``documents`` with lang_pred and score, the language's share of the probability.
 
     Texts that are null or have no letter get ``und`` and score 0, as do all texts if the
-    model has learned nothing.  Existing columns of these names are replaced."""
+    model has learned nothing.  Whole texts count, however long.  Existing columns of these
+    names are replaced; an empty table gives no rows."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     documents = documents.drop(*({"lang_pred", "score"} & set(documents.columns)))
     names = documents.columns
@@ -102,32 +152,29 @@ def predict_language(documents: DataFrame, model: LanguageModel, text_column: st
     text_at = names.index(text_column)
 
     def predict(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        memory: dict[str, np.ndarray] = {}
-        languages, scores = [], []
-        for text in batch.column(text_at):
-            language, score = _predict(text.as_py(), model, memory)
-            languages.append(language)
-            scores.append(score)
-            if len(memory) > 200_000:
-                memory.clear()
-        yield pa.record_batch(
-            [*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-            [*(f"c{i}" for i in range(len(names))), "lang_pred", "score"],
-        )
+        for part in text_slices(batch, text_at, _SLICE_BYTES):
+            languages, scores = _predict(part.column(text_at), shared.value)
+            yield pa.record_batch([*part.columns, languages, scores], [*(f"c{i}" for i in range(len(names))), "lang_pred", "score"])
 
     predicted = map_arrow(documents.toDF(*(f"c{i}" for i in range(len(names)))), predict, f"{fields}, lang_pred string, score double")
     return predicted.toDF(*names, "lang_pred", "score")
 
 
-def _predict(text: str | None, model: LanguageModel, memory: dict[str, np.ndarray]) -> tuple[str, float]:
-    counts = Counter(_WORD.findall(text.lower())) if text else None
-    if not counts or not model.languages:
-        return "und", 0.0
-    for word in counts.keys() - memory.keys():
-        score = model.word_score(word)
-        memory[word] = np.zeros(len(model.languages), dtype=np.float32) if score is None else score
-    scores = np.concatenate([memory[word] for word in counts]).reshape(len(counts), -1)
-    total = np.fromiter(counts.values(), dtype=np.float64) @ scores
-    best = int(total.argmax())
-    return model.languages[best], float(1 / np.exp(total - total[best]).sum())
+def _predict(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array]:
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), _NO_WORD, " ")
+    split = pc.ascii_split_whitespace(plain)
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    words = split.flatten().dictionary_encode()
+    word = words.indices.to_numpy()
+    # Splitting leaves empty strings before and after white space.
+    real = pc.greater(pc.binary_length(words.dictionary), 0).to_numpy(zero_copy_only=False)[word]
+    text, word = text[real], word[real]
+    found = np.bincount(text, minlength=len(texts)) > 0
+    if not model.languages or not found.any():
+        return pa.array(["und"] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))
+    scores = model.score(words.dictionary.cast(pa.string()))
+    total = np.stack([np.bincount(text, weights=column[word], minlength=len(texts)) for column in scores.T], axis=1)
+    best = total.argmax(axis=1)
+    share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+    languages = pa.array(["und", *model.languages], pa.string()).take(pa.array(np.where(found, best + 1, 0)))
+    return languages, pa.array(np.where(found, share, 0.0))

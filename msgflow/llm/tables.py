@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from msgflow.workspace import new_run_dir
@@ -13,8 +15,8 @@ from msgflow.workspace import new_run_dir
 class Workspace:
     """Intermediate tables of one run, in a new folder on the session's shared storage.
 
-    A written table cuts lineage and survives lost executors.  Nothing is deleted here;
-    the shared folder's own retention applies."""
+    A written table cuts lineage and survives lost executors.  Only what is dropped by name
+    is deleted here; for the rest the shared folder's own retention applies."""
 
     def __init__(self, df: DataFrame, name: str):
         self.spark = df.sparkSession
@@ -25,6 +27,12 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop(self, *names: str) -> None:
+        """Delete tables that this workspace saved and that nothing still to be run reads."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``function`` to each Arrow batch; it may return any number of batches."""
@@ -34,3 +42,12 @@ def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.Re
             yield from function(batch)
 
     return df.mapInArrow(over, schema)
+
+
+def text_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts together hold about ``size`` bytes; a longer text is in
+    a slice of its own or the last of one."""
+    before = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(), dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(before, prepend=-1))
+    for start, end in zip(starts.tolist(), [*starts.tolist()[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)

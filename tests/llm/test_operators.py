@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from msgflow.llm import chat, language, licenses, pseudonyms, quality
+from msgflow.llm import chat, language, licenses, pseudonyms, quality, queries
 from msgflow.llm.decontaminate import contained_items
 from msgflow.llm.mixing import mix_sources
 from msgflow.llm.overlap_join import similar_components
 from msgflow.llm.passages import remove_repeated_passages
 from msgflow.llm.slices import slice_keys
 from msgflow.llm.url_rules import judge_urls, url_rules
+from tests.conftest import data_root
 
 ODD_TEXTS = [None, "", " \t\n", "one", "one two", "ONE TWO", "Straße \x0b naïve\x00 word", "a b c a b c a b c"]
 SCHEMA = "doc_id long, text string, lang string, source string, n int, digest string"
@@ -76,6 +77,14 @@ def test_one_of_all_copies_is_kept_whatever_their_ids(spark):
     assert sorted(r.text for r in kept.collect()) == texts
 
 
+def test_leaks_go_whatever_their_ids(spark, scratch):
+    item, other = (" ".join(f"{name}{i}" for i in range(20)) for name in "xy")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"so {item} it is"), (None, other), (1, item), (1, other), (2, None)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame([rows[i] for i in (1, 3, 4)], kept.schema).collect()))
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_always_share_a_key(percent):
     draw = np.random.default_rng(5)
@@ -207,8 +216,44 @@ def test_number_permutation_is_one_to_one(spark):
 def test_languages_are_told_apart_and_blank_texts_are_undetermined(spark):
     texts = {"en": "the cat and the dog were there with them", "de": "der hund und die katze waren nicht dort"}
     model = language.learn_languages(spark.createDataFrame([(t, k) for k, t in texts.items()] * 5 + [(None, "en")], "text string, lang string"))
-    asked = spark.createDataFrame([("the thing there",), ("die unde katzen",), ("12 !",), (None,), ("",)], "text string")
-    assert [r.lang_pred for r in language.predict_language(asked, model).collect()] == ["en", "de", "und", "und", "und"]
+    long_word = "q" * 100 + "katzen" * 3
+    texts = ["the thing there", "die unde katzen", long_word, "12 !", None, "", "½ ² Ⅷ", "\u0301 _"]
+    asked = spark.createDataFrame([(t, 1, 2) for t in texts], "text string, score int, c0 int").coalesce(1)
+    found = language.predict_language(asked, model)
+    assert found.columns == ["text", "c0", "lang_pred", "score"]
+    assert [r.lang_pred for r in found.collect()] == ["en", "de", "de", "und", "und", "und", "und", "und"]
+
+
+def test_word_scores_match_plain_python(spark):
+    """Words first, then the longest known n-grams, as dictionaries state it."""
+    draw = random.Random(8)
+    texts = [("".join(draw.choices("abcdé ", k=300)), draw.choice("xyz")) for _ in range(30)]
+    model = language.learn_languages(spark.createDataFrame(texts, "text string, lang string"))
+    words, grams = {}, {}
+    for text, lang in texts:
+        for word in text.split():
+            words.setdefault(word, dict.fromkeys("xyz", 0.5))[lang] += 1
+            for size in range(1, 6):
+                for i in range(len(word) + 3 - size):
+                    grams.setdefault(size, {}).setdefault(f"^{word}$"[i : i + size], dict.fromkeys("xyz", 0.5))[lang] += 1
+    share = lambda table, key: np.log([table[key][k] / sum(row[k] for row in table.values()) for k in "xyz"])
+    asked = ["".join(draw.choices("abcdéq", k=draw.randrange(1, 12))) for _ in range(60)] + list(words)[:20] + ["qq"]
+    for word, score in zip(asked, model.score(pa.array(asked)), strict=True):
+        wanted = share(words, word) if word in words else np.zeros(3)
+        for size in range(5, 0, -1) if word not in words else ():
+            known = [g for i in range(len(word) + 3 - size) if (g := f"^{word}$"[i : i + size]) in grams[size]]
+            if known:
+                wanted = np.mean([share(grams[size], g) for g in known], axis=0)
+                break
+        assert score == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("ds", ["sf0.01", "odd"])
+def test_held_out_languages(spark, ds):
+    root = f"{data_root()}/{ds}"
+    found = queries.document_languages(spark, root).where("held_out").join(spark.read.parquet(f"{root}/documents.parquet"), "doc_id")
+    right = found.where("lang IS NOT NULL AND lang_pred <> 'und'").agg(F.avg(F.expr("double(lang = lang_pred)"))).first()[0]
+    assert right > 0.97
 
 
 def test_licence_statements(spark, documents):
