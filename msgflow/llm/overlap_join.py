@@ -43,7 +43,9 @@ WIDESPREAD_DOCUMENTS = 64
 BLOCK_ROWS = 256
 _BLOCK_COLUMNS = 4096
 #: Keys per bucket when rows of different tasks meet.
-BUCKET_KEYS = 3_000_000
+BUCKET_KEYS = 1_000_000
+#: Keys of a task's rows that are compared at once.
+_STEP_KEYS = 500_000
 
 
 def similar_components(
@@ -60,13 +62,16 @@ def similar_components(
     work = Workspace(documents, "overlap_join")
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     widespread = _widespread_ngrams(rows, words)
-    sets = work.save(_sets(rows, words, percent, widespread), "sets")
+    keyed = work.save(_sets(rows, words, percent, widespread), "keyed")
+    sets = work.save(keyed.drop("keys"), "sets")
     same = ["n", "digest", "digest2"]
     classes = work.save(sets.where("n > 0").groupBy(same).agg(F.min("id").alias("row")), "classes")
-    groups = connected_components(_neighbours(sets, work), work, "groups").withColumnRenamed("node", "row")
+    groups = connected_components(_neighbours(keyed), work, "groups").withColumnRenamed("node", "row")
+    work.drop("keyed")
     groups = groups.join(classes.select("row"), "row", "left_semi")
     links = _products(rows, groups, work, words, percent)
     joined = connected_components(links, work, "joined")
+    work.drop("members", "large")
     components = classes.join(joined, classes["row"] == joined["node"], "left").select(
         *same, F.coalesce("component", "row").alias("component")
     )
@@ -118,7 +123,7 @@ def _sets(rows: DataFrame, words: int, percent: int, widespread: np.ndarray) ->
     return map_arrow(rows, build, "id long, n long, digest long, digest2 long, keys array<long>")
 
 
-def _neighbours(sets: DataFrame, work: Workspace) -> DataFrame:
+def _neighbours(sets: DataFrame) -> DataFrame:
     """Each row with the smallest row that shares one of its keys: enough to group all rows
     that share keys, and linear in the number of keys.
 
@@ -136,25 +141,29 @@ def _neighbours(sets: DataFrame, work: Workspace) -> DataFrame:
         return key[new], row[new], *np.unique(np.stack((first, row))[:, row != first], axis=1)
 
     def within(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        step = np.cumsum(np.diff(batch.column("keys").offsets.to_numpy())) // _STEP_KEYS
+        starts = np.flatnonzero(np.diff(step, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+            yield from within_step(batch.slice(start, end - start))
+
+    def within_step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         keys = batch.column("keys")
         sizes = np.diff(keys.offsets.to_numpy())
         key, row, a, b = first_holders(keys.flatten().to_numpy().view(_U), np.repeat(batch.column("id").to_numpy(), sizes))
-        linked = [pa.array([None], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (a, b))]
-        yield pa.record_batch(linked, ["bucket", "hashes", "ids"])
         if len(key):
+            # Links go along in buckets of their own, with negative numbers.
+            own = pa.array([-1 - int(row[0]) % buckets], pa.int32())
+            yield pa.record_batch([own, *(pa.array([x.tobytes()], pa.binary()) for x in (a, b))], ["bucket", "hashes", "ids"])
             yield pack_pairs(key, row, buckets)
 
     def across(table: pa.Table) -> pa.Table:
-        _, _, a, b = first_holders(*unpack_pairs(table))
+        if table.column("bucket")[0].as_py() < 0:
+            a, b = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=np.int64) for c in ("hashes", "ids"))
+        else:
+            _, _, a, b = first_holders(*unpack_pairs(table))
         return pa.table({"a": a, "b": b})
 
-    def stored(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for a, b in zip(batch.column("hashes"), batch.column("ids"), strict=True):
-            yield pa.record_batch([pa.array(np.frombuffer(x.as_py(), dtype=np.int64)) for x in (a, b)], ["a", "b"])
-
-    met = work.save(map_arrow(sets.select("id", "keys"), within, SCHEMA), "met")
-    links = map_arrow(met.where("bucket IS NULL"), stored, "a long, b long")
-    return links.union(met.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(across, "a long, b long"))
+    return map_arrow(sets.select("id", "keys"), within, SCHEMA).groupBy("bucket").applyInArrow(across, "a long, b long")
 
 
 def _block(seed: int, blocks: Column) -> Column:
