@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.sources.records import RECORD_SCHEMA, distinct_records, replay_stream, subscribe
+from msgflow.streaming.pipeline import run_to_end
 from msgflow.workspace import load, new_run_dir
 
 RECORDS = "topic_records"
@@ -59,9 +60,7 @@ def drain_stream(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    run_to_end(q)
     return stream.sparkSession.read.parquet(path)
 
 

@@ -17,12 +17,14 @@ from msgflow.sinks.quarantine import QuarantineSink
 from msgflow.sinks.search import DirectoryIndex, SearchIndexSink
 from msgflow.sources.records import subscribe
 from msgflow.streaming.aggregations import hourly_topic_counts
+from msgflow.streaming.live import LiveIngest
 from msgflow.streaming.pipeline import (
     dedup_replayed,
     ingest_stream,
     resolve_start_offsets,
     run_for,
     run_to_end,
+    run_until_idle,
     start_stream,
 )
 from msgflow.streaming.state import DeviceStateMerge
@@ -97,6 +99,19 @@ def ingest_pipeline(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC,
     return backend.read(spark, index).select("doc_id", "doc")
 
 
+def live_ingest_job(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, start: str = "latest",
+                    instant: str = DEFAULT_START_INSTANT, t0_millis: int = DEFAULT_T0_MILLIS,
+                    index: str = DEFAULT_INDEX, group: str = "spark_id", interval: str = "1 second") -> DataFrame:
+    """The live ingest job on the replayed log, stopped once all that had arrived is
+    processed.  Returns its progress: per partition where it began, the next offset to read,
+    and the records indexed and quarantined.  ``python -m msgflow.live`` runs it on a broker."""
+    work = run_dir(spark, "live_ingest_job")
+    job = LiveIngest(work, topic, DirectoryIndex(f"{work}/index"), index, group, t0_millis)
+    starts = job.resolve_starts(records(spark, root), start, instant_literal(instant))
+    run_until_idle(job.start(record_stream(spark, root), starts, interval, REPLAY_DEDUP_DELAY))
+    return job.report(spark)
+
+
 def backfill_topic_to_index(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC,
                             t0_millis: int = DEFAULT_T0_MILLIS, index: str = DEFAULT_INDEX) -> DataFrame:
     """Index a whole topic in one bounded run with the streaming job's transforms.
@@ -175,12 +190,13 @@ def batch_preview(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, n:
     return log.frame(spark)
 
 
-def microbatch_trigger(spark: SparkSession, root: str, interval: str | None = "available_now",
+def microbatch_trigger(spark: SparkSession, root: str, interval: str = "1 second",
                        max_files_per_trigger: int | None = None, run_seconds: float | None = None) -> DataFrame:
     """Process the replayed log in micro-batches and report records per batch.
-    ``available_now`` drains the backlog and ends by itself; with an interval
-    (``"1 second"``) the job triggers on that schedule and is stopped cleanly after
-    ``run_seconds`` (without it, it runs until stopped from elsewhere)."""
+
+    The job triggers every ``interval`` and is stopped cleanly once all that had arrived is
+    processed, or after ``run_seconds`` where given.  ``available_now`` drains the backlog
+    without waiting between batches and ends by itself."""
     work = run_dir(spark, "microbatch_trigger")
     counts = KeyedTable(f"{work}/batches", ["batch_id"], schema="records bigint, batch_id bigint")
 
@@ -189,10 +205,12 @@ def microbatch_trigger(spark: SparkSession, root: str, interval: str | None = "a
 
     stream = dedup_replayed(record_stream(spark, root, max_files_per_trigger), REPLAY_DEDUP_DELAY)
     query = start_stream(stream.select("topic", "partition", "offset"), count_batch, f"{work}/checkpoint", interval)
-    if interval not in (None, "available_now", "once") and run_seconds is not None:
+    if interval in ("available_now", "once"):
+        run_to_end(query)
+    elif run_seconds is not None:
         run_for(query, run_seconds)
     else:
-        run_to_end(query)
+        run_until_idle(query)
     return counts.read(spark).select("batch_id", "records")
 
 

@@ -1,17 +1,9 @@
-"""An upsert table on plain Parquet, for ``foreachBatch`` writers.
-
-Each micro-batch writes its rows into its own folder (a replayed batch overwrites that
-folder), and reads resolve every key to its winning version: the newest batch by
-default, or the greatest value of given order columns, so the result does not depend
-on how input was split into batches.
-
-Batches are grouped into epochs of ``compact_every`` batches.  When an epoch's last
-batch is written, the table as of that batch is written as a snapshot, so a read
-touches one snapshot plus the batches of the open epoch, however long the stream has
-run.  A snapshot rewrites the whole table, so its cost grows with the table: right
-for state tables bounded by the number of devices or windows, and for dry-run
-indexes; a production index lives in the search cluster, and large upsert tables
-belong in a table format with MERGE, which can replace this class.
+"""Upserts on plain Parquet, for ``foreachBatch`` writers.
+
+Each micro-batch writes its rows into a folder of its own, which a replayed batch
+overwrites.  Reading takes the winning row of every key: the one of the newest batch by
+default, or the one with the greatest values of given order columns, so that the result
+does not depend on how the input was split into batches.
 """
 
 from __future__ import annotations
@@ -52,64 +44,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 class KeyedTable:
-    """Upsert table keyed by ``keys``; the winner per key has the greatest ``order``
-    (default: the newest batch).  Callable as a ``foreachBatch`` writer.  ``schema``
-    (DDL of the written columns) lets a table that no batch wrote read as empty."""
+    """Rows by ``keys``; the winner per key has the greatest ``order`` (default: the
+    newest batch).  Callable as a ``foreachBatch`` writer.  ``schema`` (DDL of the written
+    columns) lets a table that no batch wrote read as empty."""
 
-    def __init__(self, root: str, keys: Sequence[str], order: Sequence[str] | None = None,
-                 compact_every: int = 500, schema: str | None = None):
+    def __init__(self, root: str, keys: Sequence[str], order: Sequence[str] | None = None, schema: str | None = None):
         self.schema = schema
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order) if order else [BATCH]
-        self.compact_every = int(compact_every)
-
-    def _epoch(self, batch_id: int) -> int:
-        return int(batch_id) // self.compact_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        epoch = self._epoch(batch_id)
-        rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
-            f"{self.root}/batches/e{epoch}/b{int(batch_id)}"
-        )
-        if (int(batch_id) + 1) % self.compact_every == 0:
-            self._resolve(self._raw(spark, upto_epoch=epoch)).write.mode("overwrite").parquet(
-                f"{self.root}/snapshots/e{epoch}"
-            )
+        numbered = rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        numbered.write.mode("overwrite").parquet(f"{self.root}/b{int(batch_id)}")
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self.write(rows, batch_id)
 
-    def _raw(self, spark: SparkSession, upto_epoch: int | None = None) -> DataFrame | None:
-        snaps = [e for e in list_numbered(spark, f"{self.root}/snapshots", "e")
-                 if upto_epoch is None or e < upto_epoch]
-        base = snaps[-1] if snaps else None
-        epochs = [e for e in list_numbered(spark, f"{self.root}/batches", "e", complete_only=False)
-                  if (base is None or e > base) and (upto_epoch is None or e <= upto_epoch)]
-        parts = []
-        if base is not None:
-            parts.append(spark.read.parquet(f"{self.root}/snapshots/e{base}"))
-        for e in epochs:
-            parts.append(spark.read.parquet(f"{self.root}/batches/e{e}/*"))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _resolve(self, raw: DataFrame) -> DataFrame:
-        values = [c for c in raw.columns if c not in self.keys]
-        order = self.order + [c for c in values if c not in self.order]
-        best = raw.groupBy(*self.keys).agg(F.max(F.struct(*order)).alias("_w"))
-        return best.select(*self.keys, *[F.col("_w")[c].alias(c) for c in values])
-
     def read(self, spark: SparkSession) -> DataFrame:
         """Current rows: one per key, with the batch that wrote it as ``_batch``."""
-        raw = self._raw(spark)
-        if raw is None:
+        if not list_numbered(spark, self.root, "b"):
             if self.schema is None:
                 raise FileNotFoundError(f"no batches written under {self.root}")
             return spark.createDataFrame([], f"{self.schema}, {BATCH} bigint")
-        return self._resolve(raw)
+        rows = spark.read.parquet(f"{self.root}/b*")
+        values = [c for c in rows.columns if c not in self.keys]
+        order = self.order + [c for c in values if c not in self.order]
+        best = rows.groupBy(*self.keys).agg(F.max(F.struct(*order)).alias("_w"))
+        return best.select(*self.keys, *[F.col("_w")[c].alias(c) for c in values])

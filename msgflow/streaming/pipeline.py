@@ -15,7 +15,9 @@ which the sinks use to overwrite rather than duplicate.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,33 +141,75 @@ def start_stream(
     return writer.start()
 
 
+class DroppedRecords:
+    """Adds up the records that a query dropped because they came too late for its watermark.
+
+    Spark drops them without an error and keeps the reports of the last 100 batches only
+    (``spark.sql.streaming.numRecentProgressUpdates``), so reports are collected while the
+    query runs.  Batches whose report was missed count as an error as well."""
+
+    def __init__(self, query: StreamingQuery):
+        self.query = query
+        self.reports: dict[tuple[int, str], int] = {}
+
+    def collect(self) -> None:
+        for progress in self.query.recentProgress:
+            dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+            self.reports[progress.batchId, progress.timestamp] = dropped
+
+    def check(self) -> None:
+        self.collect()
+        name = self.query.name or self.query.id
+        if late := sum(self.reports.values()):
+            raise RuntimeError(f"stream {name} dropped {late} records behind its watermark")
+        batches = {batch for batch, _ in self.reports}
+        if batches and len(batches) <= max(batches) - min(batches):
+            raise RuntimeError(f"stream {name} gave no report of some batches, which may have dropped records")
+
+
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Wait for a bounded (available-now) query; re-raise its failure.
 
-    Also fails when Spark reports records that came too late for the watermark, which it
-    drops without an error: files of a replay must then be read in record-time order, or
-    with a longer delay.  Spark keeps the reports of the last batches only
-    (``spark.sql.streaming.numRecentProgressUpdates``)."""
-    if timeout_seconds is None:
-        query.awaitTermination()
-    elif not query.awaitTermination(timeout_seconds):
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_seconds}s")
+    Also fails when records came too late for the watermark: files of a replay must then be
+    read in record-time order, or with a longer delay."""
+    dropped = DroppedRecords(query)
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    while not query.awaitTermination(1):
+        dropped.collect()
+        if deadline is not None and time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_seconds}s")
     if query.exception() is not None:
         raise query.exception()
-    late = sum(op.numRowsDroppedByWatermark for progress in query.recentProgress for op in progress.stateOperators)
-    if late:
-        raise RuntimeError(f"stream {query.name or query.id} dropped {late} records behind its watermark")
+    dropped.check()
     return query
 
 
 def run_for(query: StreamingQuery, seconds: float) -> StreamingQuery:
     """Let an interval-triggered query run for ``seconds``, then stop it cleanly;
-    re-raise its failure if it failed meanwhile."""
-    query.awaitTermination(seconds)
+    re-raise its failure if it failed meanwhile, or if it dropped late records."""
+    dropped = DroppedRecords(query)
+    end = time.monotonic() + seconds
+    while (left := end - time.monotonic()) > 0 and not query.awaitTermination(min(1.0, left)):
+        dropped.collect()
     if query.exception() is not None:
         raise query.exception()
     query.stop()
+    dropped.check()
+    return query
+
+
+def run_until_idle(query: StreamingQuery) -> StreamingQuery:
+    """Let an interval-triggered query process all that has arrived, then stop it cleanly;
+    re-raise its failure, or fail if it dropped late records."""
+    dropped = DroppedRecords(query)
+    with ThreadPoolExecutor(1) as pool:
+        arrived = pool.submit(query.processAllAvailable)
+        while not wait([arrived], timeout=1).done:
+            dropped.collect()
+        arrived.result()
+    query.stop()
+    dropped.check()
     return query
 
 

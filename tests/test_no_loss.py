@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,22 @@ def test_records_behind_the_watermark_fail_the_run(spark, scratch):
         run_to_end(query)
 
 
+def test_late_records_are_noticed_in_runs_of_many_batches(spark, scratch):
+    """The third of 108 batches holds a record that is far too late."""
+    table = read_records(spark, f"{data_root()}/sf0.001/topic_records.parquet").where("topic = 'trap.readings'")
+    rows = table.dropDuplicates(["partition", "offset"]).orderBy("timestamp").limit(108).toArrow()
+    order = [50, 107, 0, *range(1, 50), *range(51, 107)]
+    os.makedirs(f"{scratch}/topic_records.parquet")
+    for when, at in enumerate(order):
+        path = f"{scratch}/topic_records.parquet/part-{when:03}.parquet"
+        pq.write_table(rows.slice(at, 1), path)
+        os.utime(path, (10**9 + when, 10**9 + when))
+    stream = dedup_replayed(record_stream(spark, scratch, max_files_per_trigger=1), "1 second").select("offset")
+    query = start_stream(stream, lambda batch, batch_id: batch.count(), f"{scratch}/checkpoint", "available_now")
+    with pytest.raises(RuntimeError, match="behind its watermark"):
+        run_to_end(query)
+
+
 @pytest.mark.parametrize("reply", [
     {"error": "made-up failure of the whole request"},
     {"items": [{"index": {"status": 201}}]},

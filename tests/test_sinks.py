@@ -139,23 +139,15 @@ def test_dense_ids_are_unique_and_consecutive(spark):
     assert ids == list(range(101, 1101))
 
 
-def test_keyed_table_snapshots_keep_reads_bounded(spark, scratch):
-    import os
-
+def test_keyed_table_reads_the_newest_row_of_each_key(spark, scratch):
     from msgflow.sinks.keyed import KeyedTable
 
-    table = KeyedTable(f"{scratch}/kt", ["k"], compact_every=2)
-    for b in range(7):
-        rows = spark.createDataFrame([(f"k{b % 3}", b), (f"x{b}", b)], "k string, v long")
-        table.write(rows, b)
-    table.write(spark.createDataFrame([("k0", 99)], "k string, v long"), 6)
+    table = KeyedTable(f"{scratch}/kt", ["k"])
+    for b in range(12):
+        table.write(spark.createDataFrame([(b % 3, b), (100 + b, b)], "k int, v int"), b)
+    table.write(spark.createDataFrame([(2, 99)], "k int, v int"), 11)  # a replayed batch
     got = {r.k: (r.v, r._batch) for r in table.read(spark).collect()}
-    want = {f"x{b}": (b, b) for b in range(7)}
-    want.update({"k0": (99, 6), "k1": (4, 4), "k2": (5, 5)})
-    want.pop("x6")
-    assert got == want
-    assert sorted(os.listdir(f"{scratch}/kt/snapshots")) == ["e0", "e1", "e2"]
-    assert sorted(os.listdir(f"{scratch}/kt/batches/e3")) == ["b6"]
+    assert got == {0: (9, 9), 1: (10, 10), 2: (99, 11)} | {100 + b: (b, b) for b in range(11)}
 
 
 def test_document_files_replayed_batch_overwrites_its_folder(spark, scratch):
