@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.functions.ids import parse_doc_id, stable_doc_id
-from msgflow.functions.jsonfn import data_text, payload_accepted, single_json_value
+from msgflow.functions.jsonfn import data_text, envelope, payload_accepted, single_json_value
 from msgflow.functions.text import decode_utf8
+from msgflow.functions.timefmt import DEFAULT_ZONE, iso8601_zoned
 
 STAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
@@ -111,6 +112,11 @@ def duplicates(index_docs: DataFrame) -> DataFrame:
     )
 
 
+def _digest(text):
+    """A key for comparing texts, which are too long to be join keys; null is the text null."""
+    return F.sha2(F.coalesce(text, F.lit("null")), 256)
+
+
 def _record_texts(records: DataFrame) -> DataFrame:
     return records.select(
         "topic",
@@ -126,10 +132,11 @@ def missing(records: DataFrame, index_docs: DataFrame) -> DataFrame:
     as the document's data text."""
     texts = _record_texts(records)
     ids = index_docs.select("doc_id")
-    datas = index_docs.select(data_text("doc").alias("_text")).filter(F.col("_text").isNotNull()).distinct()
+    datas = index_docs.select(data_text("doc").alias("_t")).where("_t IS NOT NULL").select(_digest("_t").alias("_text")).distinct()
     return (
         texts.join(ids, "doc_id", "left_anti")
-        .join(datas, F.coalesce(F.col("payload"), F.lit("null")) == F.col("_text"), "left_anti")
+        .withColumn("_text", _digest("payload"))
+        .join(datas, "_text", "left_anti")
         .select(
             F.col("partition").alias("partition_id"),
             F.col("offset").alias("record_offset"),
@@ -139,26 +146,58 @@ def missing(records: DataFrame, index_docs: DataFrame) -> DataFrame:
     )
 
 
+def _matched_by_text(records: DataFrame, index_docs: DataFrame) -> DataFrame:
+    """Documents under generated ids, with _candidates, how many records have the document's
+    data text as payload, and one of them as _one (its id and time).  Records are reduced to
+    one row per payload before the join, so a text repeated by many retries cannot multiply
+    rows."""
+    legacy = index_docs.join(records.select("doc_id"), "doc_id", "left_anti")
+    by_text = records.groupBy(_digest("payload").alias("_text")).agg(
+        F.count(F.lit(1)).alias("_candidates"), F.min(F.struct("doc_id", "timestamp")).alias("_one")
+    )
+    text = data_text("doc")
+    joined = legacy.withColumn("_text", F.when(text.isNotNull(), _digest(text))).join(by_text, "_text", "left").drop("_text")
+    return joined.withColumn("_candidates", F.coalesce("_candidates", F.lit(0)).cast("long"))
+
+
 def reindex_map(records: DataFrame, index_docs: DataFrame) -> DataFrame:
     """For documents under generated ids: the stable id of the one record whose payload
-    equals the document's data text, or the reason there is none.  Records are
-    reduced to one row per payload text before the join, so a text repeated by many
-    retries cannot multiply rows."""
-    texts = _record_texts(records)
-    legacy = index_docs.select("doc_id", "doc").join(texts.select("doc_id"), "doc_id", "left_anti")
-    by_text = texts.groupBy(F.coalesce("payload", F.lit("null")).alias("_text")).agg(
-        F.count(F.lit(1)).alias("candidates"), F.min("doc_id").alias("_one")
-    )
-    joined = legacy.withColumn("_text", data_text("doc")).join(by_text, "_text", "left")
-    n = F.coalesce("candidates", F.lit(0)).cast("long")
-    return joined.select(
+    equals the document's data text, or the reason there is none."""
+    n = F.col("_candidates")
+    return _matched_by_text(_record_texts(records), index_docs.select("doc_id", "doc")).select(
         "doc_id",
         n.alias("candidates"),
-        F.when(n == 1, F.col("_one")).alias("new_doc_id"),
+        F.when(n == 1, F.col("_one.doc_id")).alias("new_doc_id"),
         F.when(n == 1, "matched").when(n > 1, "ambiguous").otherwise("orphan").alias("status"),
     )
 
 
+def migrated(records: DataFrame, index_docs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The index with one document per record, under the record's stable id and stamped with
+    its time: doc_id, doc, outcome (``migrated`` or ``kept``) and old_docs, how many documents
+    a row replaces.
+
+    Records are found by stable id, else by payload, as in :func:`reindex_map`.  The data text
+    is taken over as it is; where several documents of a record differ in it, the one already
+    under the stable id counts.  Documents without a record, or with several, are kept as they
+    are.  Migrating the result again changes no document."""
+    texts = _record_texts(records)
+    docs = index_docs.select("doc_id", "doc")
+    here = docs.join(texts.select("doc_id", "timestamp"), "doc_id").select(
+        "doc_id", "timestamp", F.struct(F.lit(1).alias("stable"), data_text("doc").alias("text"), "doc").alias("_d")
+    )
+    found = _matched_by_text(texts, docs)
+    moved = found.where("_candidates = 1").select(
+        "_one.doc_id", "_one.timestamp", F.struct(F.lit(0).alias("stable"), data_text("doc").alias("text"), "doc").alias("_d")
+    )
+    kept = found.where("_candidates <> 1").select("doc_id", "doc", F.lit("kept").alias("outcome"), F.lit(1).cast("long").alias("old_docs"))
+    # A document without data text has nothing to take over, unless another one of its record has.
+    best = F.max(F.struct(F.col("_d.text").isNotNull().alias("has_text"), "_d")).alias("_best")
+    rows = here.unionByName(moved).groupBy("doc_id", "timestamp").agg(best, F.count(F.lit(1)).alias("old_docs"))
+    doc = F.when(F.col("_best.has_text"), envelope(iso8601_zoned("timestamp", zone), F.col("_best._d.text"))).otherwise(F.col("_best._d.doc"))
+    return rows.select("doc_id", doc.alias("doc"), F.lit("migrated").alias("outcome"), "old_docs").unionByName(kept)
+
+
 def stamp_drift(index_docs: DataFrame) -> DataFrame:
     """Per distinct stamp text: documents, first and last indexing time and the largest
     gap between the stamp and the indexing time."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgflow.functions.jsonfn import single_json_value
@@ -66,3 +66,20 @@ def pest_pressure(readings: DataFrame, devices: DataFrame) -> DataFrame:
     return named.groupBy("site", "day", "species").agg(
         F.count_distinct("device_id").alias("devices"), F.count(F.lit(1)).alias("readings"), F.sum("_count").alias("pests")
     )
+
+
+def outbreaks(pressure: DataFrame, factor: int = 3, min_pests: int = 20, days: int = 7) -> DataFrame:
+    """Sites where a species' daily count jumps: at least ``min_pests``, and more than
+    ``factor`` times the daily average of the ``days`` calendar days before.
+
+    Takes rows of :func:`pest_pressure`; a day without a row counts as 0 pests.  A site's first
+    ``days`` days give no warning, as nothing is known of the time before.  Windows hold one
+    row per day and species of a site, however many readings there are."""
+    day = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    before = Window.partitionBy("site", "species").orderBy(day).rangeBetween(-days, -1)
+    known = pressure.select(
+        "site", "day", "species", "pests", F.coalesce(F.sum("pests").over(before), F.lit(0)).alias("week_pests"),
+        F.min("day").over(Window.partitionBy("site")).alias("_first"),
+    )
+    jump = (F.col("pests") >= min_pests) & (days * F.col("pests") > factor * F.col("week_pests"))
+    return known.where(jump & (F.datediff("day", "_first") >= days)).drop("_first")

@@ -112,3 +112,46 @@ def running_max_before(
         .withColumn(name, F.greatest("_within", "_prior"))
         .drop(_B, "_within", "_prior")
     )
+
+
+def next_in_sequence(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    bucket: Column,
+    carry: Sequence[str],
+    prefix: str = "next_",
+) -> DataFrame:
+    """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the next row of the same
+    key in ``order``, unique per key (null on the last row)."""
+    keys, carry = list(keys), list(carry)
+    b = df.withColumn(_B, bucket)
+    packed = F.struct(order, *carry)
+    following = (
+        b.groupBy(*keys, _B)
+        .agg(F.min(packed).alias("_first"))
+        .select(*keys, _B, F.lead("_first").over(Window.partitionBy(*keys).orderBy(_B)).alias("_carry"))
+    )
+    lead = F.lead(packed).over(Window.partitionBy(*keys, _B).orderBy(order))
+    out = b.withColumn("_lead", lead).join(following, keys + [_B])
+    for c in carry:
+        out = out.withColumn(prefix + c, F.coalesce("_lead", "_carry")[c])
+    return out.drop(_B, "_lead", "_carry")
+
+
+def latest_until(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, values: Sequence[str]) -> DataFrame:
+    """Replace each column of ``values`` by its greatest value among the rows of the same key
+    whose ``order`` is not greater; rows of equal ``order`` see each other.  With structs that
+    begin with ``order`` this is the latest value so far, as in an as-of join, and null values
+    are passed over."""
+    keys = list(keys)
+    b = df.withColumn(_B, bucket)
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        b.groupBy(*keys, _B)
+        .agg(*[F.max(v).alias(f"_{i}") for i, v in enumerate(values)])
+        .select(*keys, _B, *[F.max(f"_{i}").over(before).alias(f"_{i}") for i in range(len(values))])
+    )
+    within = Window.partitionBy(*keys, _B).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    out = b.withColumns({v: F.max(v).over(within) for v in values}).join(prior, keys + [_B])
+    return out.withColumns({v: F.coalesce(v, f"_{i}") for i, v in enumerate(values)}).drop(_B, *[f"_{i}" for i in range(len(values))])

@@ -43,6 +43,13 @@ def index_reindex_with_stable_ids(spark: SparkSession, root: str, topic: str = I
     return write_table(mapping, f"{run_dir(spark, 'index_reindex_with_stable_ids')}/mapping")
 
 
+def index_migration(spark: SparkSession, root: str, topic: str = INDEXED_TOPIC) -> DataFrame:
+    """Rebuild the index as a new table: one document per record, under its stable id and
+    stamped with its own time.  The old index stays as it is."""
+    rebuilt = index.migrated(distinct(spark, root, topic), table(spark, root, "index_docs"))
+    return write_table(rebuilt, f"{run_dir(spark, 'index_migration')}/index")
+
+
 def frozen_stamp_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per stamp text, how far indexing trailed the stamp."""
     return index.stamp_drift(table(spark, root, "index_docs"))
@@ -74,6 +81,12 @@ def notices_dedup(spark: SparkSession, root: str) -> DataFrame:
     return write_table(notices.dedup(table(spark, root, "notices")), f"{run_dir(spark, 'notices_dedup')}/notices")
 
 
+def notices_fill_from_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the Notices table with devices and dates filled in from the notices' messages."""
+    filled = notices.fill_from_contents(table(spark, root, "notices"), table(spark, root, "devices"))
+    return write_table(filled, f"{run_dir(spark, 'notices_fill_from_contents')}/notices")
+
+
 def notices_unread_summary(spark: SparkSession, root: str) -> DataFrame:
     """Unread and total notices per device id, with the device key."""
     return notices.unread_summary(table(spark, root, "notices"), table(spark, root, "devices"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.operators import consumers, devices as dev, profile, records as rec
+from msgflow.operators import consumers, devices as dev, history, profile, records as rec
 from msgflow.operators.records import DEFAULT_INDEX, DEFAULT_T0_MILLIS
 from msgflow.plans.common import (
     distinct,
@@ -222,6 +222,23 @@ def pest_pressure_by_site(spark: SparkSession, root: str, topic: str = DEFAULT_T
     return pest_pressure(subscribe(records(spark, root), topic), table(spark, root, "devices"))
 
 
+def pest_outbreak_warnings(spark: SparkSession, root: str, factor: int = 3, min_pests: int = 20) -> DataFrame:
+    """Sites where a species' daily count jumps far above that of the week before."""
+    from msgflow.operators.readings import outbreaks
+
+    return outbreaks(pest_pressure_by_site(spark, root), factor, min_pests)
+
+
+def device_state_history(spark: SparkSession, root: str, topic: str = "trap.status") -> DataFrame:
+    """Each device's state history: when and for how long it was in which state."""
+    return history.state_history(subscribe(records(spark, root), topic))
+
+
+def alert_context(spark: SparkSession, root: str, topic: str = "farm.alerts") -> DataFrame:
+    """Each farm alert with its device, site and what the device had last reported."""
+    return history.alert_context(records(spark, root), table(spark, root, "devices"), topic)
+
+
 # -- device registry -----------------------------------------------------------------
 
 
