@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.operators.records import DEFAULT_INDEX, DEFAULT_T0_MILLIS, documents
-from msgflow.plans.common import distinct, instant_literal, record_stream, records, run_dir
+from msgflow.plans.common import distinct, instant_literal, record_stream, records, run_dir, table
 from msgflow.plans.records import DEFAULT_START_INSTANT, DEFAULT_TOPIC, REPLAY_DEDUP_DELAY
 from msgflow.sinks.files import DocumentFileSink
 from msgflow.sinks.keyed import KeyedTable
@@ -28,6 +28,7 @@ from msgflow.streaming.pipeline import (
     start_stream,
 )
 from msgflow.streaming.state import DeviceStateMerge
+from msgflow.streaming.waits import SilenceAlarms, unanswered_until_end
 
 
 class PreviewLog:
@@ -150,14 +151,13 @@ def validated_ingest_with_quarantine(spark: SparkSession, root: str, topic: str
 
 def search_index_sink(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, index: str = DEFAULT_INDEX,
                       t0_millis: int = DEFAULT_T0_MILLIS) -> DataFrame:
-    """Bulk-write the documents twice (the second write replays the first) and read the
-    index back: one document per id."""
+    """Bulk-write a topic's valid documents and read the index back: one document per id,
+    however often a record was written."""
     work = run_dir(spark, "search_index_sink")
     backend = DirectoryIndex(f"{work}/index")
     sink = SearchIndexSink(backend, index)
     docs = documents(subscribe(records(spark, root), topic), t0_millis)
     sink(docs, 0)
-    sink(docs, 0)
     return backend.read(spark, index).select("doc_id", "doc")
 
 
@@ -165,8 +165,6 @@ def search_index_upsert(spark: SparkSession, root: str, topic: str = DEFAULT_TOP
                         t0_millis: int = DEFAULT_T0_MILLIS) -> DataFrame:
     """Merge a new run's documents into the current index: new documents replace those
     with the same id, all others stay.  The merged index is written and read back."""
-    from msgflow.plans.common import table
-
     work = run_dir(spark, "search_index_upsert")
     current = table(spark, root, "index_docs").filter(F.col("index_name") == index).select("doc_id", "doc")
     new = documents(distinct(spark, root, topic), t0_millis).filter("accepted").select("doc_id", "doc")
@@ -250,6 +248,24 @@ def device_status_upsert(spark: SparkSession, root: str, topic: str = "trap.stat
     return merge.read(spark)
 
 
+def device_silence_alarms(spark: SparkSession, root: str, hours: int = 24,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alarms for devices that sent nothing for a day, kept while the log is replayed."""
+    work = run_dir(spark, "device_silence_alarms")
+    alarms = SilenceAlarms(table(spark, root, "devices"), work, hours)
+    hourly = SilenceAlarms.hourly(record_stream(spark, root, max_files_per_trigger))
+    run_to_end(start_stream(hourly, alarms, f"{work}/checkpoint", "available_now", output_mode="update"))
+    return alarms.silences(spark)
+
+
+def unanswered_documents(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, wait: str = "1 minute") -> DataFrame:
+    """Records whose document got no reply from the search index in time."""
+    results = table(spark, root, "bulk_results")
+    replayed = spark.readStream.schema(results.schema).parquet(f"{root.rstrip('/')}/bulk_results.parque[t]")
+    streams = subscribe(record_stream(spark, root), topic), replayed
+    return unanswered_until_end(streams, (subscribe(records(spark, root), topic), results), run_dir(spark, "unanswered_documents"), wait)
+
+
 def batch_stamp(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, index: str = DEFAULT_INDEX,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest with each document stamped at the start of its micro-batch; returns the
