@@ -26,6 +26,8 @@ from msgflow.llm.words import mix
 _U = np.uint64
 _BAND_GROWTH = 1.2
 _MOST_CUTS = 64
+#: How much finer the second cut of rare elements is.
+_FINER = 16
 
 
 @lru_cache(maxsize=8)
@@ -55,9 +57,11 @@ def slice_keys(
     in ascending order, and ``sizes`` the sets' sizes.  Any two different sets whose
     similarity is at least ``percent`` hundredths share a key.
 
-    Elements of the sorted array ``common`` are left out of the first cut.  Leaving the
-    same elements out of both sets adds no difference, so the guarantee stands; sets that
-    consist mostly of common elements fill too few slices and are cut again whole."""
+    Elements of the sorted array ``common`` are left out of the first two cuts.  Leaving the
+    same elements out of both sets adds no difference, so the guarantee stands.  The second
+    cut is so fine that nearly every rare element has a slice of its own: pages made from one
+    template, but with more text of their own than similar sets may differ in, share no key.
+    Sets with fewer rare elements than that are cut again whole."""
     first, differences, blocks = _bands(percent)
     highest = np.searchsorted(first, sizes, side="right") - 1
     lowest = np.searchsorted(first, np.maximum(1, -(-sizes * percent // 100)), side="right") - 1
@@ -70,9 +74,10 @@ def slice_keys(
         for cut in range(_MOST_CUTS):
             if not used.any():
                 break
-            n = np.where(used, blocks[np.maximum(band, 0)], 0)
+            only_rare = rare is not None and cut < 2
+            n = np.where(used, blocks[np.maximum(band, 0)], 0) * (_FINER if only_rare and cut else 1)
             starts = np.concatenate(([0], np.cumsum(n)))
-            chosen = used[owner] if cut or rare is None else used[owner] & rare
+            chosen = used[owner] & rare if only_rare else used[owner]
             at, element = owner[chosen], mix(hashes[chosen] + _U(cut * 0x632BE59BD9B4E019 % (1 << 64)))
             slot = starts[at] + (((element >> _U(32)) * n[at].astype(_U)) >> _U(32)).astype(np.int64)
             filled = np.bincount(slot, minlength=starts[-1]) > 0
@@ -85,6 +90,8 @@ def slice_keys(
             owners.append(whose[filled])
             n_filled = np.bincount(whose[filled], minlength=len(sizes))
             used &= n_filled <= differences[np.maximum(band, 0)]
+        if used.any():
+            raise ValueError(f"no keys for sets of {sizes[used].min()} elements at {percent} %")
     if not keys:
         return np.empty(0, dtype=_U), np.empty(0, dtype=np.int64)
     return np.concatenate(keys), np.concatenate(owners)

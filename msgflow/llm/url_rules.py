@@ -68,7 +68,7 @@ def _by_rarest_token(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     rules = rules.select(
         F.concat("host", "path").alias("rule"),
         F.col("verdict").alias("rule_verdict"),
-        F.concat(F.lit(r"^(?:[^/]*\.)?"), quoted("host"), quoted("path")).alias("pattern"),
+        F.concat(F.lit(r"^(?:[^/]*\.)?"), quoted("host"), F.lit("(?=/|$)"), quoted("path")).alias("pattern"),
     ).distinct()
     # A path's last token may go on in the URL, so only what a separator follows is whole.
     whole = F.regexp_replace(F.lower("rule"), r"(/.*?)[a-z0-9]+$", "$1")

@@ -95,6 +95,24 @@ def test_similar_sets_always_share_a_key(percent):
         assert len(smaller) == len(whole) or set(keys[owner == 0]) & set(keys[owner == 1])
 
 
+def test_pages_of_one_template_share_keys_only_if_similar():
+    """Pages share 85 % of their elements; each has a near copy that differs in 8 of 200."""
+    draw = np.random.default_rng(6)
+    fresh = lambda n: draw.integers(0, 1 << 63, n, dtype=np.uint64)
+    template = np.sort(fresh(170))
+    pages = [np.concatenate((template, fresh(30))) for _ in range(60)]
+    pages += [np.concatenate((page[4:196], fresh(8))) for page in pages]
+    keys, owner = slice_keys(np.concatenate(pages), np.repeat(np.arange(120), 200), np.full(120, 200), 90, common=template)
+    held = [set(keys[owner == i]) for i in range(120)]
+    assert all(held[i] & held[i + 60] for i in range(60))
+    assert not any(held[i] & held[j] for i in range(120) for j in range(i) if i - j != 60)
+
+
+def test_sets_that_cannot_be_keyed_are_an_error():
+    with pytest.raises(ValueError, match="no keys"):
+        slice_keys(np.arange(20, dtype=np.uint64), np.zeros(20, dtype=np.int64), np.array([20]), 40)
+
+
 def test_repeated_passages_match_brute_force(documents, rows):
     first = {}
     for i, text, *_ in rows:
@@ -144,13 +162,27 @@ def test_long_conversations_are_handed_on_in_small_batches(spark):
 
 
 def test_url_rules_pick_the_longest_fit(spark):
-    rules = [("com", "/", "allow"), ("a.com", "/x", "block"), ("a.com", "/x/y/", "allow"), ("b+c.org", "/", "block")]
+    rules = [("com", "/", "allow"), ("a.com", "/x", "block"), ("a.com", "/x/y/", "allow"), ("b+c.org", "/", "block"), ("d.com", "", "block")]
     urls = ["http://A.com/xyz", "http://w.a.com/x/y/1?q", "http://aa.com/x", "http://a.com", "http://b+c.org/", "no url", None, None]
+    urls += ["http://d.com.evil.org/", "http://d.com", "http://x.d.com/y"]
     got = judge_urls(spark.createDataFrame([(u, "kept") for u in urls], "url string, rule string"), url_rules(spark, rules)).collect()
-    wanted = {urls[0]: "a.com/x", urls[1]: "a.com/x/y/", urls[2]: "com/", urls[4]: "b+c.org/"}
+    wanted = {urls[0]: "a.com/x", urls[1]: "a.com/x/y/", urls[2]: "com/", urls[4]: "b+c.org/", urls[9]: "d.com", urls[10]: "d.com"}
     assert len(got) == len(urls) and all(r.rule == wanted.get(r.url) for r in got)
 
 
+@pytest.mark.parametrize("ds", ["sf0.01", "odd"])
+def test_site_rules_over_whole_tables(spark, ds):
+    root = f"{data_root()}/{ds}"
+    wanted = {}
+    for page_id, url in spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url").collect():
+        parts = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
+        host, path = (re.sub("[A-Z]", lambda m: m[0].lower(), parts[1]), parts[2]) if parts else ("", "")
+        fits = [(len(h + p), h + p, v) for h, p, v in queries.SITE_RULES if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        _, rule, verdict = max(fits, default=(0, None, "allow"))
+        wanted[page_id] = (host, path, rule, verdict)
+    assert {r[0]: tuple(r[1:]) for r in queries.site_rule_verdicts(spark, root).collect()} == wanted
+
+
 def test_mix_meets_targets_and_repeats(documents):
     mixed = mix_sources(documents, [3, 1, 2])
     got = mixed.groupBy("source").agg(F.sum("taken").alias("t"), F.first("target").alias("target"), F.max("size").alias("most")).collect()
