@@ -1,10 +1,11 @@
 """Replace personal data by format-preserving pseudonyms.
 
-Card numbers, phone numbers, IP addresses and dates are validated, read as a pair of numbers
-and permuted by a keyed Feistel network within all valid values of their format.  The result
-is again a valid number or date of the same look, and equal values have equal pseudonyms in
-every document, so records stay linked.  Mail addresses and labelled credentials are permuted
-character by character, letters to letters and digits to digits, by the same kind of network.
+Card, phone and social security numbers, IP addresses and dates are validated, read as a pair
+of numbers and permuted by a keyed Feistel network within all valid values of their format.
+The result is again a valid number or date of the same look, and equal values have equal
+pseudonyms in every document, so records stay linked; a date does so in all its notations.
+Bank accounts (IBAN), mail addresses and labelled credentials are permuted character by
+character, letters to letters and digits to digits, by the same kind of network.
 Whoever holds the key can reverse all of it.
 
 All of it is built-in column functions; texts never leave the JVM.
@@ -19,15 +20,30 @@ from pyspark.sql import functions as F
 
 _ROUNDS = 8
 _DAYS = (17, 4297)  # 17 * 4297 days from 1900 to 2099
-_NOT_INSIDE = r"(?<![\w.+\-])"
+_NOT_INSIDE = r"(?<![\p{L}\p{N}_.+\-])"
+_NOT_ON = r"(?![\p{L}\p{N}_\-])"
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+
+#: Notations of dates, as patterns and as Spark reads and writes them.
+DATES = {
+    r"(?:19|20)\d\d-\d\d-\d\d": "yyyy-MM-dd",
+    r"\d\d/\d\d/(?:19|20)\d\d": "MM/dd/yyyy",
+    r"\d\d\.\d\d\.(?:19|20)\d\d": "dd.MM.yyyy",
+    rf"\d{{1,2}} {_MONTH} (?:19|20)\d\d": "d MMMM yyyy",
+    rf"{_MONTH} \d{{1,2}}, (?:19|20)\d\d": "MMMM d, yyyy",
+}
 
 #: What is looked for, in this order.
 PATTERNS = {
-    "email": rf"{_NOT_INSIDE}[A-Za-z0-9][A-Za-z0-9._%+\-]*+@(?:[A-Za-z0-9\-]++\.)+[A-Za-z]{{2,}}",
+    "email": rf"{_NOT_INSIDE}[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+\-]*+@(?:[\p{{L}}\p{{N}}\-]++\.)+\p{{L}}{{2,}}",
     "credential": r"(?i:\b(?:token|secret|password|api[_\-]?key)\b['\"]?\s{0,3}[=:]\s{0,3}['\"]?)[A-Za-z0-9+/_\-]{16,}",
+    "iban": rf"{_NOT_INSIDE}[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{_NOT_ON}",
     "ip": rf"{_NOT_INSIDE}\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\w\-]|\.\d)",
-    "date": rf"{_NOT_INSIDE}(?:19|20)\d\d-\d\d-\d\d(?![\w\-])",
-    "phone": r"(?<![\w.+\-])(?:(?:\+1[ .\-]?\(?|\()\d{3}\)?[ .\-]?\d{3}|[2-9]\d\d[ .\-][2-9]\d\d)[ .\-]\d{4}(?![\w\-])",
+    "ipv6": r"(?<![\w:.])(?=[0-9A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?=:)(?::[0-9A-Fa-f]{1,4}){0,5}:)[0-9A-Fa-f]{1,4}(?![\w:])",
+    "date": rf"{_NOT_INSIDE}(?:{'|'.join(DATES)})(?:(?=T\d\d:)|{_NOT_ON})",
+    "ssn": rf"{_NOT_INSIDE}(?!000|666|9)\d{{3}}-(?!00)\d\d-(?!0000)\d{{4}}{_NOT_ON}",
+    "phone": rf"{_NOT_INSIDE}(?:(?:\+1[ .\-]?\(?|\()\d{{3}}\)?[ .\-]?\d{{3}}|[2-9]\d\d[ .\-][2-9]\d\d)[ .\-]\d{{4}}{_NOT_ON}",
+    "abroad": rf"{_NOT_INSIDE}\+(?=(?:[ .\-()]{{0,2}}\d){{8,15}}(?![ .\-]?\d))[2-9]\d{{0,14}}(?:[ .\-]?\(?\d++\)?)*+{_NOT_ON}",
 }
 #: Card numbers may stand next to other numbers, so a whole row of numbers is taken, up to other personal data.
 _NUMBER = r"\d++(?:-\d++)*+(?![\w\-])"
@@ -84,6 +100,10 @@ def _pseudonym(match: Column, key: str) -> Column:
         .when(is_a("ip"), _ip(match, key))
         .when(is_a("date"), _date(match, key))
         .when(is_a("phone"), _let(_digits(match), lambda d: _fill(match, _phone(d, key))))
+        .when(is_a("abroad"), _let(_digits(match), lambda d: _fill(match, _phone_abroad(match, d, key))))
+        .when(is_a("ssn"), _let(_digits(match), lambda d: _fill(match, _social_security(d, key))))
+        .when(is_a("iban"), _let(F.replace(match, F.lit(" "), F.lit("")), lambda b: _fill(match, _iban(b, key), "A-Z0-9")))
+        .when(is_a("ipv6"), _permute_text(F.lower(match), F.lower(match), key, ["0123456789abcdef"]))
     )
     other = F.regexp_like(match, F.lit(f"^(?:{_OTHER})$"))
     return F.when(other, single(new)).otherwise(_cards(match, key))
@@ -156,14 +176,15 @@ def _padded(number: Column, width: Column | int) -> Column:
     return F.lpad(number.cast("string"), width, "0")
 
 
-def _fill(match: Column, digits: Column) -> Column:
-    """The match with its digits replaced in order, separators kept."""
-    place = lambda i: F.length(F.regexp_replace(F.substr(match, F.lit(1), i), r"\D", ""))
+def _fill(match: Column, digits: Column, kind: str = "0-9") -> Column:
+    """The match with its digits, or characters of another ``kind``, replaced in order and
+    separators kept."""
+    place = lambda i: F.length(F.regexp_replace(F.substr(match, F.lit(1), i), f"[^{kind}]", ""))
     char = lambda i: F.substr(match, i, F.lit(1))
     put = lambda new: F.array_join(
-        F.transform(F.sequence(F.lit(1), F.length(match)), lambda i: F.when(char(i).rlike(r"\d"), F.substr(new, place(i), F.lit(1))).otherwise(char(i))), ""
+        F.transform(F.sequence(F.lit(1), F.length(match)), lambda i: F.when(char(i).rlike(f"[{kind}]"), F.substr(new, place(i), F.lit(1))).otherwise(char(i))), ""
     )
-    return _let(digits, put)
+    return _let(digits, lambda new: F.when(new.isNotNull(), put(new)))
 
 
 def _ip(match: Column, key: str) -> Column:
@@ -176,9 +197,53 @@ def _ip(match: Column, key: str) -> Column:
 
 
 def _date(match: Column, key: str) -> Column:
-    day = F.date_diff(F.try_to_date(match, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
-    new = permute_pair(F.floor(day / _DAYS[1]), day % _DAYS[1], *_DAYS, key, "date")
-    return _let(new, lambda s: F.date_add(F.lit("1900-01-01").cast("date"), (s["x"] * _DAYS[1] + s["y"]).cast("int")).cast("string"))
+    """The date in the notation it had.  With slashes, the month comes first if it can."""
+    def moved(pattern: str, notation: str) -> Column:
+        start = F.lit("1900-01-01").cast("date")
+        day = F.date_diff(F.try_to_date(match, notation), start)
+        new = permute_pair(F.floor(day / _DAYS[1]), day % _DAYS[1], *_DAYS, key, "date")
+        written = _let(new, lambda s: F.date_format(F.date_add(start, (s["x"] * _DAYS[1] + s["y"]).cast("int")), notation))
+        return F.when(F.regexp_like(match, F.lit(f"^{pattern}$")) & day.isNotNull(), written)
+
+    return F.coalesce(*(moved(*d) for d in DATES.items()), moved(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"))
+
+
+def _halves(digits: Column, key: str, kind: str) -> Column:
+    """Digits permuted among all numbers of their length."""
+    left = F.floor(F.length(digits) / 2).cast("int")
+    right = F.length(digits) - left
+    size = lambda width: F.pow(F.lit(10), width).cast("long")
+    new = permute_pair(_part(digits, 1, left).cast("long"), _part(digits, left + 1, right).cast("long"), size(left), size(right), key, kind)
+    return _let(new, lambda s: F.concat(_padded(s["x"], left), _padded(s["y"], right)))
+
+
+def _phone_abroad(match: Column, digits: Column, key: str) -> Column:
+    """The country code stays: what stands before the first separator, or else two digits."""
+    first = F.length(F.regexp_extract(match, r"^\+(\d+)", 1))
+    country = F.when(first <= 3, first).otherwise(2)
+    return F.concat(F.left(digits, country), _halves(_part(digits, country + 1, F.length(digits)), key, "abroad"))
+
+
+def _social_security(digits: Column, key: str) -> Column:
+    """Area numbers 001 to 899 without 666, groups from 01 and serial numbers from 0001."""
+    number = lambda start, length: _part(digits, start, length).cast("long")
+    area = number(1, 3) - F.when(number(1, 3) > 666, 2).otherwise(1)
+    new = permute_pair(area * 99 + number(4, 2) - 1, number(6, 4) - 1, 898 * 99, 9999, key, "ssn")
+    issued = lambda a: a + F.when(a >= 665, 2).otherwise(1)
+    return _let(new, lambda s: F.concat(_padded(issued(F.floor(s["x"] / 99)), 3), _padded(s["x"] % 99 + 1, 2), _padded(s["y"] + 1, 4)))
+
+
+def _iban(account: Column, key: str) -> Column:
+    """The country stays and the check digits fit the new account; null if they were wrong."""
+    def remainder(text: Column) -> Column:
+        value = lambda c: F.instr(F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), c) - 1
+        step = lambda r, c: F.when(value(c) > 9, r * 100 + value(c)).otherwise(r * 10 + value(c)) % 97
+        return F.aggregate(F.split(text, ""), F.lit(0), step)
+
+    country, own = F.left(account, F.lit(2)), F.substr(account, F.lit(5))
+    checked = lambda new: F.concat(country, _padded(98 - remainder(F.concat(new, country, F.lit("00"))), 2), new)
+    right = remainder(F.concat(own, F.left(account, F.lit(4)))) == 1
+    return F.when(right, _let(_permute_text(own, own, key), checked))
 
 
 def _phone(digits: Column, key: str) -> Column:
@@ -207,9 +272,13 @@ def _card(digits: Column, key: str) -> Column:
     return _let(body, lambda b: F.get(checked(b), F.lit(0)))
 
 
-def _permute_text(match: Column, part: Column, key: str) -> Column:
+#: Characters that are exchanged for one another.
+_ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"]
+_ALPHABETS += ["àáâãäåæçèéêëìíîïñòóôõöøùúûüýß", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"]
+
+
+def _permute_text(match: Column, part: Column, key: str, alphabets: list[str] = _ALPHABETS) -> Column:
     """The match with ``part`` permuted within the alphabets of its characters."""
-    alphabets = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"]
 
     def shifted(text: Column, noise: Column) -> Column:
         def one(i: Column) -> Column:

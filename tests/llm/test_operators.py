@@ -240,6 +240,27 @@ def test_card_numbers_are_found_among_other_numbers(spark):
     assert not any(c in t for t, _ in got[: len(texts)] for c in (plain, grouped, short, "10.0.0.1", "2024-01-02", "555-0951"))
 
 
+def test_more_formats_are_replaced_and_stay_linked(spark):
+    """Made-up personal data in the formats of several countries."""
+    iban = "DE89 3704 0044 0532 0130 00"
+    values = ["123-45-6789", "+49 30 12345678", "+33 1 42 68 53 00", "+4930123456", iban, "03/14/1985", "14.03.1985", "1985-03-14", "14 March 1985",
+              "March 14, 1985", "25/12/1999", "2001:db8::ff00:42:8329", "fe80::1", "1:2:3:4:5:6:7:8", "jürgen@example.com", iban.replace(" ", "")]
+    left = ["000-45-6789", "DE88 3704 0044 0532 0130 00", "31/31/1999", "std::abs", "10:20:30", "a::b", "+49 12", "version 1.2.3"]
+    rows = [f"see {v}, ok" for v in values + left] + [f"{v} {v}" for v in values] + ["at 1985-03-14T10:00:00Z"]
+    got = [(r.text, r.n_replaced) for r in pseudonyms.pseudonymise(spark.createDataFrame([(t,) for t in rows], "text string").coalesce(1), "key").collect()]
+    new = [t[4:-4] for t, _ in got[: len(values)]]
+    assert [n for _, n in got] == [1] * len(values) + [0] * len(left) + [2] * len(values) + [1]
+    assert [t for t, _ in got[len(values) : -len(values) - 1]] == rows[len(values) : -len(values) - 1]
+    assert [t for t, _ in got[-len(values) - 1 : -1]] == [f"{v} {v}" for v in new] and got[-1][0] == f"at {new[7]}T10:00:00Z"
+    kind = lambda text: re.sub(r"[^\W\d_]", "a", re.sub(r"\d", "9", text))
+    assert all(kind(a) == kind(b) and a != b for a, b in zip(values, new) if "March" not in a and ":" not in a)
+    year, month, day = new[7].split("-")
+    assert new[5] == f"{month}/{day}/{year}" and new[6] == f"{day}.{month}.{year}" and new[8].split()[0] == str(int(day)) and year in new[9]
+    account = new[15]
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1 and new[4].replace(" ", "") == account and "ü" not in new[14][:2]
+    assert all(__import__("ipaddress").ip_address(v) for v in new[11:14])
+
+
 def test_number_permutation_is_one_to_one(spark):
     pairs = spark.range(17 * 30).select(pseudonyms.permute_pair(F.floor(F.col("id") / 30), F.col("id") % 30, 17, 30, "k", "t").alias("p"))
     assert pairs.select("p.x", "p.y").distinct().where("x < 17 AND y < 30").count() == 17 * 30
