@@ -323,6 +323,20 @@ def test_lines_without_licence_words_are_classified_too(spark, documents):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1000, 1, "reserved"), (1001, 0, "cc")]
 
 
+def test_families_are_told_apart(spark, documents):
+    notes = {
+        "Released under the ISC license": "isc", "SPDX-License-Identifier: MIT": "mit", "MIT License": "mit",
+        "// SPDX-License-Identifier: LGPL-2.1-only": "lgpl", "Licensed under the GNU Affero General Public License.": "agpl",
+        "Licensed under the Eclipse Public Licence": "epl", "Distributed under the Boost Software License, Version 1.0.": "bsl",
+        "This library is covered by the GNU Lesser General Public License": "lgpl", "GNU General Public License v3": "gpl",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that": "bsd",
+        "She lost her fishing license in May": "unknown",
+    }
+    more = spark.createDataFrame(list(enumerate(notes, 1000)), "line long, text string")
+    found = licenses.licence_statements(documents.select("doc_id", "text").union(more).toDF("line", "text"), "line").toDF("id", "line", "text", "family", "p")
+    assert {r.text: r.family for r in found.collect()} == notes
+
+
 def test_every_line_near_a_template_has_a_telling_word():
     draw = random.Random(4)
     telling = set(licenses._telling_words())
