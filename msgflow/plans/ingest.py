@@ -17,6 +17,7 @@ from msgflow.sinks.quarantine import QuarantineSink
 from msgflow.sinks.search import DirectoryIndex, SearchIndexSink
 from msgflow.sources.records import subscribe
 from msgflow.streaming.aggregations import hourly_topic_counts
+from msgflow.streaming.incidents import IncidentLog, alerts
 from msgflow.streaming.live import LiveIngest
 from msgflow.streaming.pipeline import (
     dedup_replayed,
@@ -258,6 +259,16 @@ def device_silence_alarms(spark: SparkSession, root: str, hours: int = 24,
     return alarms.silences(spark)
 
 
+def alert_incidents(spark: SparkSession, root: str, topic: str = "farm.alerts", gap_minutes: int = 15,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bursts of a device's alerts as incidents, published while the log is replayed."""
+    work = run_dir(spark, "alert_incidents")
+    incidents = IncidentLog(f"{work}/incidents", gap_minutes)
+    stream = dedup_replayed(alerts(subscribe(record_stream(spark, root, max_files_per_trigger), topic)), REPLAY_DEDUP_DELAY)
+    run_to_end(start_stream(stream, incidents, f"{work}/checkpoint", "available_now"))
+    return incidents.read(spark)
+
+
 def unanswered_documents(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, wait: str = "1 minute") -> DataFrame:
     """Records whose document got no reply from the search index in time."""
     results = table(spark, root, "bulk_results")

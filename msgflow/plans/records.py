@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.operators import consumers, devices as dev, history, profile, records as rec
+from msgflow.operators import consumers, devices as dev, history, profile, records as rec, site_days
 from msgflow.operators.records import DEFAULT_INDEX, DEFAULT_T0_MILLIS
+from msgflow.operators.typed import ReadingsTable, typed_readings
 from msgflow.plans.common import (
     distinct,
     drain_stream,
@@ -229,6 +230,23 @@ def pest_outbreak_warnings(spark: SparkSession, root: str, factor: int = 3, min_
     return outbreaks(pest_pressure_by_site(spark, root), factor, min_pests)
 
 
+def readings_table(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The readings topic as a typed table; records that are no JSON object go to quarantine."""
+    out = ReadingsTable(f"{run_dir(spark, 'readings_table')}/readings")
+    out.write(typed_readings(subscribe(records(spark, root), topic)).dropDuplicates(["topic", "partition", "offset"]))
+    return out.readings(spark)
+
+
+def degree_days_by_site(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, base: float = 10.0) -> DataFrame:
+    """Degree days per site and local day, from which growers predict when a pest emerges."""
+    return site_days.degree_days(subscribe(records(spark, root), topic), table(spark, root, "devices"), base)
+
+
+def implausible_trap_counts(spark: SparkSession, root: str, topic: str = DEFAULT_TOPIC, factor: float = 10) -> DataFrame:
+    """Counts far out of line with the site's other traps that day, as faulty sensors send."""
+    return site_days.implausible_counts(subscribe(records(spark, root), topic), table(spark, root, "devices"), factor)
+
+
 def device_state_history(spark: SparkSession, root: str, topic: str = "trap.status") -> DataFrame:
     """Each device's state history: when and for how long it was in which state."""
     return history.state_history(subscribe(records(spark, root), topic))
