@@ -28,8 +28,10 @@ def degree_days(readings: DataFrame, devices: DataFrame, base: float = 10.0) ->
 
     Copies of records change no extreme, so they need not be removed first.  The running total
     sees one row per day of a site."""
-    measured = typed_readings(readings).where("temp_c IS NOT NULL").select("record_key", "ts", "temp_c")
+    measured = typed_readings(readings).select("record_key", "ts", "temp_c")
     days = placed(measured, devices).groupBy("site", "day").agg(F.min("temp_c").alias("min_temp"), F.max("temp_c").alias("max_temp"))
+    # Days without a temperature go only here: a filter on the readings would parse each payload again.
+    days = days.where("min_temp IS NOT NULL")
     days = days.withColumn("degree_days", F.greatest((F.col("min_temp") + F.col("max_temp")) / 2 - F.lit(float(base)), F.lit(0.0)))
     return days.withColumn("total_degree_days", F.sum("degree_days").over(Window.partitionBy("site").orderBy("day")))
 
