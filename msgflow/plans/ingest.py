@@ -16,7 +16,7 @@ from msgflow.sinks.preview import BatchPreview
 from msgflow.sinks.quarantine import QuarantineSink
 from msgflow.sinks.search import DirectoryIndex, SearchIndexSink
 from msgflow.sources.records import subscribe
-from msgflow.streaming.aggregations import hourly_topic_counts
+from msgflow.streaming.aggregations import hourly_key_counts, topic_windows
 from msgflow.streaming.incidents import IncidentLog, alerts
 from msgflow.streaming.live import LiveIngest
 from msgflow.streaming.pipeline import (
@@ -229,14 +229,14 @@ def document_file_sink(spark: SparkSession, root: str, topic: str = DEFAULT_TOPI
 
 def event_time_window_counts(spark: SparkSession, root: str, lateness: str = "4 days",
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly event-time counts per topic from the stream, kept current in a keyed
-    table as each batch updates them."""
+    """Hourly event-time counts per topic from the stream.  Counts by key are kept current
+    in a keyed table as each batch updates them, and added up on reading."""
     work = run_dir(spark, "event_time_window_counts")
-    out = KeyedTable(f"{work}/windows", ["topic", "window_start"],
-                     schema="topic string, window_start timestamp, window_end timestamp, records bigint, distinct_keys bigint")
-    agg = hourly_topic_counts(record_stream(spark, root, max_files_per_trigger), lateness)
-    run_to_end(start_stream(agg, out, f"{work}/checkpoint", "available_now", output_mode="update"))
-    return out.read(spark).select("topic", "window_start", "window_end", "records", "distinct_keys")
+    out = KeyedTable(f"{work}/windows", ["topic", "window_start", "key"],
+                     schema="topic string, window_start timestamp, window_end timestamp, key binary, records bigint")
+    counts = hourly_key_counts(record_stream(spark, root, max_files_per_trigger), lateness)
+    run_to_end(start_stream(counts, out, f"{work}/checkpoint", "available_now", output_mode="update"))
+    return topic_windows(out.read(spark))
 
 
 def device_status_upsert(spark: SparkSession, root: str, topic: str = "trap.status",

@@ -8,25 +8,27 @@ from pyspark.sql import functions as F
 from msgflow.sources.records import RECORD_KEY
 
 
-def hourly_topic_counts(stream: DataFrame, lateness: str = "4 days", dedup: bool = True) -> DataFrame:
-    """Records and distinct keys per topic in hourly event-time windows (aligned to the
-    UTC hour).  Records later than ``lateness`` behind the newest event time are
-    dropped; window state is evicted once the watermark passes the window.  Replayed
-    copies of a record count once.  Distinct keys are tracked per window as a set,
-    bounded by the number of devices sending in that hour."""
+def hourly_key_counts(stream: DataFrame, lateness: str = "4 days", dedup: bool = True) -> DataFrame:
+    """Records per topic and key in hourly event-time windows (aligned to the UTC hour).
+    Records later than ``lateness`` behind the newest event time are dropped; window state
+    is evicted once the watermark passes the window.  Replayed copies of a record count
+    once.  Each key of an hour has a state row of its own, so no row grows with the number
+    of devices; :func:`topic_windows` adds them up."""
     s = stream.withWatermark("timestamp", lateness)
     if dedup:
         s = s.dropDuplicatesWithinWatermark(RECORD_KEY)
     return (
-        s.groupBy("topic", F.window("timestamp", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("records"), F.collect_set("key").alias("_keys"))
-        .select(
-            "topic",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "records",
-            F.size("_keys").cast("long").alias("distinct_keys"),
-        )
+        s.groupBy("topic", F.window("timestamp", "1 hour"), "key")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .select("topic", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "key", "records")
+    )
+
+
+def topic_windows(key_counts: DataFrame) -> DataFrame:
+    """Records and distinct keys per topic and hour, from one row per topic, hour and key.
+    Records without a key count as records only."""
+    return key_counts.groupBy("topic", "window_start", "window_end").agg(
+        F.sum("records").alias("records"), F.count("key").alias("distinct_keys")
     )
 
 
