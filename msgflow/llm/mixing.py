@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgflow.llm.tables import Workspace
+from msgflow.llm.tables import Workspace, put_back, set_aside
 
 _BINS = 4096
 WORD = r"[^\x20\x09-\x0D]+"
@@ -69,6 +69,7 @@ def mix_sources(
     ones are replaced."""
     added = ["size", "source_size", "target", "copies", "taken"]
     documents = documents.drop(*(set(added) & set(documents.columns)))
+    documents, names = set_aside(documents, [id_column, source_column, text_column])
     draw = (F.pmod(F.xxhash64(F.lit(seed), id_column, source_column, text_column), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     documents = documents.withColumn("size", word_count(text_column))
     work = Workspace(documents, "mixing")
@@ -83,7 +84,7 @@ def mix_sources(
     mixed = documents.withColumn("draw", draw).join(plan, F.col(source_column).eqNullSafe(F.col("s")), "left")
     copies = (F.col("whole") + (_order() < F.col("cut")).cast("long")).cast("long")
     mixed = mixed.withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size"))
-    return mixed.drop("s", "draw", "fullness", "whole", "rest", "cut")
+    return put_back(mixed.drop("s", "draw", "fullness", "whole", "rest", "cut"), names)
 
 
 def _fullness() -> Column:

@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from msgflow.llm.tables import put_back, set_aside
+
 _ROUNDS = 8
 _DAYS = (17, 4297)  # 17 * 4297 days from 1900 to 2099
 _NOT_INSIDE = r"(?<![\p{L}\p{N}_.+\-])"
@@ -69,16 +71,16 @@ def pseudonymise(documents: DataFrame, key: str, text_column: str = "text") -> D
     Everything else in the text stays as it is, to the character.  Look-alikes that fail
     validation, such as a long number without a right check digit, are left alone.  Null
     texts stay null, with 0 replaced.  A column n_replaced is replaced."""
+    documents, names = set_aside(documents.drop("n_replaced"), [text_column])
     found = F.regexp_extract_all(text_column, F.lit(_ANY), F.lit(0))
-    names = [c for c in documents.columns if c != "n_replaced"]
-    prepared = documents.select(*names, found.alias("_found"))
+    prepared = documents.select("*", found.alias("_found"))
     prepared = prepared.withColumn("_new", F.transform("_found", lambda m: _pseudonym(m, key)))
     between = F.split(text_column, _ANY, -1)
     joined = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i)["text"], F.lit("")))), "")
     changed = F.aggregate("_new", F.lit(0), lambda total, new: total + new["n"])
     text = F.when(F.size("_found") > 0, joined).otherwise(F.col(text_column)).alias(text_column)
     count = F.coalesce(F.greatest(changed, F.lit(0)), F.lit(0)).cast("long").alias("n_replaced")
-    return prepared.select(*(text if c == text_column else F.col(c) for c in names), count)
+    return put_back(prepared.select(*(text if c == text_column else F.col(c) for c in documents.columns), count), names)
 
 
 def _let(value: Column, function: Callable[[Column], Column]) -> Column:

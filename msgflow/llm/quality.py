@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from msgflow.llm.tables import put_back, set_aside
+
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 
@@ -41,7 +43,7 @@ def measure(documents: DataFrame, text_column: str = "text") -> DataFrame:
     such as ``#`` and ``|``.  n_lines: lines with a word; n_dup_lines: those equal to an
     earlier one.  n_repeat_words: words inside three-word windows that the text holds more
     than once.  Null and blank texts have 0 of everything."""
-    names = documents.columns
+    documents, names = set_aside(documents.drop(*MEASURES), [text_column])
     text = F.coalesce(text_column, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\x0b\x0c\r"))) > 0)
     prepared = documents.withColumns({"_words": F.array_remove(F.split(text, _SPACE), ""), "_lines": lines})
@@ -70,8 +72,7 @@ def measure(documents: DataFrame, text_column: str = "text") -> DataFrame:
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_lines": F.size("_lines"),
     }
-    kept = [c for c in names if c not in MEASURES]
-    return prepared.select(*kept, *(value.cast("long").alias(name) for name, value in counts.items()))
+    return put_back(prepared.select(*documents.columns, *(value.cast("long").alias(name) for name, value in counts.items())), names)
 
 
 def base_failed() -> Column:
@@ -132,10 +133,11 @@ def _log_factorial(x: Column) -> Column:
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
-    """``measured`` with base_failed and kept.  Documents of a stratum without a row in
+    """``measured`` with base_failed and kept; columns of these names are replaced.  Documents of a stratum without a row in
     ``cutoffs``, a null one included, are judged by the pooled cutoffs.  ``cutoffs`` should be
     read from a written table, so that Spark knows its size and joins it without moving the
     documents."""
+    measured, names = set_aside(measured.drop("base_failed", "kept"), [*MEASURES, stratum])
     limits = F.struct(*RULES)
     own = cutoffs.where(~F.col("pooled")).select(F.col("stratum").alias("_stratum"), limits.alias("_own"))
     joined = measured.join(own, F.col(stratum).cast("string").eqNullSafe(F.col("_stratum")), "left")
@@ -145,4 +147,4 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     for rule, (rate, _) in RULES.items():
         rejected = rejected | F.coalesce(F.expr(rate) > F.col("_limits")[rule], F.lit(False))
     judged = joined.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~rejected})
-    return judged.drop("_stratum", "_own", "_pooled", "_limits")
+    return put_back(judged.drop("_stratum", "_own", "_pooled", "_limits"), names)

@@ -51,3 +51,14 @@ def text_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.Re
     starts = np.flatnonzero(np.diff(before, prepend=-1))
     for start, end in zip(starts.tolist(), [*starts.tolist()[1:], batch.num_rows], strict=True):
         yield batch.slice(start, end - start)
+
+
+def set_aside(table: DataFrame, used: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``table`` with all columns but ``used`` under neutral names, so that an operator's working
+    columns cannot clash with them, and their old names for :func:`put_back`."""
+    names = {f"_aside_{i}": c for i, c in enumerate(table.columns) if c not in used}
+    return table.toDF(*(c if c in used else f"_aside_{i}" for i, c in enumerate(table.columns))), names
+
+
+def put_back(table: DataFrame, names: dict[str, str]) -> DataFrame:
+    return table.toDF(*(names.get(c, c) for c in table.columns))

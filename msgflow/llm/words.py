@@ -78,7 +78,7 @@ class Words:
         total = np.zeros(n, dtype=_U)
         factor = 1
         left = self.offsets[1:][text] - np.arange(n)
-        for k in range(size):
+        for k in range(min(size, n)):
             factor = factor * 0xD1342543DE82EF95 % (1 << 64)
             part = self.hashes[k:] * _U(factor)
             if short_as_one:
