@@ -173,9 +173,12 @@ def _compared(lines: DataFrame, family: str | None = None) -> DataFrame:
     table = F.array(*(
         F.struct(F.lit(f).alias("family"), F.array(*map(F.lit, dict.fromkeys(t.split()))).alias("words")) for f, ts in TEMPLATES.items() for t in ts
     ))
-    share = lambda t: F.size(F.array_intersect(t["words"], "words")) / F.size(t["words"])
-    counts = F.transform(table, lambda t: F.when(t["family"] == F.col(family), share(t)).otherwise(0.0) if family else share(t))
-    return lines.withColumn("agreement", F.array_max(counts))
+    # A line's words are reduced to those of any template once, as lines may be long and templates are many.
+    vocabulary = F.array(*map(F.lit, dict.fromkeys(w for ts in TEMPLATES.values() for t in ts for w in t.split())))
+    share = lambda t, held: F.size(F.array_intersect(t["words"], held)) / F.size(t["words"])
+    one = lambda t, held: F.when(t["family"] == F.col(family), share(t, held)).otherwise(0.0) if family else share(t, held)
+    highest = F.transform(F.array(F.array_intersect(vocabulary, "words")), lambda held: F.array_max(F.transform(table, lambda t: one(t, held))))
+    return lines.withColumn("agreement", F.get(highest, F.lit(0)))
 
 
 def licence_statements(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

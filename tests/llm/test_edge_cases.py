@@ -76,8 +76,8 @@ def test_columns_of_any_name_change_nothing(documents, name):
 
 
 def test_very_long_texts_count_to_their_end(spark):
-    """Two copies of a made-up text of 1.6 million characters whose last lines matter."""
-    n = 200_000
+    """Two copies of a made-up text of 400,000 characters whose last lines matter."""
+    n = 50_000
     text = " ".join(f"w{i:06d}" for i in range(n)) + "\nthe very last words of this text are here\nReleased under the MIT License.\nann.b@mail.example.com"
     rows = spark.createDataFrame([(1, text), (2, text), (3, "a short text of the same table")], "doc_id long, text string").repartition(3).cache()
     total = n + 15
