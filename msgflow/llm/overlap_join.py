@@ -8,7 +8,9 @@ that only cells that can reach the threshold are ever computed:
 2. Rows are brought together by slice keys (see ``slices``), whose number follows from
    the rows' sizes; rows in no common group cannot reach the threshold.  N-grams found in
    very many documents are left out of the first slices, so that a passage which a third
-   of all documents quotes does not bring those documents together.
+   of all documents quotes does not bring those documents together.  A few keys of each row
+   already group nearly all near copies; all keys are then compared between groups, so that
+   rows which share hundreds of keys are not reported once for each part of the keys.
 3. Within a group, blocks of at most a few hundred rows are multiplied column block by
    column block.  Counts accumulate, and pairs that can no longer reach the bound that
    follows from their sizes are discarded on the way.
@@ -20,7 +22,7 @@ multiplied with the rest.  Links inside a joined part would change nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from msgflow.llm.components import connected_components
 from msgflow.llm.packed import SCHEMA, pack_pairs, unpack_pairs
 from msgflow.llm.slices import slice_keys
-from msgflow.llm.tables import Workspace, map_arrow
+from msgflow.llm.tables import Workspace, map_arrow, possible_matches
 from msgflow.llm.words import distinct_per_text, hash_words, mix
 
 _U = np.uint64
@@ -46,6 +48,8 @@ _BLOCK_COLUMNS = 4096
 BUCKET_KEYS = 1_000_000
 #: Keys of a task's rows that are compared at once.
 _STEP_KEYS = 500_000
+#: Keys of each row that are compared first.
+_FIRST_KEYS = 8
 
 
 def similar_components(
@@ -62,12 +66,10 @@ def similar_components(
     work = Workspace(documents, "overlap_join")
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     widespread = _widespread_ngrams(rows, words)
-    keyed = work.save(_sets(rows, words, percent, widespread), "keyed")
-    sets = work.save(keyed.drop("keys"), "sets")
+    sets = work.save(_sets(rows, words, percent, widespread), "sets")
     same = ["n", "digest", "digest2"]
     classes = work.save(sets.where("n > 0").groupBy(same).agg(F.min("id").alias("row")), "classes")
-    groups = connected_components(_neighbours(keyed), work, "groups").withColumnRenamed("node", "row")
-    work.drop("keyed")
+    groups = _groups(rows, sets, work, words, percent, widespread).withColumnRenamed("node", "row")
     groups = groups.join(classes.select("row"), "row", "left_semi")
     links = _products(rows, groups, work, words, percent)
     joined = connected_components(links, work, "joined")
@@ -75,7 +77,7 @@ def similar_components(
     components = classes.join(joined, classes["row"] == joined["node"], "left").select(
         *same, F.coalesce("component", "row").alias("component")
     )
-    return sets.join(components, same, "left").select(
+    return sets.select("id", *same).join(components, same, "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
@@ -98,6 +100,7 @@ def _widespread_ngrams(rows: DataFrame, words: int) -> np.ndarray:
 
 
 def _sets(rows: DataFrame, words: int, percent: int, widespread: np.ndarray) -> DataFrame:
+    """Size and digests of each row's n-gram set, the number of its keys and the smallest few."""
     shared = rows.sparkSession.sparkContext.broadcast(widespread)
 
     def build(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -111,26 +114,60 @@ def _sets(rows: DataFrame, words: int, percent: int, widespread: np.ndarray) ->
                 sums = np.concatenate((np.zeros(1, _U), np.cumsum(mix(ngram ^ _U(salt)))))
                 digests.append((sums[ends] - sums[ends - n]).view(np.int64))
             keys, owner = slice_keys(ngram, text, n, percent, common=shared.value)
-            order = np.argsort(owner, kind="stable")
-            offsets = np.searchsorted(owner[order], np.arange(n_texts + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64)))
+            order = np.lexsort((keys, owner))
+            keys, owner = keys[order], owner[order]
+            starts = np.searchsorted(owner, np.arange(n_texts + 1))
+            first = np.arange(len(keys)) - starts[owner] < _FIRST_KEYS
+            offsets = np.searchsorted(owner[first], np.arange(n_texts + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[first].view(np.int64)))
             ids = batch.column(0).slice(part.first_row, n_texts)
             yield pa.record_batch(
-                [ids, pa.array(n), pa.array(digests[0]), pa.array(digests[1]), lists],
-                ["id", "n", "digest", "digest2", "keys"],
+                [ids, pa.array(n), pa.array(digests[0]), pa.array(digests[1]), pa.array(np.diff(starts)), lists],
+                ["id", "n", "digest", "digest2", "n_keys", "first_keys"],
             )
 
-    return map_arrow(rows, build, "id long, n long, digest long, digest2 long, keys array<long>")
+    return map_arrow(rows, build, "id long, n long, digest long, digest2 long, n_keys long, first_keys array<long>")
 
 
-def _neighbours(sets: DataFrame) -> DataFrame:
-    """Each row with the smallest row that shares one of its keys: enough to group all rows
-    that share keys, and linear in the number of keys.
+def _groups(rows: DataFrame, sets: DataFrame, work: Workspace, words: int, percent: int, widespread: np.ndarray) -> DataFrame:
+    """Connected components of rows that share keys.
+
+    All keys together take more room than the texts, so they are made from the texts again
+    where they are compared, and never stored."""
+    rows, sets = rows.where("id IS NOT NULL"), sets.where("id IS NOT NULL")
+    shared = rows.sparkSession.sparkContext.broadcast(widespread)
+
+    def stored_keys(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        keys = batch.column(1)
+        owner = np.repeat(np.arange(len(keys)), np.diff(keys.offsets.to_numpy()))
+        yield keys.flatten().to_numpy().view(_U), owner
+
+    def all_keys(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in hash_words(batch.column(1), lower=True):
+            ngram, text = distinct_per_text(*part.windows(words, short_as_one=True))
+            keys, owner = slice_keys(ngram, text, np.bincount(text, minlength=len(part.counts)), percent, common=shared.value)
+            yield keys, owner + part.first_row
+
+    n_first, n_all = sets.agg(F.sum(F.size("first_keys")), F.sum("n_keys")).first()
+    near = connected_components(_neighbours(sets.select("id", "first_keys"), stored_keys, n_first or 0), work, "near")
+    moved = near.where("node <> component")
+    maybe, others = possible_matches(rows, "id", moved.select(F.col("node").alias("id")))
+    # Near copies grow with the corpus, so they are never broadcast, however few they are here.
+    maybe = maybe.join(moved.hint("merge"), F.col("id") == F.col("node"), "left").select(F.coalesce("component", "id").alias("id"), "text")
+    links = _neighbours(others.select("id", "text").union(maybe), all_keys, n_all or 0)
+    return connected_components(links.union(moved.select("component", "node")), work, "groups")
+
+
+def _neighbours(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]], n_keys: int
+) -> DataFrame:
+    """Each id with the smallest id that shares one of its keys: enough to group all that
+    share keys, and linear in the number of keys.  ``keys_of`` gives the keys of a batch, each
+    with its row's place in the batch; ``n_keys`` is about how many there are in all.
 
     Rows that meet within a task are linked there, and only the smallest goes on to meet
     those of other tasks, so a key that very many rows share does not fill one task."""
-    sets = sets.where("id IS NOT NULL")
-    buckets = max(16, (sets.agg(F.sum(F.size("keys"))).first()[0] or 0) // BUCKET_KEYS)
+    buckets = max(16, n_keys // BUCKET_KEYS)
 
     def first_holders(key: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         order = np.lexsort((row, key))
@@ -141,15 +178,18 @@ def _neighbours(sets: DataFrame) -> DataFrame:
         return key[new], row[new], *np.unique(np.stack((first, row))[:, row != first], axis=1)
 
     def within(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        step = np.cumsum(np.diff(batch.column("keys").offsets.to_numpy())) // _STEP_KEYS
-        starts = np.flatnonzero(np.diff(step, prepend=-1)).tolist()
-        for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
-            yield from within_step(batch.slice(start, end - start))
-
-    def within_step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        keys = batch.column("keys")
-        sizes = np.diff(keys.offsets.to_numpy())
-        key, row, a, b = first_holders(keys.flatten().to_numpy().view(_U), np.repeat(batch.column("id").to_numpy(), sizes))
+        ids, waiting, n = batch.column(0).to_numpy(), [], 0
+        for keys, owner in keys_of(batch):
+            waiting.append((keys, ids[owner]))
+            n += len(keys)
+            if n >= _STEP_KEYS:
+                yield from within_step(waiting)
+                waiting, n = [], 0
+        if n:
+            yield from within_step(waiting)
+
+    def within_step(pairs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        key, row, a, b = first_holders(*(np.concatenate(x) for x in zip(*pairs, strict=True)))
         if len(key):
             # Links go along in buckets of their own, with negative numbers.
             own = pa.array([-1 - int(row[0]) % buckets], pa.int32())
@@ -163,7 +203,7 @@ def _neighbours(sets: DataFrame) -> DataFrame:
             _, _, a, b = first_holders(*unpack_pairs(table))
         return pa.table({"a": a, "b": b})
 
-    return map_arrow(sets.select("id", "keys"), within, SCHEMA).groupBy("bucket").applyInArrow(across, "a long, b long")
+    return map_arrow(rows, within, SCHEMA).groupBy("bucket").applyInArrow(across, "a long, b long")
 
 
 def _block(seed: int, blocks: Column) -> Column:
@@ -176,7 +216,8 @@ def _products(rows: DataFrame, groups: DataFrame, work: Workspace, words: int, p
     sizes = sizes.select("component", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
     members = groups.join(sizes, "component").select(F.col("row").alias("id"), F.col("component").alias("grp"), "blocks")
     # Members grow with the corpus, so they are never broadcast, however few they are here.
-    members = work.save(rows.where("id is not null").join(members.hint("merge"), "id"), "members")
+    maybe, _ = possible_matches(rows.where("id is not null"), "id", members)
+    members = work.save(maybe.join(members.hint("merge"), "id"), "members")
     divided = members.select(
         "*", F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("seed")
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from msgflow.workspace import new_run_dir
 
@@ -44,6 +45,28 @@ def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.Re
     return df.mapInArrow(over, schema)
 
 
+#: Bits that ``bitmap_construct_agg`` sets in one bitmap.
+_BITMAP_BITS = 8 * 4096
+#: Most bitmaps that are broadcast: 8 MB.
+_MOST_BITMAPS = 2048
+
+
+def possible_matches(rows: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``column`` may be among that of ``ids``, and those
+    for which a bitmap of hashes rules that out.
+
+    Only the first part must then be joined with ``ids``, so the others' texts are not
+    shuffled.  The bitmap has a bounded size; where it is full, it rules out less."""
+    bitmaps = min(_MOST_BITMAPS, 1 + 16 * ids.count() // _BITMAP_BITS)
+    slot = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(bitmaps * _BITMAP_BITS))
+    held = ids.select(slot.alias("slot")).groupBy(F.expr(f"slot div {_BITMAP_BITS}").alias("_bitmap"))
+    held = F.broadcast(held.agg(F.bitmap_construct_agg(F.col("slot") % _BITMAP_BITS).alias("_bits")))
+    place = slot % _BITMAP_BITS
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (F.floor(slot / _BITMAP_BITS) == F.col("_bitmap")) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    return rows.join(held, found, "left_semi"), rows.join(held, found, "left_anti")
+
+
 def text_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices whose texts together hold about ``size`` bytes; a longer text is in
     a slice of its own or the last of one."""

@@ -13,6 +13,7 @@ import corpus_pipeline
 from msgflow.llm import chat, language, licenses, pseudonyms, quality, queries
 from msgflow.llm.decontaminate import contained_items
 from msgflow.llm.mixing import mix_sources
+from msgflow.llm import overlap_join
 from msgflow.llm.overlap_join import similar_components
 from msgflow.llm.passages import remove_repeated_passages
 from msgflow.llm.slices import slice_keys
@@ -70,6 +71,23 @@ def test_similar_components_match_all_pairs(documents, rows, size, percent):
     assert got == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_near_copies_are_reported_a_few_times_however_many_parts_their_keys_have(spark, monkeypatch):
+    draw, reported, neighbours = random.Random(3), [], overlap_join._neighbours
+
+    def counted(*arguments):
+        links = neighbours(*arguments)
+        reported.append(links.count())
+        return links
+
+    monkeypatch.setattr(overlap_join, "BUCKET_KEYS", 200)
+    monkeypatch.setattr(overlap_join, "_neighbours", counted)
+    texts = [[f"w{draw.randrange(10**6)}" for _ in range(300)] for _ in range(40)]
+    rows = list(enumerate(" ".join(words) for words in [*texts, *(["new", *words[1:]] for words in texts)]))
+    found = similar_components(spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(2, "doc_id"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 40 for i in range(80)}
+    assert sum(reported) <= 8 * 40
+
+
 def test_one_of_all_copies_is_kept_whatever_their_ids(spark):
     texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (3, texts[2])]
