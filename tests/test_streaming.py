@@ -11,7 +11,7 @@ from msgflow.operators.records import documents
 from msgflow.sinks.preview import BatchPreview
 from msgflow.sinks.search import DirectoryIndex, SearchIndexSink
 from msgflow.sources.records import RECORD_SCHEMA, replay_stream
-from msgflow.streaming.aggregations import hourly_topic_counts
+from msgflow.streaming.aggregations import hourly_key_counts, topic_windows
 from msgflow.streaming.pipeline import ingest_stream, run_to_end, start_stream
 from msgflow.streaming.state import DeviceStateMerge
 
@@ -135,10 +135,10 @@ def test_window_counts_over_several_batches(spark, scratch):
     _land(spark, f"{scratch}/in", log)
     from msgflow.sinks.keyed import KeyedTable
 
-    out = KeyedTable(f"{scratch}/w", ["topic", "window_start"])
-    run_to_end(start_stream(hourly_topic_counts(_stream(spark, f"{scratch}/in")), out, f"{scratch}/ck",
+    out = KeyedTable(f"{scratch}/w", ["topic", "window_start", "key"])
+    run_to_end(start_stream(hourly_key_counts(_stream(spark, f"{scratch}/in")), out, f"{scratch}/ck",
                             "available_now", output_mode="update"))
-    got = {(r.topic, r.window_start.hour): (r.records, r.distinct_keys) for r in out.read(spark).collect()}
+    got = {(r.topic, r.window_start.hour): (r.records, r.distinct_keys) for r in topic_windows(out.read(spark)).collect()}
     seen = {}
     for rows in log:
         for k, v, t, p, o, ts, *_ in rows:
