@@ -50,6 +50,9 @@ BUCKET_KEYS = 1_000_000
 _STEP_KEYS = 500_000
 #: Keys of each row that are compared first.
 _FIRST_KEYS = 8
+#: Bits of a key that are compared.  The fewer there are, the less room packed keys take; two
+#: keys that differ only in the rest bring rows together that need not be, at no loss.
+_COMPARED_BITS = _U((1 << 64) - (1 << 12))
 
 
 def similar_components(
@@ -73,7 +76,7 @@ def similar_components(
     groups = groups.join(classes.select("row"), "row", "left_semi")
     links = _products(rows, groups, work, words, percent)
     joined = connected_components(links, work, "joined")
-    work.drop("members", "large")
+    work.drop("members", "large", "across")
     components = classes.join(joined, classes["row"] == joined["node"], "left").select(
         *same, F.coalesce("component", "row").alias("component")
     )
@@ -180,7 +183,7 @@ def _neighbours(
     def within(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, waiting, n = batch.column(0).to_numpy(), [], 0
         for keys, owner in keys_of(batch):
-            waiting.append((keys, ids[owner]))
+            waiting.append((keys & _COMPARED_BITS, ids[owner]))
             n += len(keys)
             if n >= _STEP_KEYS:
                 yield from within_step(waiting)
@@ -247,7 +250,10 @@ def _products(rows: DataFrame, groups: DataFrame, work: Workspace, words: int, p
     placed = pairs.select("grp", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("at"))
     placed = placed.select("grp", "x", "y", F.col("at.part").alias("part"), F.col("at.block").alias("block"))
     across = large.withColumn("part", F.coalesce("part", F.lit(-1))).join(placed, ["grp", "part", "block"])
-    across = across.select("id", "grp", "x", "y").join(members.select("id", "text"), "id")
+    across = work.save(across.select("id", "grp", "x", "y"), "across")
+    # Few rows of a large group are not joined by now, so most texts need not be shuffled again.
+    maybe, _ = possible_matches(members.select("id", "text"), "id", across)
+    across = maybe.join(across.hint("merge"), "id")
     return links.union(_multiply(across, ["grp", "x", "y"], words, percent))
 
 

@@ -88,6 +88,23 @@ def test_near_copies_are_reported_a_few_times_however_many_parts_their_keys_have
     assert sum(reported) <= 8 * 40
 
 
+def test_texts_of_a_large_group_are_not_all_shuffled_again(spark, monkeypatch):
+    """Once most of a large group is joined, only rows that are still compared need their texts."""
+    filtered, multiply = [], overlap_join._multiply
+
+    def watched(members, *arguments):
+        filtered.append("bitmap_construct_agg" in members._jdf.queryExecution().optimizedPlan().toString())
+        return multiply(members, *arguments)
+
+    monkeypatch.setattr(overlap_join, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(overlap_join, "_multiply", watched)
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*words[:-1], f"end{i}"])) for i in range(64)]
+    found = similar_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert filtered == [False, True]
+
+
 def test_one_of_all_copies_is_kept_whatever_their_ids(spark):
     texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (3, texts[2])]
