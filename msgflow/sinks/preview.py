@@ -18,7 +18,8 @@ class BatchPreview:
 
     Only ``n + 1`` rows ever reach the driver (``take``), never the whole batch.
     ``record`` receives (batch_id, batch_rows, shown_rows, has_more) for auditing;
-    counting the batch is a distributed count, not a collect.
+    counting the batch is a distributed count, not a collect.  Returns whether the batch
+    held any value.
     """
 
     def __init__(self, n: int = 10, column: str = "payload", emit: Callable[[str], None] | None = None,
@@ -29,7 +30,7 @@ class BatchPreview:
         self.record = record
         self.count_rows = count_rows
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> bool:
         head = [r[0] for r in batch.select(F.col(self.column)).take(self.n + 1)]
         shown = head[: self.n]
         has_more = len(head) > self.n
@@ -43,3 +44,4 @@ class BatchPreview:
         if self.record is not None and head:
             rows = batch.count() if self.count_rows else len(head)
             self.record(batch_id, rows, len(shown), has_more)
+        return bool(head)

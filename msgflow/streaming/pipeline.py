@@ -82,12 +82,14 @@ class IngestBatch:
     and fan them out to the sinks in order.
 
     The preview reads only the first values of the batch (``take``), straight from the
-    batch.  Documents are persisted only when several sinks read them.  The document
-    projection is built once per job and reused for every batch; with the job-start
-    stamp its text is evaluated once and carried as a literal."""
+    batch.  If it answers False, it has searched the whole batch and found no record, so
+    the sinks get an empty batch and do not search it again.  Documents are persisted only
+    when several sinks read them.  The document projection is built once per job and
+    reused for every batch; with the job-start stamp its text is evaluated once and
+    carried as a literal."""
 
     def __init__(self, sinks: Sequence[Sink], t0_millis: int = DEFAULT_T0_MILLIS, zone: str = DEFAULT_ZONE,
-                 mode: str = "job_start", preview: Sink | None = None):
+                 mode: str = "job_start", preview: Callable[[DataFrame, int], bool | None] | None = None):
         self.sinks = list(sinks)
         self.preview = preview
         self.t0_millis = t0_millis
@@ -109,7 +111,8 @@ class IngestBatch:
         if self.preview is not None:
             if self._preview_column is None:
                 self._preview_column = F.make_valid_utf8(F.col("value").cast("string")).alias("payload")
-            self.preview(batch.select(self._preview_column), batch_id)
+            if self.preview(batch.select(self._preview_column), batch_id) is False:
+                batch = batch.limit(0)
         docs = batch.select(*self._projection(batch.sparkSession))
         if self.mode == "batch":
             docs = docs.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))

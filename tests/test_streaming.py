@@ -12,7 +12,7 @@ from msgflow.sinks.preview import BatchPreview
 from msgflow.sinks.search import DirectoryIndex, SearchIndexSink
 from msgflow.sources.records import RECORD_SCHEMA, replay_stream
 from msgflow.streaming.aggregations import hourly_key_counts, topic_windows
-from msgflow.streaming.pipeline import ingest_stream, run_to_end, start_stream
+from msgflow.streaming.pipeline import IngestBatch, ingest_stream, run_to_end, start_stream
 from msgflow.streaming.state import DeviceStateMerge
 
 BASE = datetime.datetime(2025, 3, 29, 22, 0, tzinfo=datetime.timezone.utc)
@@ -162,6 +162,21 @@ def test_preview_takes_at_most_n_plus_one_rows(spark, scratch):
     assert all(p.rstrip().endswith("...") for p in printed)
 
 
+def test_batch_without_records_is_searched_once(spark, scratch):
+    _land(spark, f"{scratch}/in", made_up_log()[:1])
+    landed = spark.read.schema(RECORD_SCHEMA).parquet(f"{scratch}/in/s0")
+    backend = DirectoryIndex(f"{scratch}/index")
+    plans = []
+    look = lambda docs, _: plans.append(docs._jdf.queryExecution().optimizedPlan().toString())
+    job = IngestBatch([SearchIndexSink(backend), look], preview=BatchPreview(10, emit=lambda text: None))
+    job(landed.where("topic = 'trap.readings'"), 0)
+    assert backend.read(spark, "streaming").count() == 1
+    job(landed.where("topic = 'nothing.sent'"), 0)
+    assert backend.read(spark, "streaming").columns == ["doc_id", "doc", "batch_id"]
+    assert backend.read(spark, "streaming").count() == 0
+    assert ["FileScan" in plan for plan in plans] == [True, False]
+
+
 def test_interval_trigger_runs_until_stopped(spark, scratch):
     _land(spark, f"{scratch}/in", made_up_log())
     seen = []
