op1_pseudonyms: test once whether personal data may begin at a character

Symptom: Replacing personal data takes 720 CPU seconds a GB, nearly all of it in the JVM.
Evidence: Few documents hold personal data (3,268 of 51,282), so the search for it takes the time. Its pattern tested at every character, for eight kinds one after another, that no word goes on there.
Fix: The eight kinds share that test in the combined pattern. What is found stays the same.
Effect: at 0.6 GB of input CPU 550 -> 362 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 46 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4500 -> 2394 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 111 -> 59 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 290 -> 206 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -51,7 +51,10 @@ PATTERNS = {
 _NUMBER = r"\d++(?:-\d++)*+(?![\w\-])"
 _OTHER = "|".join(PATTERNS.values())
 PATTERNS["card"] = rf"{_NOT_INSIDE}(?=\d(?:[ \-]?\d){{12}}){_NUMBER}(?: (?!{_OTHER}){_NUMBER})*+"
-_ANY = "|".join(PATTERNS.values())
+#: All kinds in one pattern.  Most of them may not begin inside a word: that is tested once for
+#: all of these, as it fails at most characters of a text.  No other kind can begin as they do.
+_BARE = [p.removeprefix(_NOT_INSIDE) for p in PATTERNS.values() if p.startswith(_NOT_INSIDE)]
+_ANY = "|".join([f"{_NOT_INSIDE}(?:{'|'.join(_BARE)})", *(p for p in PATTERNS.values() if not p.startswith(_NOT_INSIDE))])
 
 #: How the digits of card numbers are usually grouped, in the order in which they are tried.
 _CARD_GROUPS = [

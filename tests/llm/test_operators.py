@@ -249,6 +249,19 @@ def test_small_strata_get_cutoffs_that_reject_junk(spark):
     assert quality.judge(asked, unlabelled, "lang").where("kept").count() == asked.count()
 
 
+def test_personal_data_is_searched_by_one_pattern_for_all_kinds(spark):
+    # Made-up personal data and look-alikes, in several surroundings.
+    made_up = ["ann.b@mail.example.com", "password: Abcdefgh12345678", "DE89 3704 0044 0532 0130 00", "10.1.2.3", "2001:db8::8a2e:370:7334", "2024-02-29",
+               "3 April 2021", "December 5, 1999", "123-45-6789", "(212) 555-0147", "+44 20 7946 0958", "4111 1111 1111 1111", "1234:5678", "API_KEY=abc", "a1.2.3.4"]
+    texts = [a + between + b for a in made_up for b in made_up for between in (" ", ", ", ":", "-", "x", "")]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    found = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    one_by_one = "|".join(pseudonyms.PATTERNS.values())
+    assert rows.where(found(one_by_one) != found(pseudonyms._ANY)).count() == 0
+    assert rows.where(F.size(found(pseudonyms._ANY)) > 1).count() > len(made_up)
+    assert pseudonyms._ANY.replace(f"(?!{pseudonyms._OTHER})", "").count(pseudonyms._NOT_INSIDE) == 1
+
+
 def test_pseudonyms_keep_format_links_and_everything_else(spark):
     """Made-up personal data; the second number has a wrong check digit."""
     text = "Call +1 (212) 555-0951, card 4111111111111111 not 4111111111111112, 10.0.0.1 on 1999-02-28 ann.b@mail.example.com."
